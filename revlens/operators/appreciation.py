@@ -8,6 +8,7 @@ count per user on the map side and one small merge per user afterwards.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +67,6 @@ def format_six_decimals(values: Column) -> Column:
     is what the text export promises (0.007812). Runs as a vectorised
     pandas function over Arrow batches.
     """
-    import pandas as pd
-
     @F.pandas_udf("string")
     def six(v: pd.Series) -> pd.Series:
         return v.map(lambda x: None if pd.isna(x) else f"{x:.6f}")

@@ -18,16 +18,25 @@ _CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's CSV reader turns both an empty unquoted field and ``""`` into the
+# null value. Reading ``""`` as this marker first, then as '', keeps an
+# empty string apart from NULL.
+_EMPTY_MARK = "\u0001\u0002"
+
 _CSV_READ = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -51,8 +60,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order=None) -
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV with a header and a declared schema; quoted fields may span lines."""
-    return spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    """Read CSV with a header and a declared schema; quoted fields may span lines.
+
+    An empty unquoted field is NULL and ``""`` is the empty string.
+    """
+    df = spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
