@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import affinity, appreciation, feed, profile, ranking
+from revlens.session import committed_folders, scratch_path
 from revlens.sources.tables import read_raw_feed
 
 
@@ -67,3 +69,33 @@ def rows_missing_name_or_summary(spark: SparkSession, folder: str) -> DataFrame:
 def count_tilde_values(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and ids holding the tilde field separator."""
     return profile.count_containing(read_raw_feed(spark, folder), "~")
+
+
+def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str) -> DataFrame:
+    """Merge the feed into a review table one UTC month of arrival at a time.
+
+    Each merged month is written as a new version of the table,
+    ``table_path/version=yyyy-MM``; the write's commit marker records that
+    the month is merged. A month already merged is skipped, so running the
+    job again, or after a stop, resumes at the first month not yet merged
+    and never applies a month twice. Only the list of months (one row per
+    month) reaches the driver.
+    """
+    month_start = F.date_trunc("month", F.to_utc_timestamp("loaded_at", F.current_timezone()))
+    month_of = F.date_format(month_start, "yyyy-MM")
+    months = sorted(r["m"] for r in raw_feed.select(month_of.alias("m")).distinct().collect())
+    done = {name.split("=", 1)[1] for name in committed_folders(spark, table_path, "version=")}
+    previous = None
+    for month in months:
+        version = f"{table_path}/version={month}"
+        if month not in done:
+            table = spark.read.parquet(previous) if previous else None
+            batch = raw_feed.where(month_of == month)
+            feed.merge_into(table, batch).write.mode("overwrite").parquet(version)
+        previous = version
+    return spark.read.parquet(previous) if previous else None
+
+
+def upsert_reviews_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table after merging the raw feed month by month of arrival."""
+    return upsert_by_month(spark, read_raw_feed(spark, folder), scratch_path(spark, "reviews-upsert"))

@@ -336,3 +336,24 @@ EXPORT_AFFINITY_GROUPS_TEXT = (
 )
 
 EXPORT_PREPARED_CSV = "SELECT * FROM review_prepared"
+
+
+def _frequent_sets(k: int) -> str:
+    names = [f"t{i}" for i in range(k)]
+    joins = " ".join(
+        f"JOIN l {names[i]} ON {names[i]}.u = t0.u AND {names[i - 1]}.p < {names[i]}.p"
+        for i in range(1, k)
+    )
+    items = ", ".join(f"{n}.p" for n in names)
+    return (
+        f"SELECT [{items}] AS products, {k} AS n_products, count(*)::BIGINT AS support "
+        f"FROM l t0 {joins} GROUP BY ALL HAVING count(*) >= (SELECT ms FROM s)"
+    )
+
+
+FREQUENT_LIKED_PRODUCT_SETS = (
+    "WITH l AS (SELECT DISTINCT user_id AS u, product_id AS p FROM ("
+    + _LIKE_ROWS.format(src="review_prepared")
+    + ")), s AS (SELECT greatest(2, ceil(0.0005 * count(DISTINCT u)))::BIGINT AS ms FROM l) "
+    + " UNION ALL ".join(_frequent_sets(k) for k in (2, 3, 4))
+)

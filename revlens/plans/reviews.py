@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity, appreciation, approx, profile, ranking, resize
+from revlens.operators import affinity, appreciation, approx, itemsets, profile, ranking, resize
 from revlens.sources.tables import read_prepared
 
 
@@ -169,3 +169,8 @@ def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable one-percent sample of the reviews."""
     return resize.sample(read_prepared(spark, folder), 0.01, seed=20240501)
 
+
+
+def frequent_liked_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets of two to four that at least 0.05% of likers (and two) all liked."""
+    return itemsets.frequent_sets(read_prepared(spark, folder))

@@ -68,3 +68,25 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``parent`` starting with ``prefix`` whose write committed.
+
+    A Spark write commits by placing ``_SUCCESS`` in its output folder; a
+    folder without it is a write that stopped half way. Listing goes
+    through the Hadoop file system of the path, so it works on any store.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+    return sorted(names)
