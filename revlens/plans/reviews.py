@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity, appreciation, approx, itemsets, profile, ranking, resize
+from revlens.operators import (
+    affinity,
+    appreciation,
+    approx,
+    itemsets,
+    learn,
+    profile,
+    ranking,
+    resize,
+)
 from revlens.sources.tables import read_prepared
 
 
@@ -174,3 +183,28 @@ def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_liked_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Product sets of two to four that at least 0.05% of likers (and two) all liked."""
     return itemsets.frequent_sets(read_prepared(spark, folder))
+
+
+def predict_liked_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that held-out reviewers liked the product, learned from text."""
+    return learn.predict_liked(read_prepared(spark, folder))
+
+
+def predict_score_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Star rating of held-out reviews predicted from their text."""
+    return learn.predict_score(read_prepared(spark, folder))
+
+
+def predict_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that readers find a held-out review helpful, from text and rating."""
+    return learn.predict_helpful(read_prepared(spark, folder))
+
+
+def cluster_users_by_taste(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of users with similar liked products."""
+    return learn.cluster_users(read_prepared(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products per user they have not reviewed, from all users' ratings."""
+    return learn.recommend(read_prepared(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -48,6 +49,12 @@ def _norm(v, digits: int):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
+        if v == v.normalize():
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return _norm(pd.Timestamp(v), digits)
+    if isinstance(v, datetime.date):
         return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
