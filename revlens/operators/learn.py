@@ -21,7 +21,11 @@ from revlens.operators import affinity
 from revlens.operators.ordering import row_numbers
 
 HASH_FEATURES = 1 << 16
-HOLDOUT = F.col("review_id") % 5 == 0
+
+
+def held_out():
+    """Reviews kept out of training: ids that are multiples of five."""
+    return F.col("review_id") % 5 == 0
 
 
 def _text_stages(out: str = "text_features"):
@@ -47,8 +51,8 @@ def predict_liked(reviews: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=_text_stages("features")
         + [LogisticRegression(maxIter=30, regParam=0.02, elasticNetParam=0.0)]
-    ).fit(rows.where(~HOLDOUT))
-    scored = model.transform(rows.where(HOLDOUT))
+    ).fit(rows.where(~held_out()))
+    scored = model.transform(rows.where(held_out()))
     p = vector_to_array("probability")[1]
     return scored.select("review_id", p.alias("p_liked"), (p >= 0.5).alias("liked_pred"))
 
@@ -65,8 +69,8 @@ def predict_score(reviews: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=_text_stages("features")
         + [LogisticRegression(maxIter=30, regParam=0.02, family="multinomial")]
-    ).fit(rows.where(~HOLDOUT))
-    scored = model.transform(rows.where(HOLDOUT))
+    ).fit(rows.where(~held_out()))
+    scored = model.transform(rows.where(held_out()))
     probs = vector_to_array("probability")
     # Cumulative probability up to each rating; the median is the first reaching 0.5.
     cum = F.transform(
@@ -96,8 +100,8 @@ def predict_helpful(reviews: DataFrame, min_votes: int = 1) -> DataFrame:
         VectorAssembler(inputCols=["_text", "_score_vec"], outputCol="features"),
         LogisticRegression(maxIter=30, regParam=0.02),
     ]
-    model = Pipeline(stages=stages).fit(rows.where(~HOLDOUT))
-    scored = model.transform(rows.where(HOLDOUT))
+    model = Pipeline(stages=stages).fit(rows.where(~held_out()))
+    scored = model.transform(rows.where(held_out()))
     p = vector_to_array("probability")[1]
     return scored.select("review_id", p.alias("p_helpful"), (p >= 0.5).alias("helpful_pred"))
 
