@@ -30,7 +30,7 @@ def held_out():
 
 def _text_stages(out: str = "text_features"):
     return [
-        RegexTokenizer(inputCol="review_text", outputCol="_words", pattern=" ", toLowercase=False),
+        RegexTokenizer(inputCol="_text_in", outputCol="_words", pattern=" ", toLowercase=False),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="_tf", outputCol=out, minDocFreq=2),
     ]
@@ -40,7 +40,10 @@ def _usable(reviews: DataFrame, extra=None) -> DataFrame:
     rows = reviews.dropDuplicates(["review_id"]).where(
         F.col("review_id").isNotNull() & F.col("review_text").isNotNull()
     )
-    return rows.where(extra) if extra is not None else rows
+    rows = rows.where(extra) if extra is not None else rows
+    # Filters over model outputs may be evaluated before the NULL filter
+    # above, so the tokenizer reads a column that is never NULL.
+    return rows.withColumn("_text_in", F.coalesce("review_text", F.lit("")))
 
 
 def predict_liked(reviews: DataFrame) -> DataFrame:
