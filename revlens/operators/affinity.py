@@ -95,12 +95,30 @@ def product_liker_counts(reviews: DataFrame, min_likes: int = 3, min_score: int
     )
 
 
+# Width of the zero-padded liker count that prefixes each item key.
+_FREQ_WIDTH = 19
+
+
+def item_key(freq: Column, item: Column) -> Column:
+    """String key ``zero-padded freq || item``: sorts by (freq, item) in code-point order.
+
+    Plain strings let Spark intersect arrays by hashing; arrays of structs
+    would be compared pair by pair.
+    """
+    return F.concat(F.lpad(freq.cast("string"), _FREQ_WIDTH, "0"), item)
+
+
+def key_item(key: Column) -> Column:
+    """The item part of an :func:`item_key`."""
+    return F.substring(key, _FREQ_WIDTH + 1, 1 << 30)
+
+
 def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
-    """Per user with at least ``min_items`` likes: items sorted rarest first.
+    """Per user with at least ``min_items`` likes: item keys sorted rarest first.
 
-    ``items`` is an array of ``struct(freq, product_id)``; ``freq`` is the
-    number of such users liking the product, so the sort order is the same
-    global order for every user.
+    ``items`` holds :func:`item_key` strings of ``(freq, product_id)``;
+    ``freq`` is the number of such users liking the product, so the sort
+    order is the same global order for every user.
     """
     n_per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") >= min_items
@@ -108,7 +126,7 @@ def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
     kept = pairs.join(n_per_user.select("user_id"), "user_id", "left_semi")
     freq = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq"))
     items = kept.join(freq, "product_id").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("freq", "product_id"))).alias("items")
+        F.array_sort(F.collect_list(item_key(F.col("freq"), F.col("product_id")))).alias("items")
     )
     return items.withColumn("n_items", F.size("items"))
 
@@ -164,7 +182,7 @@ def similar_user_pairs(
     return verified.where(F.size("_common") >= min_shared).select(
         "user1",
         "user2",
-        F.sort_array(F.transform("_common", lambda t: t["product_id"])).alias("products"),
+        F.sort_array(F.transform("_common", key_item)).alias("products"),
         F.size("_common").cast("bigint").alias("n_shared"),
     )
 

@@ -60,14 +60,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the reliable checkpoint folder and return it.
+def cut_lineage(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used inside iterative plans so that a lost executor does not force a
-    recomputation of every earlier iteration.
+    Used between the steps of iterative or multi-use plans: a lost executor
+    then never forces a recomputation of earlier steps, the plan is computed
+    once (a plain RDD checkpoint computes it twice), and the table read back
+    carries file sizes that adaptive execution uses to plan the next joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
