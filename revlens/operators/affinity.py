@@ -253,12 +253,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    n_edges = e.count()
     for _ in range(max_rounds):
-        large = _large_star(e)
-        small = cut_lineage(_small_star(large))
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
-        e = small
-        if changed == 0:
+        small = cut_lineage(_small_star(_large_star(e)))
+        n_small = small.count()
+        # Both are sets; equal sizes and no new edge mean the same set.
+        same = n_small == n_edges and small.exceptAll(e).limit(1).count() == 0
+        e, n_edges = small, n_small
+        if same:
             break
     # After convergence every edge points from a node to its component's minimum.
     labels = e.select(F.col("u").alias("user_id"), F.col("v").alias("component_id"))
