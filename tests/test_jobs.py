@@ -36,6 +36,28 @@ def test_upsert_resumes_and_ignores_reruns(spark, tmp_path):
 
 def test_run_jobs_writes_all_outputs(spark, data_root, tmp_path):
     summary = {r.job: r.n_rows for r in run_jobs(spark, os.path.join(data_root, "sf0.001"), str(tmp_path)).collect()}
-    assert set(summary) == {"prepared", "top_words", "appreciation", "affinity_groups"}
+    assert set(summary) == {"prepared", "top_words", "word_lists", "appreciation", "affinity_groups"}
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "review_raw.parquet")).count()
     assert summary["prepared"] == raw and summary["top_words"] > 0
+
+
+def test_write_steps(spark, data_root, tmp_path):
+    from revlens.plans import jobs
+    from revlens.sources.tables import read_prepared
+
+    folder = os.path.join(data_root, "sf0.001")
+    current = jobs.write_current_reviews(spark, folder, str(tmp_path / "current"))
+    assert current.count() == current.select("review_id").distinct().count()
+    checked = jobs.write_validated(spark, folder, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean = spark.read.parquet(str(tmp_path / "clean")).count()
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean + bad.count() == checked.count() and "problem" in bad.columns
+    paths = jobs.write_resized_sets(spark, read_prepared(spark, folder), str(tmp_path / "sizes"))
+    assert set(paths) == {"half", "double", "quadruple"}
+    lines = [r.line for r in jobs.word_list_lines(read_prepared(spark, folder)).collect()]
+    assert all(len(line.split("\t")) == 4 for line in lines)
+    try:
+        jobs.run_jobs(spark, folder, folder)
+        raise AssertionError("writing over the input must be refused")
+    except ValueError:
+        pass
