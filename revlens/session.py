@@ -40,19 +40,22 @@ def build_session(master: str = "local[*]", app: str = "revlens", **conf: str) -
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registered with the SparkContext.
+    """The shared checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a
-    folder of our own is made and set; that only happens in local runs.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, the
+    SparkContext's checkpoint folder is used, and if that is unset too, a
+    folder of our own is made and registered with the SparkContext; that
+    only happens in local runs.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_CKPT_KEY, None) or sc.getConf().get(_CKPT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="revlens-ckpt-")
-        spark.conf.set(_CKPT_KEY, root)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -22,7 +22,7 @@ def spark():
     }
     session = build_session("local[8]", "revlens-tests", **conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
