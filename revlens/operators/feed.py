@@ -106,7 +106,3 @@ def merge_into(table: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
     )
 
-
-def arrival_month(c: str = "loaded_at") -> Column:
-    """UTC calendar month of an arrival time, as ``yyyy-MM``."""
-    return F.date_format(F.to_utc_timestamp(F.col(c), F.current_timezone()), "yyyy-MM")

@@ -30,7 +30,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens import schema
 from revlens.functions.values import INTEGER_PATTERN
 
 # Lines per chunk of the two-level scan.
@@ -48,7 +47,6 @@ _QUOTED_VALUE = rf'(?s)^"({_QUOTED_BODY})'
 _AFTER_CLOSING_QUOTE = rf'(?s)^"{_QUOTED_BODY}"(.*)$'
 
 N_FIELDS = 10
-HEADER_NAMES = schema.CSV_HEADER.split(",")
 
 
 def strip_carriage_return(c: Column) -> Column:

@@ -75,11 +75,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read quoted CSV and let Spark infer column types (an extra pass over the data)."""
-    return spark.read.options(**_CSV_READ).option("inferSchema", "true").csv(path)
-
-
 def write_lines(lines: DataFrame, path: str, ordered_by=None) -> str:
     """Write a one-column DataFrame of strings as text files, replacing ``path``.
 
