@@ -94,11 +94,7 @@ def merge_into(table: DataFrame | None, batch: DataFrame) -> DataFrame:
             "first_loaded_at",
             "n_arrivals",
         )
-        incoming = stored.unionByName(incoming).groupBy("review_id").agg(
-            F.max_by("_row", F.col("_row.loaded_at")).alias("_row"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.sum("n_arrivals").alias("n_arrivals"),
-        )
+        incoming = _combine_rows(stored.unionByName(incoming))
     return incoming.select(
         "review_id",
         *[F.col("_row")[c].alias(c) for c in cols],
@@ -106,3 +102,27 @@ def merge_into(table: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
     )
 
+
+
+def _combine_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("review_id").agg(
+        F.max_by("_row", F.col("_row.loaded_at")).alias("_row"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.sum("n_arrivals").alias("n_arrivals"),
+    )
+
+
+def combine_merged(tables: DataFrame) -> DataFrame:
+    """Combine several merged tables (disjoint arrival times) into one.
+
+    The merge is associative: the latest arrival wins, first arrival times
+    take the minimum and arrival counts add up.
+    """
+    cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
+    rows = tables.select("review_id", F.struct(*cols).alias("_row"), "first_loaded_at", "n_arrivals")
+    return _combine_rows(rows).select(
+        "review_id",
+        *[F.col("_row")[c].alias(c) for c in cols],
+        "first_loaded_at",
+        F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,29 +73,67 @@ def count_tilde_values(spark: SparkSession, folder: str) -> DataFrame:
     return profile.count_containing(read_raw_feed(spark, folder), "~")
 
 
-def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str) -> DataFrame:
+def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
+    year, mon = (int(x) for x in month.split("-"))
+    start = dt.datetime(year, mon, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    return start, end
+
+
+def stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The review table as stored: the newest base plus every later monthly run."""
+    bases = committed_folders(spark, table_path, "base=")
+    base = bases[-1].split("=", 1)[1] if bases else ""
+    runs = [
+        f"{table_path}/{name}"
+        for name in committed_folders(spark, table_path, "month=")
+        if name.split("=", 1)[1] > base
+    ]
+    paths = ([f"{table_path}/{bases[-1]}"] if bases else []) + runs
+    if not paths:
+        return None
+    parts = [spark.read.parquet(p) for p in paths]
+    if len(parts) == 1:
+        return parts[0]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return feed.combine_merged(merged)
+
+
+def upsert_by_month(
+    spark: SparkSession, raw_feed: DataFrame, table_path: str, compact_every: int = 12
+) -> DataFrame:
     """Merge the feed into a review table one UTC month of arrival at a time.
 
-    Each merged month is written as a new version of the table,
-    ``table_path/version=yyyy-MM``; the write's commit marker records that
-    the month is merged. A month already merged is skipped, so running the
-    job again, or after a stop, resumes at the first month not yet merged
-    and never applies a month twice. Only the list of months (one row per
-    month) reaches the driver.
+    Each month's arrivals are reduced to one row per review (its latest
+    arrival, first arrival time and number of arrivals) and written as a
+    run, ``table_path/month=yyyy-MM``; the write's commit marker records
+    that the month is merged. Every ``compact_every`` months the base and
+    the runs after it are merged into a new base. The stored table is the
+    newest base plus later runs, combined by the same merge, so a month
+    costs work in proportion to its own arrivals, not to the whole table.
+
+    A month already merged is skipped: running the job again, or after a
+    stop, resumes at the first month not yet merged and never applies a
+    month twice. A month's rows are cut from the feed by a ``loaded_at``
+    range, which Parquet row-group statistics can skip. Only the list of
+    months reaches the driver.
     """
     month_start = F.date_trunc("month", F.to_utc_timestamp("loaded_at", F.current_timezone()))
     month_of = F.date_format(month_start, "yyyy-MM")
     months = sorted(r["m"] for r in raw_feed.select(month_of.alias("m")).distinct().collect())
-    done = {name.split("=", 1)[1] for name in committed_folders(spark, table_path, "version=")}
-    previous = None
-    for month in months:
-        version = f"{table_path}/version={month}"
+    done = {name.split("=", 1)[1] for name in committed_folders(spark, table_path, "month=")}
+    for i, month in enumerate(months):
         if month not in done:
-            table = spark.read.parquet(previous) if previous else None
-            batch = raw_feed.where(month_of == month)
-            feed.merge_into(table, batch).write.mode("overwrite").parquet(version)
-        previous = version
-    return spark.read.parquet(previous) if previous else None
+            start, end = _month_bounds(month)
+            batch = raw_feed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+            feed.merge_into(None, batch).write.mode("overwrite").parquet(f"{table_path}/month={month}")
+        if (i + 1) % compact_every == 0:
+            base = f"{table_path}/base={month}"
+            if not committed_folders(spark, table_path, f"base={month}"):
+                stored_table(spark, table_path).write.mode("overwrite").parquet(base)
+    return stored_table(spark, table_path)
 
 
 def upsert_reviews_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from revlens import schema
@@ -17,7 +19,8 @@ def _arrival(rid, score, month, day=1, votes=(0, 0)):
             dt.datetime(2011, month, day, 12, 0, 0))
 
 
-def test_upsert_resumes_and_ignores_reruns(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 12])
+def test_upsert_resumes_and_ignores_reruns(spark, tmp_path, compact_every):
     rows = [
         _arrival(1, 3, 1), _arrival(1, 3, 1), _arrival(2, 5, 1),
         _arrival(1, 4, 2, votes=(1, 2)), _arrival(3, 1, 2),
@@ -26,9 +29,9 @@ def test_upsert_resumes_and_ignores_reruns(spark, tmp_path):
     feed = spark.createDataFrame(rows, schema.RAW_FEED)
     table = str(tmp_path / "reviews")
     first = feed.where(F.month("loaded_at") <= 2)
-    upsert_by_month(spark, first, table)
-    final = upsert_by_month(spark, feed, table)
-    again = upsert_by_month(spark, feed, table)
+    upsert_by_month(spark, first, table, compact_every)
+    final = upsert_by_month(spark, feed, table, compact_every)
+    again = upsert_by_month(spark, feed, table, compact_every)
     got = {r.review_id: (r.score, r.n_arrivals, r.first_loaded_at.month) for r in final.collect()}
     assert got == {1: (5, 3, 1), 2: (2, 2, 1), 3: (1, 1, 2)}
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
