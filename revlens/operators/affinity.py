@@ -131,7 +131,7 @@ def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
     return items.withColumn("n_items", F.size("items"))
 
 
-def _candidates(bask: DataFrame, prefix_len: Column, max_pairs_per_cell: int) -> DataFrame:
+def candidate_pairs(bask: DataFrame, prefix_len: Column, max_pairs_per_cell: int) -> DataFrame:
     """``(user1, user2, token)`` for users sharing a prefix item, each pair once per shared item."""
     tokens = bask.select("user_id", F.explode(F.slice("items", 1, prefix_len)).alias("token"))
     sizes = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_d"))
@@ -152,7 +152,7 @@ def _candidates(bask: DataFrame, prefix_len: Column, max_pairs_per_cell: int) ->
     return joined.select("user1", "user2", "token")
 
 
-def _verified(bask: DataFrame, cands: DataFrame) -> DataFrame:
+def verified_pairs(bask: DataFrame, cands: DataFrame) -> DataFrame:
     """Candidates with both full item lists and their exact intersection.
 
     Only the candidate generated at the smallest shared item survives, so
@@ -178,7 +178,7 @@ def similar_user_pairs(
     """``(user1, user2, products, n_shared)`` for users sharing at least ``min_shared`` likes."""
     bask = cut_lineage(baskets(likes(reviews, min_score), min_shared))
     prefix_len = F.col("n_items") - F.lit(min_shared - 1)
-    verified = _verified(bask, _candidates(bask, prefix_len, max_pairs_per_cell))
+    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, max_pairs_per_cell))
     return verified.where(F.size("_common") >= min_shared).select(
         "user1",
         "user2",
@@ -205,7 +205,7 @@ def jaccard_user_pairs(
     # A pair with Jaccard >= a/b shares at least ceil(a*|L|/b) items of each set.
     need = (F.col("n_items") * a + (b - 1)).cast("long") / F.lit(b)
     prefix_len = F.col("n_items") - F.floor(need).cast("int") + F.lit(1)
-    verified = _verified(bask, _candidates(bask, prefix_len, max_pairs_per_cell))
+    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, max_pairs_per_cell))
     inter = F.size("_common")
     union = F.size("_i1") + F.size("_i2") - inter
     jac = inter.cast("double") / union.cast("double")

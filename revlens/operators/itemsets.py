@@ -39,8 +39,8 @@ def frequent_sets(reviews: DataFrame, share: float = 0.0005, max_size: int = 4)
     swapped = likes.select(F.col("product_id").alias("user_id"), F.col("user_id").alias("product_id"))
     tidlists = cut_lineage(affinity.baskets(swapped, min_support))
     prefix_len = F.col("n_items") - F.lit(min_support - 1)
-    cands = affinity._candidates(tidlists, prefix_len, affinity.MAX_PAIRS_PER_CELL)
-    pairs = affinity._verified(tidlists, cands).where(F.size("_common") >= min_support)
+    cands = affinity.candidate_pairs(tidlists, prefix_len, affinity.MAX_PAIRS_PER_CELL)
+    pairs = affinity.verified_pairs(tidlists, cands).where(F.size("_common") >= min_support)
     level = cut_lineage(
         pairs.select(F.array("user1", "user2").alias("items"), F.col("_common").alias("likers"))
     )
