@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import affinity, appreciation, feed, profile, ranking
-from revlens.session import committed_folders, scratch_path
+from revlens.session import scratch_path
+from revlens.sources import runs
 from revlens.sources.tables import read_raw_feed
 
 
@@ -80,38 +81,14 @@ def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
-def stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The review table as stored: the newest base plus every later monthly run."""
-    bases = committed_folders(spark, table_path, "base=")
-    base = bases[-1].split("=", 1)[1] if bases else ""
-    runs = [
-        f"{table_path}/{name}"
-        for name in committed_folders(spark, table_path, "month=")
-        if name.split("=", 1)[1] > base
-    ]
-    paths = ([f"{table_path}/{bases[-1]}"] if bases else []) + runs
-    if not paths:
-        return None
-    parts = [spark.read.parquet(p) for p in paths]
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return feed.combine_merged(merged)
-
-
 def upsert_by_month(
     spark: SparkSession, raw_feed: DataFrame, table_path: str, compact_every: int = 12
 ) -> DataFrame:
     """Merge the feed into a review table one UTC month of arrival at a time.
 
-    Each month's arrivals are reduced to one row per review (its latest
-    arrival, first arrival time and number of arrivals) and written as a
-    run, ``table_path/month=yyyy-MM``; the write's commit marker records
-    that the month is merged. Every ``compact_every`` months the base and
-    the runs after it are merged into a new base. The stored table is the
-    newest base plus later runs, combined by the same merge, so a month
+    Each month's arrivals are merged into a run of the table
+    (:mod:`revlens.sources.runs`), labelled ``yyyy-MM``; every
+    ``compact_every`` months the runs are compacted into a base. A month
     costs work in proportion to its own arrivals, not to the whole table.
 
     A month already merged is skipped: running the job again, or after a
@@ -123,17 +100,15 @@ def upsert_by_month(
     month_start = F.date_trunc("month", F.to_utc_timestamp("loaded_at", F.current_timezone()))
     month_of = F.date_format(month_start, "yyyy-MM")
     months = sorted(r["m"] for r in raw_feed.select(month_of.alias("m")).distinct().collect())
-    done = {name.split("=", 1)[1] for name in committed_folders(spark, table_path, "month=")}
+    done = set(runs.committed_labels(spark, table_path, runs.RUN))
     for i, month in enumerate(months):
         if month not in done:
             start, end = _month_bounds(month)
             batch = raw_feed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            feed.merge_into(None, batch).write.mode("overwrite").parquet(f"{table_path}/month={month}")
+            runs.write_run(batch, table_path, month)
         if (i + 1) % compact_every == 0:
-            base = f"{table_path}/base={month}"
-            if not committed_folders(spark, table_path, f"base={month}"):
-                stored_table(spark, table_path).write.mode("overwrite").parquet(base)
-    return stored_table(spark, table_path)
+            runs.compact(spark, table_path, month)
+    return runs.read_table(spark, table_path)
 
 
 def upsert_reviews_by_batch(spark: SparkSession, folder: str) -> DataFrame:

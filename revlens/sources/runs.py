@@ -1,0 +1,61 @@
+"""A keyed review table stored as a base plus runs of merged batches.
+
+Each merged batch is written once as a *run*: one row per review with its
+latest arrival, first arrival time and number of arrivals in that batch.
+Every so often the newest base and the runs after it are compacted into a
+new base. The table is the newest base plus every later run, combined by
+an associative merge (latest arrival wins, first times take the minimum,
+counts add up), so merging a batch costs work in proportion to the batch,
+not to the table.
+
+Run and base folders are named ``<prefix><label>``, where labels sort in
+batch order. A folder counts only once its write has committed, so a batch
+interrupted half way is simply merged again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from revlens.operators import feed
+from revlens.session import committed_folders
+
+RUN = "run="
+BASE = "base="
+
+
+def committed_labels(spark: SparkSession, table: str, prefix: str) -> list[str]:
+    return [name[len(prefix):] for name in committed_folders(spark, table, prefix)]
+
+
+def write_run(batch: DataFrame, table: str, label: str) -> None:
+    """Merge one batch of raw arrivals into a run folder, replacing a partial earlier write."""
+    feed.merge_into(None, batch).write.mode("overwrite").parquet(f"{table}/{RUN}{label}")
+
+
+def read_table(spark: SparkSession, table: str, upto: str | None = None) -> DataFrame | None:
+    """The table as of run ``upto`` (all runs when None): newest base plus later runs."""
+    bases = [b for b in committed_labels(spark, table, BASE) if upto is None or b <= upto]
+    base = bases[-1] if bases else None
+    runs = [
+        r
+        for r in committed_labels(spark, table, RUN)
+        if (base is None or r > base) and (upto is None or r <= upto)
+    ]
+    paths = ([f"{table}/{BASE}{base}"] if base else []) + [f"{table}/{RUN}{r}" for r in runs]
+    if not paths:
+        return None
+    parts = [spark.read.parquet(p) for p in paths]
+    if len(parts) == 1:
+        return parts[0]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return feed.combine_merged(merged)
+
+
+def compact(spark: SparkSession, table: str, label: str) -> None:
+    """Write a new base holding everything up to run ``label``, unless it exists."""
+    if label in committed_labels(spark, table, BASE):
+        return
+    read_table(spark, table, label).write.mode("overwrite").parquet(f"{table}/{BASE}{label}")

@@ -25,7 +25,7 @@ from revlens import schema
 from revlens.functions.values import epoch_to_day, epoch_to_year
 from revlens.operators import affinity, appreciation, feed, ranking
 from revlens.session import committed_folders
-from revlens.sources import csv_records
+from revlens.sources import csv_records, runs
 
 _VERSION = "batch="
 DAY_SECONDS = 86400
@@ -87,27 +87,40 @@ def keyed_upsert(
     table: str,
     checkpoint: str,
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    compact_every: int = 8,
 ) -> None:
-    """Keep the latest arrival per ``review_id`` in a versioned table.
-
-    After each micro-batch, every ``derived`` table (name -> function of
-    the current reviews) is recomputed from the new version, so results
-    that depend on the latest version of reviews stay current, including
-    reviews that disappear or change.
+    """Keep the latest arrival per ``review_id`` in ``table/current``.
+
+    Each micro-batch is merged as a run of the keyed table
+    (:mod:`revlens.sources.runs`), labelled by its zero-padded batch id, and
+    runs are compacted every ``compact_every`` batches. A replayed batch
+    rewrites its own run, so replays change nothing. After each micro-batch,
+    every ``derived`` table (name -> function of the current reviews) is
+    recomputed as a version named after the batch, so results that depend
+    on the latest version of reviews stay current, including reviews that
+    change or drop out.
     """
     derived = derived or {}
+    current_path = f"{table}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = version_before(spark, f"{table}/current", batch_id)
-        stored = spark.read.parquet(before) if before else None
-        _write_version(feed.merge_into(stored, batch), f"{table}/current", batch_id)
-        current = spark.read.parquet(f"{table}/current/{_VERSION}{batch_id:012d}")
-        for name, build in derived.items():
-            _write_version(build(current), f"{table}/{name}", batch_id)
+        label = f"{batch_id:012d}"
+        runs.write_run(batch, current_path, label)
+        if (batch_id + 1) % compact_every == 0:
+            runs.compact(spark, current_path, label)
+        if derived:
+            current = runs.read_table(spark, current_path, label)
+            for name, build in derived.items():
+                _write_version(build(current), f"{table}/{name}", batch_id)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame | None:
+    """The keyed table kept by :func:`keyed_upsert`, after every merged batch."""
+    return runs.read_table(spark, f"{table}/current")
+
+
 def prepare_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Append the prepared form of every arriving row to Parquet files under ``out``."""
     _run(feed.prepare(stream).writeStream.format("parquet").option("path", out), checkpoint)
