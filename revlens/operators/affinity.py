@@ -218,15 +218,13 @@ def jaccard_user_pairs(
 def affinity_groups(pairs: DataFrame) -> DataFrame:
     """``(users, products)``: one row per distinct shared set, users sorted.
 
-    Takes the output of :func:`similar_user_pairs`. Users of each pair are
-    deduplicated per set before the final grouping, which is a partial
-    aggregate, so a set shared by many pairs is combined on the map side.
+    Takes the output of :func:`similar_user_pairs`. ``collect_set`` is
+    aggregated partially on the map side, so a set shared by many pairs is
+    deduplicated before the one shuffle on the set.
     """
-    members = pairs.select(
-        "products", F.explode(F.array("user1", "user2")).alias("user_id")
-    ).distinct()
+    members = pairs.select("products", F.explode(F.array("user1", "user2")).alias("user_id"))
     return members.groupBy("products").agg(
-        F.sort_array(F.collect_list("user_id")).alias("users")
+        F.sort_array(F.collect_set("user_id")).alias("users")
     ).select("users", "products")
 
 
