@@ -69,3 +69,37 @@ def split_words(c, keep_empty: bool = False) -> Column:
     if keep_empty:
         return pieces
     return F.filter(pieces, lambda w: w != F.lit(""))
+
+
+def map_top_entries(c, k: int = 5) -> Column:
+    """The ``k`` entries of a ``word -> count`` map with the highest counts.
+
+    Returns ``struct(keys, values)``: parallel arrays, count descending,
+    ties to the larger key.
+    """
+    entries = F.map_entries(_col(c))
+    ranked = F.slice(
+        F.array_sort(
+            entries,
+            lambda a, b: F.when(a["value"] != b["value"], F.when(a["value"] > b["value"], -1).otherwise(1))
+            .when(a["key"] > b["key"], -1)
+            .when(a["key"] < b["key"], 1)
+            .otherwise(0),
+        ),
+        1,
+        k,
+    )
+    return F.struct(
+        F.transform(ranked, lambda e: e["key"]).alias("keys"),
+        F.transform(ranked, lambda e: e["value"]).alias("values"),
+    )
+
+
+def composite_key(*cols, sep: str = "~") -> Column:
+    """Fields packed into one string for export, joined by ``sep``."""
+    return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])
+
+
+def split_composite_key(c, index: int, sep: str = "~") -> Column:
+    """Field ``index`` (1-based) of a packed key."""
+    return F.split_part(_col(c), F.lit(sep), F.lit(index))
