@@ -51,3 +51,15 @@ def test_every_reference_sql_has_a_query():
         if k.isupper() and not k.startswith("_") and isinstance(v, str)
     }
     assert constants <= names, constants - names
+
+
+@pytest.mark.parametrize("name", ["prepare_reviews", "epoch_transform_rows", "raw_top_products_top_words"])
+def test_years_do_not_depend_on_session_time_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    fn = getattr(feed, name)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(fn(spark, folder), folder, getattr(reference_sql, name.upper()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
