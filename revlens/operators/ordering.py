@@ -71,12 +71,14 @@ def row_numbers(
 
 
 def first_rows(
-    df: DataFrame, order: Sequence[Column], k: int, num_partitions: int | None = None
+    df: DataFrame, order: Sequence[Column], k=None, num_partitions: int | None = None
 ) -> DataFrame:
     """The first ``k`` rows of ``df`` in the given order, as a distributed filter.
 
-    Only one row per range partition reaches the driver (the partition's row
-    count); the cut is then a filter on partition and position.
+    ``k`` is a number, or a function of the total row count (so no separate
+    count pass is needed). Only one row per range partition reaches the
+    driver (the partition's row count); the cut is then a filter on
+    partition and position.
     """
     ranged = _ranged(df, list(order), num_partitions)
     blocks = (
@@ -85,6 +87,8 @@ def first_rows(
         .orderBy("_part")
         .collect()
     )
+    if callable(k):
+        k = k(sum(b["n"] for b in blocks))
     keep = F.lit(True)
     seen = 0
     for b in blocks:

@@ -22,8 +22,7 @@ def halve(reviews: DataFrame) -> DataFrame:
     Rows sharing an id are copies, so which of them falls on the cut does
     not matter.
     """
-    n = reviews.count()
-    return first_rows(reviews, [F.col("review_id")], n - n // 2)
+    return first_rows(reviews, [F.col("review_id")], lambda n: n - n // 2)
 
 
 def id_span(reviews: DataFrame) -> int:
