@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import packing, sequences, tokencounts
+from revlens.llm import decontaminate, languages, neardup, packing, sequences, tokencounts
 from revlens.session import scratch_path
 
 
@@ -42,3 +42,23 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
         tokencounts.single_spaces,
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learnt from two thirds of the labelled documents."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = languages.learn_languages(documents.where(~held_out))
+    found = languages.predict_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 85 % alike."""
+    found = neardup.near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the passages' places."""
+    return decontaminate.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

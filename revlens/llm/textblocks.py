@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 # Bytes handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+# Most texts of a block, so that a text's place in it fits 16 bits.
+BLOCK_TEXTS = (1 << 16) - 1
 # Bytes hashed at once, so temporary arrays stay small even for one huge text.
 HASH_BYTES = 1 << 20
 
@@ -61,6 +63,7 @@ class Block:
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of at most ``block_bytes``, or one text if longer.
 
+    No block has more than ``BLOCK_TEXTS`` texts.
     A null text counts as an empty one.
     """
     if isinstance(texts, pa.ChunkedArray):
@@ -76,7 +79,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     low = 0
     while low < len(texts):
         high = int(np.searchsorted(at, at[low] + block_bytes, "right")) - 1
-        high = min(max(high, low + 1), len(texts))
+        high = min(max(high, low + 1), low + BLOCK_TEXTS, len(texts))
         yield Block(low, data[at[low] : at[high]], at[low : high + 1] - at[low])
         low = high
 
