@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, languages, neardup, packing, sequences, tokencounts
+from revlens.llm import decontaminate, languages, licenses, neardup, packing, sequences, tokencounts, topk, urls
 from revlens.session import scratch_path
 
 
@@ -62,3 +62,32 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the passages' places."""
     return decontaminate.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most similar to every fiftieth one, by integer inner product."""
+    vectors = topk.integer_vectors(_table(spark, folder, "embeddings"))
+    return topk.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block each page, by its url."""
+    return urls.judge_urls(_table(spark, folder, "pages"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document, with their labels."""
+    found = licenses.license_spans(_table(spark, folder, "documents"))
+    listed = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    base, more = F.col("phrases.label"), F.col("templates.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.concat(base, more)).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.covered", "templates.covered")), F.lit(0.0)).alias("score"),
+        "templates",
+    )
