@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, languages, licenses, neardup, packing, sequences, tokencounts, topk, urls
+from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls
 from revlens.session import scratch_path
 
 
@@ -91,3 +91,9 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max(F.concat("phrases.covered", "templates.covered")), F.lit(0.0)).alias("score"),
         "templates",
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return scoring.score_documents(_table(spark, folder, "documents"), held_out)
