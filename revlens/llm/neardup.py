@@ -12,9 +12,13 @@ similar sets share many.
    chance of 0.3 %, and of 0.85 with 4 in 100,000.
 3. In every band, all members are compared with one pivot, not with each other.
    The joint likelihood of two sketches drops pairs far below the threshold; the
-   rest is decided on the full shingle sets. Linked classes are merged, and the
-   next round takes new pivots for what is still apart. When few pairs are left
-   apart, they are compared one by one, so no link is lost to the choice of pivots.
+   rest is decided on the full shingle sets. Linked classes are merged.
+4. Classes that share a band and are still apart may be linked without the pivot.
+   They are joined by their rarest shingles: sets that reach the threshold share one
+   of the first few, and its place in both bounds what they can have in common
+   (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+   detection", 2008). No link is lost to the choice of pivots, and a group whose
+   members are not alike enough makes few pairs.
 """
 
 from __future__ import annotations
@@ -39,8 +43,8 @@ _FACTORS = mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_FACTORS = mix64(np.arange(1001, 1001 + BAND_REGISTERS, dtype=np.uint64)) | np.uint64(1)
 # Ids up to this number go to every task; beyond it, both sides of a join are dealt by id.
 BROADCAST_IDS = 1 << 21
-# Rounds of pivots end once the pairs still apart are at most so many per member.
-PAIRS_PER_MEMBER = 4
+# Cells that count how many sets hold a shingle.
+CELLS = 1 << 20
 
 
 def _distinct(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -234,44 +238,68 @@ def one_per_group(documents: DataFrame, size: int = 5, percent: int = 80) -> Dat
     return with_ids(documents, copies, "left_anti").select(documents.columns)
 
 
+def _rare_first(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, token, place, n)``: the first shingles of every text, rarest first.
+
+    Two sets that reach the threshold share one of these if all sets are ordered
+    alike. The order is by how many sets hold a shingle, counted in a fixed number
+    of hashed cells; a shared cell makes the order less sharp, not the result wrong.
+    """
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                keys = _distinct(*shingles(words(block), size))
+                cell, n = np.unique((keys & np.uint64(CELLS - 1)).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
+
+    counted = texts.mapInArrow(cells, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    n_sets = np.zeros(CELLS, np.int64)
+    n_sets[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(n_sets, (1 << 31) - 1).astype(np.int32))
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                keys = _distinct(*shingles(words(block), size))
+                text = _text_of(keys)
+                keys = keys[np.lexsort((keys, shared.value[(keys & np.uint64(CELLS - 1)).astype(np.int64)], text))]
+                n = np.bincount(text, minlength=block.n)[text]
+                place = np.arange(len(keys)) - np.searchsorted(text, text)
+                first = place <= n - -(-percent * n // 100)
+                token = (keys[first] & np.uint64((1 << 48) - 1)).astype(np.int64)
+                ids = batch.column(0).take(pa.array(block.first + text[first]))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, *map(pa.array, (token, place[first], n[first]))], names=["doc_id", "token", "place", "n"]
+                )
+
+    return texts.mapInArrow(prefixes, "doc_id bigint, token bigint, place bigint, n bigint")
+
+
 def _linked_classes(members: DataFrame, own: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``(user_id, component_id)`` for every class that has a link."""
-    links, component, turn, last = None, None, 0, False
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    while True:
-        now = members
-        if component is not None:
-            now = members.join(component.withColumnRenamed("user_id", "doc_id"), "doc_id", "left")
-            now = now.withColumn("part", F.coalesce("component_id", "doc_id")).drop("component_id")
-            # What a band still holds apart: pairs of its members that are in different components.
-            parts = now.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
-            left = parts.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-            left = cut_lineage(left.where("pairs > 0"), "apart")
-            now = cut_lineage(now.join(left.select("band"), "band", "left_semi"), "members")
-            n_pairs, n_members = left.agg(F.sum("pairs")).first()[0] or 0, now.count()
-            if not n_pairs:
-                return component
-            last = last or n_pairs <= PAIRS_PER_MEMBER * n_members
-        else:
-            now = now.withColumn("part", F.col("doc_id"))
-        member = now.select("band", *(F.col(c).alias(d) for c, d in (("doc_id", "a"), ("n_shingles", "n_a"), ("part", "p_a"))))
-        other = now.select("band", *(F.col(c).alias(d) for c, d in (("doc_id", "b"), ("n_shingles", "n_b"), ("part", "p_b"))))
-        if not last:
-            order = F.xxhash64("b", F.lit(turn)) if turn else F.col("b")
-            pivot = F.min_by(F.struct("b", "n_b", "p_b"), order).alias("pivot")
-            other = other.groupBy("band").agg(pivot).select("band", "pivot.*")
-        pairs = member.join(other, "band").where((F.col("p_a") != F.col("p_b")) & near)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = cut_lineage(_verified(_similar_sketches(pairs, own, percent), texts, size, percent), "links")
-        n_found = found.count()
-        if n_found:
-            links = found if links is None else links.unionByName(found)
-            component = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-            component = cut_lineage(component, "components")
-        if last:
-            if component is None:
-                return own.select(F.col("doc_id").alias("user_id"), F.col("doc_id").alias("component_id"))
-            return component
-        # A round without links: new pivots are unlikely to help, so compare what is left one by one.
-        last = not n_found
-        turn += 1
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(_verified(_similar_sketches(pairs.distinct(), own, percent), texts, size, percent), "links")
+
+    def components(linked: DataFrame) -> DataFrame:
+        return cut_lineage(connected_components(linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "components")
+
+    pivots = members.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("p"))
+    near = F.least("n_shingles", "p.n_shingles") * 100 >= F.greatest("n_shingles", "p.n_shingles") * percent
+    pairs = members.join(pivots, "band").where(near & (F.col("doc_id") != F.col("p.doc_id")))
+    found = links(pairs.select(F.col("p.doc_id").alias("a"), F.col("doc_id").alias("b")))
+    component = components(found)
+
+    part = F.coalesce("component_id", "doc_id").alias("part")
+    parts = members.join(component.withColumnRenamed("user_id", "doc_id"), "doc_id", "left").select("band", "doc_id", part)
+    apart = parts.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+    apart = cut_lineage(parts.join(apart.select("band"), "band", "left_semi").select("doc_id", "part").distinct(), "apart")
+    firsts = cut_lineage(_rare_first(with_ids(texts, apart.select("doc_id")), size, percent).join(apart, "doc_id"), "prefixes")
+    one, other = (firsts.select("token", *(F.col(c).alias(c + k) for c in ("doc_id", "place", "n", "part"))) for k in "12")
+    # At the first shingle that two sets share, no more can be common than what follows in either.
+    most = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
+    enough = most * (100 + percent) >= (F.col("n1") + F.col("n2")) * percent
+    pairs = one.join(other, "token").where((F.col("doc_id1") < F.col("doc_id2")) & (F.col("part1") != F.col("part2")) & enough)
+    more = links(pairs.select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")))
+    return components(found.unionByName(more)) if more.take(1) else component
