@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer as the CSV loaders accept it: optional minus, digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# \z, unlike $, does not match in front of a final line break.
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -90,7 +90,7 @@ def product_liker_counts(reviews: DataFrame, min_likes: int = 3, min_score: int
     return out.select(
         "product_id",
         F.col("n_likers").cast("bigint"),
-        (F.col("n_likers") * (F.col("n_likers") - 1) / 2).cast("bigint").alias("n_pairs"),
+        F.shiftright(F.col("n_likers") * (F.col("n_likers") - 1), 1).alias("n_pairs"),
         F.col("n_likers_3").cast("bigint"),
     )
 
@@ -240,7 +240,7 @@ def affinity_group_lines(groups: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(user_id, component_id)``: smallest user id of each connected component.
 
     Alternates the large-star and small-star steps (Kiveris et al., "Connected
@@ -252,7 +252,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     n_edges = e.count()
-    for _ in range(max_rounds):
+    while True:
         small = cut_lineage(_small_star(_large_star(e)))
         n_small = small.count()
         # Both are sets; equal sizes and no new edge mean the same set.

@@ -7,6 +7,8 @@ and the newest one is the current version. Rows equal in ``review_id`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ from revlens.functions.text import clean_text
 from revlens.functions.values import epoch_to_year
 
 
-def current_reviews(feed: DataFrame) -> DataFrame:
+def current_reviews(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``review_id``: its arrival with the greatest ``loaded_at``.
 
+    With ``columns``, only these are read and returned next to the id.
+
     ``max_by`` is an ordinary aggregate with a partial step, so a review
     that arrives many times is reduced on the map side before the shuffle.
     """
-    cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
+    cols = columns or [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
     latest = feed.groupBy("review_id").agg(
         F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import affinity
 from revlens.operators.ordering import row_numbers
+from revlens.session import cut_lineage
 
 HASH_FEATURES = 1 << 16
 
@@ -151,10 +152,19 @@ def recommend(reviews: DataFrame, n: int = 10, rank: int = 16, seed: int = 7) ->
         userCol="_u", itemCol="_p", ratingCol="rating", rank=rank, maxIter=10, regParam=0.1,
         coldStartStrategy="drop", seed=seed,
     ).fit(ratings)
-    # Ask for enough candidates to replace products the user already reviewed.
-    recs = model.recommendForAllUsers(n * 3).select(
-        "_u", F.explode("recommendations").alias("r")
-    ).select("_u", F.col("r._p").alias("_p"), F.col("r.rating").alias("predicted_score"))
+    # Each user needs as many candidates more as they reviewed products. Users are
+    # asked for in groups by the next power of two of that number.
+    reviewed = cut_lineage(
+        ratings.groupBy("_u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("_power")), "reviewed"
+    )
+    recs = None
+    for row in reviewed.select("_power").distinct().orderBy("_power").collect():
+        group = reviewed.where(F.col("_power") == row["_power"]).select("_u")
+        found = model.recommendForUserSubset(group, n + 2 ** row["_power"])
+        recs = found if recs is None else recs.unionByName(found)
+    recs = recs.select("_u", F.explode("recommendations").alias("r")).select(
+        "_u", F.col("r._p").alias("_p"), F.col("r.rating").alias("predicted_score")
+    )
     fresh = recs.join(ratings.select("_u", "_p"), ["_u", "_p"], "left_anti")
     w = Window.partitionBy("_u").orderBy(F.desc("predicted_score"), F.asc("_p"))
     top = fresh.withColumn("rec_rank", F.row_number().over(w)).where(F.col("rec_rank") <= n)

@@ -17,12 +17,17 @@ from revlens.operators.ordering import first_rows
 def halve(reviews: DataFrame) -> DataFrame:
     """The first ``n - floor(n / 2)`` rows by ``review_id``.
 
-    Rows are numbered by range partitioning on the id (see
-    :mod:`revlens.operators.ordering`), so no task sees more than its range.
+    Only ids are sorted (see :mod:`revlens.operators.ordering`) to find the
+    last one kept; the rows themselves are then filtered where they are read.
     Rows sharing an id are copies, so which of them falls on the cut does
     not matter.
     """
-    return first_rows(reviews, [F.col("review_id")], lambda n: n - n // 2)
+    ids = first_rows(reviews.select("review_id"), [F.col("review_id")], lambda n: n - n // 2)
+    last = ids.groupBy("review_id").count().orderBy(F.desc("review_id")).first()
+    if last is None:
+        return reviews
+    at_cut = reviews.where(F.col("review_id") == last["review_id"]).limit(last["count"])
+    return reviews.where(F.col("review_id") < last["review_id"]).unionByName(at_cut)
 
 
 def id_span(reviews: DataFrame) -> int:
@@ -69,6 +74,11 @@ def resize_sets(reviews: DataFrame) -> DataFrame:
 def sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: every row kept independently with probability ``fraction``.
 
-    Repeatable for the same input files, seed and partitioning.
+    A hash of the id, the number of the copy and the seed decides, so the same
+    rows are kept however files are split over tasks. Rows sharing an id are copies.
     """
-    return reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
+    copies = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n"))
+    copies = copies.select("review_id", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    chance = F.pmod(F.xxhash64("review_id", "_copy", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    kept = copies.where(chance < fraction)
+    return kept.join(reviews.dropDuplicates(["review_id"]), "review_id").select(reviews.columns)

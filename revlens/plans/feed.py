@@ -49,13 +49,13 @@ def raw_top_products_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_user_appreciation(spark: SparkSession, folder: str) -> DataFrame:
     """User appreciation from the current version of each raw review."""
-    current = feed.current_reviews(read_raw_feed(spark, folder))
+    current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "helpful_num", "helpful_den"])
     return appreciation.user_appreciation(current, "zero")
 
 
 def raw_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Affinity groups from the current version of each raw review."""
-    current = feed.current_reviews(read_raw_feed(spark, folder))
+    current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score"])
     return affinity.affinity_groups(affinity.similar_user_pairs(current))
 
 
@@ -74,11 +74,8 @@ def count_tilde_values(spark: SparkSession, folder: str) -> DataFrame:
     return profile.count_containing(read_raw_feed(spark, folder), "~")
 
 
-def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
-    year, mon = (int(x) for x in month.split("-"))
-    start = dt.datetime(year, mon, 1, tzinfo=dt.timezone.utc)
-    end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1, tzinfo=dt.timezone.utc)
-    return start, end
+# Labels of runs: the UTC time of their last arrival, sorting in time order.
+_LABEL, _LABEL_SQL = "%Y-%m-%dT%H-%M-%S-%f", "yyyy-MM-dd'T'HH-mm-ss-SSSSSS"
 
 
 def upsert_by_month(
@@ -86,28 +83,36 @@ def upsert_by_month(
 ) -> DataFrame:
     """Merge the feed into a review table one UTC month of arrival at a time.
 
-    Each month's arrivals are merged into a run of the table
-    (:mod:`revlens.sources.runs`), labelled ``yyyy-MM``; every
-    ``compact_every`` months the runs are compacted into a base. A month
-    costs work in proportion to its own arrivals, not to the whole table.
+    The arrivals of a month that are not yet merged become a run of the table
+    (:mod:`revlens.sources.runs`), labelled with the time of its last arrival;
+    every ``compact_every`` runs are compacted into a base. A run costs work in
+    proportion to its own arrivals, not to the whole table.
 
-    A month already merged is skipped: running the job again, or after a
-    stop, resumes at the first month not yet merged and never applies a
-    month twice. A month's rows are cut from the feed by a ``loaded_at``
-    range, which Parquet row-group statistics can skip. Only the list of
-    months reaches the driver.
+    Running the job again, or after a stop, merges what arrived after the last
+    run, also when that is later in the same month, and never applies an arrival
+    twice. Arrivals come in the order of ``loaded_at``, so rows are cut from the
+    feed by a range of it, which Parquet row-group statistics can skip. Only one
+    row per month reaches the driver.
     """
-    month_start = F.date_trunc("month", F.to_utc_timestamp("loaded_at", F.current_timezone()))
-    month_of = F.date_format(month_start, "yyyy-MM")
-    months = sorted(r["m"] for r in raw_feed.select(month_of.alias("m")).distinct().collect())
-    done = set(runs.committed_labels(spark, table_path, runs.RUN))
+    labels = [*runs.committed_labels(spark, table_path, runs.RUN), *runs.committed_labels(spark, table_path, runs.BASE)]
+    after = F.lit(True)
+    if labels:
+        last = dt.datetime.strptime(max(labels), _LABEL).replace(tzinfo=dt.timezone.utc)
+        after = F.col("loaded_at") > F.lit(last)
+    arrived = F.to_utc_timestamp("loaded_at", F.current_timezone())
+    months = (
+        raw_feed.where(after)
+        .groupBy(F.date_trunc("month", arrived).alias("month"))
+        .agg(F.date_format(F.max(arrived), _LABEL_SQL).alias("label"))
+        .orderBy("month")
+        .collect()
+    )
     for i, month in enumerate(months):
-        if month not in done:
-            start, end = _month_bounds(month)
-            batch = raw_feed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-            runs.write_run(batch, table_path, month)
+        end = dt.datetime.strptime(month["label"], _LABEL).replace(tzinfo=dt.timezone.utc)
+        runs.write_run(raw_feed.where(after & (F.col("loaded_at") <= F.lit(end))), table_path, month["label"])
+        after = F.col("loaded_at") > F.lit(end)
         if (i + 1) % compact_every == 0:
-            runs.compact(spark, table_path, month)
+            runs.compact(spark, table_path, month["label"])
     return runs.read_table(spark, table_path)
 
 

@@ -100,8 +100,13 @@ def csv_lines_to_prepared_csv(
 
 
 def top_words_lines(reviews: DataFrame) -> DataFrame:
-    """Top products and words as comma-delimited lines, NULL written as ``\\N``."""
+    """Top products and words as comma-delimited lines, NULL written as ``\\N``.
+
+    A line break inside a word is written as ``\\n`` or ``\\r``, so a row stays one line.
+    """
     rows = ranking.top_products_top_words(reviews)
+    one_line = F.replace(F.replace("word", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    rows = rows.withColumn("word", one_line)
     cols = ["review_year", "product_id", "n_reviews", "word", "word_count"]
     return rows.select(delimited_line(cols).alias("line"), *cols)
 

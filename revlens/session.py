@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CKPT_KEY} to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 

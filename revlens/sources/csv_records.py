@@ -245,8 +245,8 @@ def invalid(checked: DataFrame) -> DataFrame:
 
 
 # Patterns of an inferred-schema reader: integers, then decimal numbers.
-_INFER_INT = r"^[+-]?[0-9]+$"
-_INFER_DOUBLE = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+_INFER_INT = r"\A[+-]?[0-9]+\z"
+_INFER_DOUBLE = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

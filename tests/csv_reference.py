@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-INT_RE = re.compile(r"^-?[0-9]+$")
+INT_RE = re.compile(r"\A-?[0-9]+\Z")
 LIMITS = {"int": 2**31, "bigint": 2**63}
 
 
