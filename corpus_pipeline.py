@@ -9,15 +9,16 @@ stage reads it, so a lost executor never repeats a finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.llm import decontaminate, languages, neardup, packing
 from revlens.llm.queries import vocabulary
+from revlens.llm.textblocks import send_small_batches
 from revlens.session import cut_lineage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose language can be told; the labelled ones teach it."""
+    send_small_batches(spark)
     return languages.keep_identified(docs, languages.learn_languages(docs))
 
 
@@ -26,16 +27,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents without words or without an id are in no group and stay.
     """
+    send_small_batches(spark)
     return neardup.one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that hold no passage of the benchmark."""
+    send_small_batches(spark)
     return decontaminate.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give every document's token ids their places in sequences of 1024 tokens."""
+    send_small_batches(spark)
     return packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.json")).drop("ids"))
 
 

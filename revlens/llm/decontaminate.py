@@ -216,10 +216,10 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.0
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                clean = np.ones(len(batch), bool)
-                for block in blocks(batch.column(text), 2 << 20):
-                    clean[block.first + shared.value.find(block)[0]] = False
-                yield batch.filter(pa.array(clean))
+                for block in blocks(batch.column(text), 1 << 20):
+                    clean = np.ones(block.n, bool)
+                    clean[shared.value.find(block)[0]] = False
+                    yield batch.slice(block.first, block.n).filter(pa.array(clean))
 
         documents = documents.mapInArrow(keep, documents.schema)
     return documents

@@ -181,10 +181,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [np.zeros(0, bool)]
             for block in blocks(batch.column(text), BLOCK_BYTES):
                 best, score = shared.value.classify(block)
-                good.append((best >= 0) & (score >= min_score))
-            yield batch.filter(pa.array(np.concatenate(good)))
+                yield batch.slice(block.first, block.n).filter(pa.array((best >= 0) & (score >= min_score)))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls
+from revlens.llm.textblocks import send_small_batches
 from revlens.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    send_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

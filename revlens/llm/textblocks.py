@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
@@ -23,6 +24,17 @@ BLOCK_TEXTS = (1 << 16) - 1
 HASH_BYTES = 1 << 20
 
 _MULT = 0x9E3779B97F4A7C15
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def send_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send whole texts to Python by ``rows`` at a time, unless the session has its own setting.
+
+    Spark's default of 10,000 rows suits numbers; with texts, one batch and its
+    copies on both sides take hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, str(rows))
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
