@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.ordering import first_rows
+from revlens.session import cut_lineage
 
 
 def halve(reviews: DataFrame) -> DataFrame:
@@ -80,5 +81,6 @@ def sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     copies = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n"))
     copies = copies.select("review_id", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
     chance = F.pmod(F.xxhash64("review_id", "_copy", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    kept = copies.where(chance < fraction)
-    return kept.join(reviews.dropDuplicates(["review_id"]), "review_id").select(reviews.columns)
+    kept = copies.where(chance < fraction).select("review_id")
+    # Staged, so that the sample can be compared with the reviews it comes from.
+    return cut_lineage(kept.join(reviews.dropDuplicates(["review_id"]), "review_id").select(reviews.columns), "sample")
