@@ -22,12 +22,16 @@ prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), which is exact:
 * A prefix item held by many users is salted: its users are spread over a
   grid of ``b x b`` cells so no task emits more than a bounded number of
   candidates, and each pair still meets in exactly one cell.
-* Every candidate is verified against both full sets, and kept only at its
-  smallest shared item, so each pair is produced once without a distinct.
+* Each set has a signature of fixed size: the bits that its items hash to. Bits
+  that only one side has count items that are not shared, so most candidates that
+  share too little are dropped before any list is read.
+* The rest, one narrow row per pair, is verified against both full sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,8 @@ from revlens.session import cut_lineage
 
 # Upper bound on candidate pairs one salted cell of a prefix item emits.
 MAX_PAIRS_PER_CELL = 2_000_000
+# 64-bit words of a set's signature.
+SIGNATURE_WORDS = 4
 
 
 def like_rows(reviews: DataFrame, min_score: int = 4) -> DataFrame:
@@ -113,12 +119,31 @@ def key_item(key: Column) -> Column:
     return F.substring(key, _FREQ_WIDTH + 1, 1 << 30)
 
 
+def _signature(item: str) -> Column:
+    """Aggregate: the bits that the items of a group hash to."""
+    bit = F.pmod(F.xxhash64(item), F.lit(64 * SIGNATURE_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    parts = [F.bit_or(F.when(F.floor(bit / 64) == k, mask).otherwise(F.lit(0).cast("bigint"))) for k in range(SIGNATURE_WORDS)]
+    return F.array(*parts)
+
+
+def _most_shared(n1: str, bits1: str, n2: str, bits2: str) -> Column:
+    """Upper bound of the items two sets share: each bit of one side alone is an item of its own."""
+
+    def without(n: str, own: str, other: str) -> Column:
+        alone = [F.bit_count(F.get(own, k).bitwiseAND(F.bitwise_not(F.get(other, k)))) for k in range(SIGNATURE_WORDS)]
+        return F.col(n) - sum(alone[1:], alone[0])
+
+    return F.least(without(n1, bits1, bits2), without(n2, bits2, bits1))
+
+
 def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
     """Per user with at least ``min_items`` likes: item keys sorted rarest first.
 
     ``items`` holds :func:`item_key` strings of ``(freq, product_id)``;
     ``freq`` is the number of such users liking the product, so the sort
-    order is the same global order for every user.
+    order is the same global order for every user. ``n_items`` is their number
+    and ``bits`` the signature of the set.
     """
     n_per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") >= min_items
@@ -126,15 +151,21 @@ def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
     kept = pairs.join(n_per_user.select("user_id"), "user_id", "left_semi")
     freq = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq"))
     items = kept.join(freq, "product_id").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(item_key(F.col("freq"), F.col("product_id")))).alias("items")
+        F.array_sort(F.collect_list(item_key(F.col("freq"), F.col("product_id")))).alias("items"),
+        _signature("product_id").alias("bits"),
     )
     return items.withColumn("n_items", F.size("items"))
 
 
-def candidate_pairs(bask: DataFrame, prefix_len: Column, max_pairs_per_cell: int) -> DataFrame:
-    """``(user1, user2, token)`` for users sharing a prefix item, each pair once per shared item."""
-    tokens = bask.select("user_id", F.explode(F.slice("items", 1, prefix_len)).alias("token"))
-    sizes = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_d"))
+def candidate_pairs(
+    bask: DataFrame, prefix_len: Column, enough: Callable[[Column, Column, Column], Column], max_pairs_per_cell: int
+) -> DataFrame:
+    """``(user1, user2)``: each pair of users sharing a prefix item and passing ``enough``, once.
+
+    ``enough`` is given both set sizes and the most items that the two can share.
+    """
+    tokens = bask.select("user_id", "n_items", "bits", F.explode(F.slice("items", 1, prefix_len)).alias("token"))
+    sizes = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
     # Users per side of a cell, so one cell emits at most about max_pairs_per_cell pairs.
     per_side = max(1, int((2 * max_pairs_per_cell) ** 0.5))
     salted = tokens.join(sizes, "token").withColumn(
@@ -142,31 +173,23 @@ def candidate_pairs(bask: DataFrame, prefix_len: Column, max_pairs_per_cell: int
     )
     salt = F.pmod(F.xxhash64("user_id"), F.col("_b").cast("long")).cast("int")
     grid = F.sequence(F.lit(0), F.col("_b") - 1)
-    left = salted.select(
-        "token", F.col("user_id").alias("user1"), salt.alias("_s1"), F.explode(grid).alias("_s2")
-    )
-    right = salted.select(
-        "token", F.col("user_id").alias("user2"), F.explode(grid).alias("_s1"), salt.alias("_s2")
-    )
-    joined = left.join(right, ["token", "_s1", "_s2"]).where(F.col("user1") < F.col("user2"))
-    return joined.select("user1", "user2", "token")
 
+    def side(k: str, own: str, other: str) -> DataFrame:
+        named = [F.col(c).alias(c + k) for c in ("n_items", "bits")]
+        return salted.select("token", F.col("user_id").alias("user" + k), *named, salt.alias(own), F.explode(grid).alias(other))
 
-def verified_pairs(bask: DataFrame, cands: DataFrame) -> DataFrame:
-    """Candidates with both full item lists and their exact intersection.
+    most = _most_shared("n_items1", "bits1", "n_items2", "bits2")
+    joined = side("1", "_s1", "_s2").join(side("2", "_s2", "_s1"), ["token", "_s1", "_s2"])
+    kept = joined.where((F.col("user1") < F.col("user2")) & enough(F.col("n_items1"), F.col("n_items2"), most))
+    return kept.select("user1", "user2").distinct()
 
-    Only the candidate generated at the smallest shared item survives, so
-    every pair appears once.
-    """
+
+def verified_pairs(bask: DataFrame, cands: DataFrame) -> DataFrame:
+    """Candidates with both full item lists and their exact intersection."""
     b1 = bask.select(F.col("user_id").alias("user1"), F.col("items").alias("_i1"))
     b2 = bask.select(F.col("user_id").alias("user2"), F.col("items").alias("_i2"))
     both = cands.join(b1, "user1").join(b2, "user2")
-    common = F.array_intersect("_i1", "_i2")
-    return (
-        both.withColumn("_common", common)
-        .where(F.get("_common", 0) == F.col("token"))
-        .select("user1", "user2", "_i1", "_i2", "_common")
-    )
+    return both.withColumn("_common", F.array_intersect("_i1", "_i2"))
 
 
 def similar_user_pairs(
@@ -178,8 +201,8 @@ def similar_user_pairs(
     """``(user1, user2, products, n_shared)`` for users sharing at least ``min_shared`` likes."""
     bask = cut_lineage(baskets(likes(reviews, min_score), min_shared))
     prefix_len = F.col("n_items") - F.lit(min_shared - 1)
-    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, max_pairs_per_cell))
-    return verified.where(F.size("_common") >= min_shared).select(
+    candidates = candidate_pairs(bask, prefix_len, lambda n1, n2, most: most >= min_shared, max_pairs_per_cell)
+    return verified_pairs(bask, candidates).where(F.size("_common") >= min_shared).select(
         "user1",
         "user2",
         F.sort_array(F.transform("_common", key_item)).alias("products"),
@@ -205,7 +228,8 @@ def jaccard_user_pairs(
     # A pair with Jaccard >= a/b shares at least ceil(a*|L|/b) items of each set.
     need = (F.col("n_items") * a + (b - 1)).cast("long") / F.lit(b)
     prefix_len = F.col("n_items") - F.floor(need).cast("int") + F.lit(1)
-    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, max_pairs_per_cell))
+    enough = lambda n1, n2, most: most * (a + b) >= (n1 + n2) * a
+    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, enough, max_pairs_per_cell))
     inter = F.size("_common")
     union = F.size("_i1") + F.size("_i2") - inter
     jac = inter.cast("double") / union.cast("double")

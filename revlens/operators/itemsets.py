@@ -1,23 +1,24 @@
 """Sets of two to four products that many users all liked.
 
-A basket is the set of products one user liked. The support of a product
-set is the number of baskets holding all of it. Sets are found level by
-level, and no step enumerates every pair inside a basket:
-
-* Pairs: two products are a frequent pair when their sets of likers share
-  at least ``min_support`` users. That is the same exact set-overlap join
-  as for similar users (prefix filtering, salted for popular prefix items),
-  with products and users swapped; it also returns the shared likers.
-* Triples and quadruples: frequent sets extend frequent sets with the same
-  first items (the Apriori join), and the support is the size of the
-  intersection of the two parents' shared likers.
+A basket is the set of products one user liked. The support of a product set is
+the number of baskets holding all of it. Sets are found level by level, on narrow
+rows only: no step builds a list of a product's users.
+
+* Pairs: a set with support ``s`` is held by at least one user outside any fixed
+  group of fewer than ``s`` users. So the users with most likes, fewer than ``s`` of
+  them, propose no pairs, and what the others propose must reach ``s`` together with
+  the left-out users who could add to it.
+* Triples and quadruples: candidates join frequent sets that differ in their last
+  product (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994).
+* A candidate's users are those of its rarer part who also hold the other part, so
+  checking it costs as many rows as the rarer part has users.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators import affinity
@@ -32,45 +33,79 @@ def min_support_for(n_baskets: int, share: float = 0.0005, floor: int = 2) -> in
 
 def frequent_sets(reviews: DataFrame, share: float = 0.0005, max_size: int = 4) -> DataFrame:
     """``(products, n_products, support)`` for frequent sets of 2 to ``max_size`` products."""
-    likes = affinity.likes(reviews)
-    n_baskets = likes.select("user_id").distinct().count()
-    min_support = min_support_for(n_baskets, share)
-    # Products play the part of users: each product's "basket" is its likers.
-    swapped = likes.select(F.col("product_id").alias("user_id"), F.col("user_id").alias("product_id"))
-    tidlists = cut_lineage(affinity.baskets(swapped, min_support))
-    prefix_len = F.col("n_items") - F.lit(min_support - 1)
-    cands = affinity.candidate_pairs(tidlists, prefix_len, affinity.MAX_PAIRS_PER_CELL)
-    pairs = affinity.verified_pairs(tidlists, cands).where(F.size("_common") >= min_support)
-    level = cut_lineage(
-        pairs.select(F.array("user1", "user2").alias("items"), F.col("_common").alias("likers"))
-    )
-    out = [level]
-    for size in range(3, max_size + 1):
-        level = cut_lineage(_extend(level, size, min_support))
-        out.append(level)
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
+    likes = cut_lineage(affinity.likes(reviews), "likes")
+    min_support = min_support_for(likes.select("user_id").distinct().count(), share)
+    sets, held = frequent_pairs(likes, min_support)
+    result = sets
+    for _ in range(3, max_size + 1):
+        sets, held = _supported(_extended(sets), held, min_support)
+        result = result.unionByName(sets)
     return result.select(
-        F.col("items").alias("products"),
-        F.size("items").cast("int").alias("n_products"),
-        F.size("likers").cast("bigint").alias("support"),
+        F.col("items").alias("products"), F.size("items").cast("int").alias("n_products"), "support"
     )
 
 
-def _extend(level: DataFrame, size: int, min_support: int) -> DataFrame:
-    """Frequent sets of ``size`` items from frequent sets of ``size - 1`` items."""
-    head = F.slice("items", 1, size - 2)
-    left = level.select(
-        head.alias("_head"), F.element_at("items", -1).alias("_a"), F.col("likers").alias("_la")
+def frequent_pairs(likes: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of products with at least ``min_support`` common users, and who holds them.
+
+    Takes distinct ``(user_id, product_id)``; returns ``(items, support)`` and
+    ``(items, user_id)``, both staged, with each pair in code-point order.
+    """
+    n_users = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support)
+    kept = cut_lineage(likes.join(n_users, "product_id"), "common-likes")
+    per_user = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_likes"))
+    most = _most_likes(per_user, min_support)
+    tagged = kept.join(per_user, "user_id").withColumn("busy", F.col("n_likes") > most)
+    n_busy = tagged.groupBy("product_id").agg(F.count_if("busy").alias("n_busy"))
+    quiet = tagged.where(~F.col("busy")).join(n_busy, "product_id")
+    one, other = (
+        quiet.select("user_id", *(F.col(c).alias(c + k) for c in ("product_id", "n", "n_busy"))) for k in "12"
     )
-    right = level.select(
-        head.alias("_head"), F.element_at("items", -1).alias("_b"), F.col("likers").alias("_lb")
+    pairs = one.join(other, "user_id").where(F.col("product_id1") < F.col("product_id2"))
+    proposed = pairs.groupBy(*one.columns[1:], *other.columns[1:]).agg(F.count(F.lit(1)).alias("n_quiet"))
+    proposed = proposed.where(F.col("n_quiet") + F.least("n_busy1", "n_busy2") >= min_support)
+    first, second = F.array("product_id1"), F.array("product_id2")
+    rarer = F.col("n1") <= F.col("n2")
+    candidates = proposed.select(
+        F.array("product_id1", "product_id2").alias("items"),
+        F.when(rarer, first).otherwise(second).alias("few"),
+        F.when(rarer, second).otherwise(first).alias("many"),
+    )
+    return _supported(candidates, kept.select(F.array("product_id").alias("items"), "user_id"), min_support)
+
+
+def _most_likes(per_user: DataFrame, min_support: int) -> int:
+    """The smallest number of likes that fewer than ``min_support`` users exceed."""
+    by_likes = per_user.groupBy("n_likes").agg(F.count(F.lit(1)).alias("n"))
+    # One row per distinct number of likes, which stays small.
+    above = F.sum("n").over(Window.orderBy(F.desc("n_likes")))
+    first = by_likes.withColumn("above", above).where(F.col("above") >= min_support)
+    return first.agg(F.max("n_likes")).first()[0] or 0
+
+
+def _supported(candidates: DataFrame, held: DataFrame, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The candidates ``(items, few, many)`` with enough users, and the users of each.
+
+    ``held`` has the users of the sets ``few`` and ``many`` that make up a candidate.
+    """
+    found = candidates.join(held.withColumnRenamed("items", "few"), "few")
+    found = found.join(held.withColumnRenamed("items", "many"), ["many", "user_id"], "left_semi")
+    found = cut_lineage(found.select("items", "user_id"), "set-users")
+    support = found.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+    sets = cut_lineage(support.where(F.col("support") >= min_support), "frequent-sets")
+    return sets, found.join(sets.select("items"), "items", "left_semi")
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Candidates with one product more, from sets that differ only in their last one."""
+    head, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
+    one, other = (
+        sets.select(head.alias("head"), last.alias("last" + k), F.col("items").alias("items" + k), F.col("support").alias("n" + k))
+        for k in "12"
     )
-    joined = left.join(right, "_head").where(F.col("_a") < F.col("_b"))
-    common = F.array_intersect("_la", "_lb")
-    return (
-        joined.withColumn("likers", common)
-        .where(F.size("likers") >= min_support)
-        .select(F.concat("_head", F.array("_a", "_b")).alias("items"), "likers")
+    rarer = F.col("n1") <= F.col("n2")
+    return one.join(other, "head").where(F.col("last1") < F.col("last2")).select(
+        F.concat("items1", F.array("last2")).alias("items"),
+        F.when(rarer, F.col("items1")).otherwise(F.col("items2")).alias("few"),
+        F.when(rarer, F.col("items2")).otherwise(F.col("items1")).alias("many"),
     )
