@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from revlens import schema
 from revlens.functions.values import epoch_to_day, epoch_to_year
 from revlens.operators import affinity, appreciation, feed, ranking
-from revlens.session import committed_folders
+from revlens.session import committed_folders, cut_lineage
 from revlens.sources import csv_records, runs
 
 _VERSION = "batch="
 DAY_SECONDS = 86400
 WATERMARK_DELAY_S = 7 * DAY_SECONDS
+# The last hour of arrival, its newest review time, and the newest of all hours before it.
+_CARRY = "hour timestamp, newest bigint, before bigint"
 
 
 def raw_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -163,39 +165,35 @@ def daily_counts_with_watermark(spark: SparkSession, stream: DataFrame, table: s
     Rows are taken in batches of one UTC hour of arrival. A batch's
     watermark is the newest review time of all earlier batches minus seven
     days; a row is late when its day ended at or before that watermark.
-    Each micro-batch may hold several hours: their watermarks come from a
-    running maximum over the hours, started from the maximum carried over
-    from earlier micro-batches. Per micro-batch the job writes the counts it
-    adds, per day, and the new carried maximum; days are final once behind
-    the watermark, so no per-day state is kept open for them.
+    A micro-batch may hold several hours, or only a part of one. So the job
+    carries its last hour, the newest review time in it and the newest one
+    before it; an hour that goes on in the next micro-batch keeps its watermark.
+    Per micro-batch the job writes the counts it adds, per day; days are final
+    once behind the watermark, so no per-day state is kept open for them.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = version_before(spark, f"{table}/carry", batch_id)
-        carried = spark.read.parquet(before).first()["max_time"] if before else None
+        path = version_before(spark, f"{table}/carry", batch_id)
+        carried = spark.read.parquet(path) if path else spark.createDataFrame([], _CARRY)
         rows = batch.where(F.col("time_s").isNotNull()).select(
             "time_s", F.date_trunc("hour", F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("hour")
         )
-        hours = rows.groupBy("hour").agg(F.max("time_s").alias("hour_max"))
+        newest = rows.groupBy("hour").agg(F.max("time_s").alias("newest"), F.lit(None).cast("bigint").alias("before"))
+        hours = newest.unionByName(carried).groupBy("hour").agg(F.max("newest").alias("newest"), F.max("before").alias("before"))
         # One row per hour of the micro-batch; their running maximum is small.
         earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("hour_max").over(earlier)
-        if carried is not None:
-            seen = F.greatest(F.coalesce(seen, F.lit(carried)), F.lit(carried))
-        hours = hours.select("hour", (seen - F.lit(WATERMARK_DELAY_S)).alias("watermark"))
+        until_now = Window.orderBy("hour")
+        seen = F.greatest(F.max("newest").over(earlier), F.max("before").over(until_now))
+        hours = cut_lineage(hours.select("hour", "newest", seen.alias("before")), "hours")
+        rows = rows.join(hours.select("hour", (F.col("before") - WATERMARK_DELAY_S).alias("watermark")), "hour")
         day = epoch_to_day("time_s")
         day_end = F.floor(F.col("time_s") / DAY_SECONDS) * DAY_SECONDS + DAY_SECONDS
         late = F.col("watermark").isNotNull() & (day_end <= F.col("watermark"))
-        counted = rows.join(F.broadcast(hours), "hour").groupBy(day.alias("review_day")).agg(
+        counted = rows.groupBy(day.alias("review_day")).agg(
             F.count_if(~late).alias("n_kept"), F.count_if(late).alias("n_late")
         )
         _write_version(counted, f"{table}/counts", batch_id)
-        new_max = rows.agg(F.max("time_s").alias("m")).first()["m"]
-        known = [x for x in (carried, new_max) if x is not None]
-        top = max(known) if known else None
-        _write_version(
-            spark.createDataFrame([(top,)], "max_time bigint"), f"{table}/carry", batch_id
-        )
+        _write_version(hours.orderBy(F.desc("hour")).limit(1), f"{table}/carry", batch_id)
 
     _run(stream.writeStream.foreachBatch(step), checkpoint)
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from revlens import schema
 from revlens.functions.values import parse_int
-from revlens.operators import affinity, learn, resize
+from revlens.operators import affinity, itemsets, learn, resize
+from revlens.plans import files, reference_sql
 from revlens.plans.feed import raw_user_appreciation, upsert_by_month
 from revlens.sources.tables import read_prepared
+from revlens.streaming import jobs
+from tests.compare import assert_same
 
 
 def _arrival(spark, *rows):
@@ -70,3 +74,53 @@ def test_every_user_gets_all_recommendations(spark):
 def test_appreciation_of_the_raw_feed_reads_no_text(spark, data_root):
     plan = raw_user_appreciation(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "review_text" not in plan
+
+
+def test_exports_keep_their_order(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    lines = [r.line.rsplit("\t", 1) for r in files.export_appreciation_text(spark, folder).collect()]
+    values = [float(value) for _, value in lines]
+    assert values == sorted(values, reverse=True)
+    without_votes = [user for user, value in lines if value == "0.000000"]
+    assert len(without_votes) > 1 and without_votes == sorted(without_votes)
+    groups = f"""SELECT array_to_string(users, ',') || chr(9) || array_to_string(products, ',') AS line
+        FROM ({reference_sql.AFFINITY_GROUPS}) ORDER BY users[1], products"""
+    assert_same(files.export_affinity_groups_text(spark, folder), folder, groups, ordered=True)
+
+
+def test_frequent_sets_with_users_who_like_everything(spark):
+    # Made-up likes: u0 and u1 like all products, u2 to u9 a few each.
+    likes = {f"u{u}": {f"p{(u * 3 + k) % 12:02}" for k in range(12 if u < 2 else 4)} for u in range(10)}
+    made = [(u, p, 5) for u, own in likes.items() for p in own]
+    reviews = spark.createDataFrame(made, "user_id string, product_id string, score int")
+    for share in (0.2, 0.3, 0.5):
+        found = {tuple(r.products): r.support for r in itemsets.frequent_sets(reviews, share).collect()}
+        want = {}
+        for size in (2, 3, 4):
+            for items in combinations([f"p{k:02}" for k in range(12)], size):
+                support = sum(own.issuperset(items) for own in likes.values())
+                if support >= itemsets.min_support_for(10, share):
+                    want[items] = support
+        assert found == want
+
+
+def test_an_hour_split_over_files_keeps_its_watermark(spark, tmp_path):
+    day = 86400
+    # Made-up arrivals, one list per file: (minute of arrival, day of the review).
+    files_ = [[(0, 100), (70, 50)], [(80, 120), (90, 95)], [(100, 92), (130, 105)]]
+    results = []
+    for k, split in enumerate(([files_[0] + files_[1] + files_[2]], files_)):
+        landing = tmp_path / f"landing-{k}"
+        for n, rows in enumerate(split):
+            made = [
+                (i, "p", "u", None, 0, 0, 5, d * day, None, "", dt.datetime(2001, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m))
+                for i, (m, d) in enumerate(rows)
+            ]
+            spark.createDataFrame(made, schema.RAW_FEED).coalesce(1).write.parquet(f"{landing}/{n}")
+        out = str(tmp_path / f"out-{k}")
+        jobs.daily_counts_with_watermark(spark, jobs.raw_feed_stream(spark, str(landing)), out, out + "-checkpoint")
+        found = jobs.daily_counts_result(spark, out).collect()
+        results.append(sorted(((r.review_day - dt.date(1970, 1, 1)).days, r.n_kept, r.n_late) for r in found))
+    # Hour 1 has the watermark of day 93, hour 2 that of day 113.
+    assert results[0] == [(50, 0, 1), (92, 0, 1), (95, 1, 0), (100, 1, 0), (105, 0, 1), (120, 1, 0)]
+    assert results[1] == results[0]
