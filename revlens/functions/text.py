@@ -96,10 +96,21 @@ def map_top_entries(c, k: int = 5) -> Column:
 
 
 def composite_key(*cols, sep: str = "~") -> Column:
-    """Fields packed into one string for export, joined by ``sep``."""
-    return F.concat_ws(sep, *[_col(c).cast("string") for c in cols])
+    """Fields packed into one string, joined by the character ``sep``.
+
+    ``%``, ``sep`` and NULL inside fields are written as ``%25``, ``%S`` and ``%N``, so
+    :func:`split_composite_key` gives every field back.
+    """
+
+    def field(c) -> Column:
+        text = F.replace(F.replace(_col(c).cast("string"), F.lit("%"), F.lit("%25")), F.lit(sep), F.lit("%S"))
+        return F.coalesce(text, F.lit("%N"))
+
+    return F.concat_ws(sep, *[field(c) for c in cols])
 
 
 def split_composite_key(c, index: int, sep: str = "~") -> Column:
     """Field ``index`` (1-based) of a packed key."""
-    return F.split_part(_col(c), F.lit(sep), F.lit(index))
+    part = F.split_part(_col(c), F.lit(sep), F.lit(index))
+    text = F.replace(F.replace(part, F.lit("%S"), F.lit(sep)), F.lit("%25"), F.lit("%"))
+    return F.when(part != "%N", text)

@@ -66,6 +66,23 @@ def user_liked_products(reviews: DataFrame, min_score: int = 4) -> DataFrame:
     )
 
 
+def like_history(current: DataFrame, min_score: int = 4) -> DataFrame:
+    """``(user_id, products, times_s, n_likes)``: every liked review of a user in order of time.
+
+    Takes one row per review. Missing times come last and ties go by review id; a
+    product liked in several reviews appears once for each.
+    """
+    liked = current.where((F.col("score") >= min_score) & F.col("user_id").isNotNull())
+    entry = F.struct(F.col("time_s").isNull().alias("untimed"), "time_s", "review_id", "product_id")
+    per_user = liked.groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    return per_user.select(
+        "user_id",
+        F.col("_e.product_id").alias("products"),
+        F.col("_e.time_s").alias("times_s"),
+        F.size("_e").cast("bigint").alias("n_likes"),
+    )
+
+
 def liked_threshold_counts(reviews: DataFrame, min_likes: int = 3, min_score: int = 4) -> DataFrame:
     """How many users the minimum-likes rule keeps, by distinct products and by rows."""
     per_user = like_rows(reviews, min_score).groupBy("user_id").agg(

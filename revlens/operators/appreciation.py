@@ -51,6 +51,27 @@ def user_appreciation(reviews: DataFrame, on_invalid: str = "zero", ordered: boo
     return means.orderBy(*rank_order()) if ordered else means
 
 
+def trusted_ratings(reviews: DataFrame) -> DataFrame:
+    """``(product_id, n_reviews, mean_score, trusted_score)``: scores weighted by their authors' appreciation.
+
+    Users without appreciation have no weight; a product that only they rated has a
+    NULL ``trusted_score``.
+    """
+    trust = reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.avg(helpfulness_ratio()).alias("_trust"))
+    rated = reviews.where(F.col("product_id").isNotNull() & F.col("score").isNotNull()).select("user_id", "product_id", "score")
+    weight = F.when(F.col("_trust") > 0, F.col("_trust"))
+    trusted_only = F.when(F.col("_trust") > 0, F.col("score"))
+    weighted = F.sum(weight * F.col("score")) / F.sum(weight)
+    return rated.join(trust, "user_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("score").alias("mean_score"),
+        # Rounding must not carry the mean past the scores that it comes from.
+        F.when(F.sum(weight) > 0, F.greatest(F.least(weighted, F.max(trusted_only)), F.min(trusted_only)))
+        .cast("double")
+        .alias("trusted_score"),
+    )
+
+
 def review_ratios(feed: DataFrame) -> DataFrame:
     """Ratio of every distinct ``(review_id, loaded_at)`` arrival of the raw feed."""
     return (

@@ -109,3 +109,25 @@ def _extended(sets: DataFrame) -> DataFrame:
         F.when(rarer, F.col("items1")).otherwise(F.col("items2")).alias("few"),
         F.when(rarer, F.col("items2")).otherwise(F.col("items1")).alias("many"),
     )
+
+
+def similar_products(reviews: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
+    """``(product_id, similar_id, n_shared, similarity, similarity_rank)``: most alike products by their users.
+
+    Similarity is the Jaccard index of the sets of users who like either product;
+    pairs with fewer than ``min_shared`` common users don't count. Ties go to the
+    larger id.
+    """
+    likes = cut_lineage(affinity.likes(reviews), "likes")
+    pairs, _ = frequent_pairs(likes, min_shared)
+    n_users = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    both = pairs.select("support", F.explode(F.array("items", F.reverse("items"))).alias("items")).select(
+        F.get("items", 0).alias("product_id"), F.get("items", 1).alias("similar_id"), F.col("support").alias("n_shared")
+    )
+    both = both.join(n_users, "product_id").join(n_users.select(F.col("product_id").alias("similar_id"), F.col("n").alias("n2")), "similar_id")
+    similarity = F.col("n_shared") / (F.col("n") + F.col("n2") - F.col("n_shared"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), F.desc("similar_id"))
+    ranked = both.withColumn("similarity", similarity).withColumn("similarity_rank", F.row_number().over(best))
+    return ranked.where(F.col("similarity_rank") <= k).select(
+        "product_id", "similar_id", "n_shared", "similarity", "similarity_rank"
+    )

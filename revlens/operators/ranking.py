@@ -102,6 +102,36 @@ def top_products_top_words(
     )
 
 
+def distinctive_words(reviews: DataFrame, n_products: int = 10, n_words: int = 5) -> DataFrame:
+    """Per year, the top products and the words that are more frequent there than in all reviews.
+
+    ``excess`` is how often a word occurs in a product's texts beyond its share in all
+    texts of the year. Words are ranked by the exact value; ties go to the larger word.
+    """
+    products = top_products(review_counts(reviews), n_products).select(*KEYS)
+    own = word_counts(keyed_reviews(reviews).join(products, KEYS, "left_semi"))
+    year = word_occurrences(reviews).groupBy("review_year", "word").agg(F.count(F.lit(1)).alias("year_count"))
+    in_product = own.groupBy(*KEYS).agg(F.sum("word_count").alias("_p"))
+    in_year = word_occurrences(reviews).groupBy("review_year").agg(F.count(F.lit(1)).alias("_y"))
+    both = own.join(year, ["review_year", "word"]).join(in_product, KEYS).join(in_year, "review_year")
+    wide = lambda c: F.col(c).cast("decimal(18,0)")
+    over = wide("word_count") * wide("_y") - wide("year_count") * wide("_p")
+    best = Window.partitionBy(*KEYS).orderBy(F.desc("_over"), F.desc("word"))
+    ranked = both.withColumn("_over", over).where(F.col("_over") > 0).withColumn("word_rank", F.row_number().over(best))
+    excess = (F.col("_over").cast("double") / F.col("_y")).alias("excess")
+    return ranked.where(F.col("word_rank") <= n_words).select(*KEYS, "word", "word_count", "year_count", excess, "word_rank")
+
+
+def top_word_maps(reviews: DataFrame, n_words: int = 5) -> DataFrame:
+    """``(review_year, product_id, n_rows, top_words)``: rows and a map of the top words per key."""
+    words = top_words(word_counts(reviews), n_words).groupBy(*KEYS).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "word_count"))).alias("top_words")
+    )
+    counted = review_counts(reviews).withColumnRenamed("n_reviews", "n_rows")
+    empty = F.create_map().cast("map<string,bigint>")
+    return counted.join(words, KEYS, "left").select(*KEYS, "n_rows", F.coalesce("top_words", empty).alias("top_words"))
+
+
 def top_products_word_lists(
     reviews: DataFrame, n_products: int = 10, n_words: int = 5
 ) -> DataFrame:

@@ -9,10 +9,17 @@ Spark SQL cannot express.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revlens.session import cut_lineage
+
+RowCode = Callable[[int | None, str | None, str | None], Iterable[tuple[int, str, str]]]
 
 
 def transform_rows(
@@ -42,3 +49,40 @@ def epoch_year_rows(batch: pd.DataFrame) -> pd.DataFrame:
             "review_text": kept["review_text"],
         }
     )
+
+
+def year_row(time_s: int | None, product_id: str | None, text: str | None) -> list[tuple]:
+    """Row code that gives one row with the UTC year of the time, or none without a time."""
+    if time_s is None:
+        return []
+    return [((datetime(1970, 1, 1) + timedelta(seconds=time_s)).year, product_id, text)]
+
+
+def run_row_code(raw: DataFrame, code: RowCode) -> tuple[DataFrame, DataFrame]:
+    """Pass ``time_s``, ``product_id`` and ``review_text`` of every row through user code.
+
+    Returns the rows ``(review_year, product_id, review_text)`` that the code gives,
+    and the failures ``(review_id, error)``: a row on which the code raises, or whose
+    output has another form, gives only a failure, and the job goes on.
+    """
+    made = pa.schema([("review_year", pa.int32()), ("product_id", pa.string()), ("review_text", pa.string())])
+    schema = pa.schema([("review_id", pa.int64()), *made, ("error", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                own = {"review_id": row["review_id"]}
+                try:
+                    given = [dict(zip(made.names, r, strict=True)) for r in code(row["time_s"], row["product_id"], row["review_text"])]
+                    pa.RecordBatch.from_pylist(given, made)  # raises if a value has another type
+                    out += [own | r for r in given]
+                except Exception as error:  # whatever user code raises is reported with its row
+                    out.append(own | {"error": f"{type(error).__name__}: {error}"})
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    rows = raw.select("review_id", "time_s", "product_id", "review_text")
+    done = cut_lineage(
+        rows.mapInArrow(run, "review_id bigint, review_year int, product_id string, review_text string, error string"), "row-code"
+    )
+    return done.where("error is null").select(*made.names), done.where("error is not null").select("review_id", "error")

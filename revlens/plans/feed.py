@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity, appreciation, feed, profile, ranking
+from revlens.operators import affinity, appreciation, feed, profile, ranking, transform
 from revlens.session import scratch_path
 from revlens.sources import runs
 from revlens.sources.tables import read_raw_feed
@@ -59,6 +59,22 @@ def raw_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.affinity_groups(affinity.similar_user_pairs(current))
 
 
+def user_like_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's liked products in order of review time, repeats kept."""
+    current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score", "time_s"])
+    return affinity.like_history(current)
+
+
+def scripted_top_words(spark: SparkSession, folder: str, code: transform.RowCode = transform.year_row) -> DataFrame:
+    """Top words per year and product of the rows that user code makes of the raw feed.
+
+    Rows on which the code fails are left out; :func:`revlens.operators.transform.run_row_code`
+    returns them with their errors.
+    """
+    rows, _ = transform.run_row_code(read_raw_feed(spark, folder), code)
+    return ranking.top_word_maps(rows)
+
+
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of the raw feed."""
     return profile.null_profile(read_raw_feed(spark, folder))

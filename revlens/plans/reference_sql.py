@@ -357,3 +357,60 @@ FREQUENT_LIKED_PRODUCT_SETS = (
     + ")), s AS (SELECT greatest(2, ceil(0.0005 * count(DISTINCT u)))::BIGINT AS ms FROM l) "
     + " UNION ALL ".join(_frequent_sets(k) for k in (2, 3, 4))
 )
+
+DISTINCTIVE_PRODUCT_WORDS = (
+    "WITH words AS (" + _WORDS.format(src="review_prepared", where_word="WHERE w <> ''") + "), "
+    "top AS (SELECT review_year, product_id FROM (" + REVIEW_COUNTS_PER_YEAR_PRODUCT + ") WHERE year_rank <= 10), "
+    """
+own AS (SELECT review_year, product_id, word, count(*) AS word_count
+        FROM words JOIN top USING (review_year, product_id) GROUP BY ALL),
+p AS (SELECT review_year, product_id, sum(word_count)::HUGEINT AS p FROM own GROUP BY ALL),
+y AS (SELECT review_year, count(*)::HUGEINT AS y FROM words GROUP BY ALL),
+yw AS (SELECT review_year, word, count(*) AS year_count FROM words GROUP BY ALL),
+ranked AS (
+  SELECT *, word_count * y - year_count * p AS over_,
+         row_number() OVER (PARTITION BY review_year, product_id ORDER BY word_count * y - year_count * p DESC, word DESC) AS r
+  FROM own JOIN p USING (review_year, product_id) JOIN y USING (review_year) JOIN yw USING (review_year, word))
+SELECT review_year, product_id, word, word_count, year_count, over_::DOUBLE / y::DOUBLE AS excess, r::INTEGER AS word_rank
+FROM ranked WHERE r <= 5 AND over_ > 0
+"""
+)
+
+SIMILAR_PRODUCTS = """
+WITH likes AS (SELECT DISTINCT user_id, product_id FROM review_prepared
+               WHERE score >= 4 AND user_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM likes GROUP BY ALL),
+pairs AS (SELECT a.product_id, b.product_id AS similar_id, count(*) AS n_shared
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+          GROUP BY ALL HAVING count(*) >= 3),
+scored AS (SELECT p.*, n_shared::DOUBLE / (n1.n + n2.n - n_shared) AS similarity
+           FROM pairs p JOIN n n1 ON n1.product_id = p.product_id JOIN n n2 ON n2.product_id = similar_id)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_id DESC)::INTEGER AS similarity_rank
+FROM scored QUALIFY similarity_rank <= 10
+"""
+
+TRUSTED_PRODUCT_RATINGS = f"""
+WITH trust AS (SELECT user_id, avg({_RATIO}) AS t FROM review_prepared WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT product_id, count(*) AS n_reviews, avg(score) AS mean_score,
+       sum(t * score) FILTER (WHERE t > 0) / sum(t) FILTER (WHERE t > 0) AS trusted_score
+FROM review_prepared JOIN trust USING (user_id)
+WHERE product_id IS NOT NULL AND score IS NOT NULL
+GROUP BY ALL
+"""
+
+USER_LIKE_HISTORY = """
+WITH latest AS (SELECT DISTINCT ON (review_id) * FROM review_raw ORDER BY review_id, loaded_at DESC)
+SELECT user_id, list(product_id ORDER BY time_s ASC NULLS LAST, review_id) AS products,
+       list(time_s ORDER BY time_s ASC NULLS LAST, review_id) AS times_s, count(*) AS n_likes
+FROM latest WHERE score >= 4 AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+SCRIPTED_TOP_WORDS = f"""
+WITH made AS (SELECT {_YEAR.format(t="time_s")} AS review_year, product_id, review_text FROM review_raw WHERE time_s IS NOT NULL),
+counts AS (SELECT review_year, product_id, w, count(*) AS n
+           FROM (SELECT review_year, product_id, unnest(string_split(review_text, ' ')) AS w FROM made) WHERE w <> '' GROUP BY ALL),
+top AS (SELECT * FROM counts QUALIFY row_number() OVER (PARTITION BY review_year, product_id ORDER BY n DESC, w DESC) <= 5),
+maps AS (SELECT review_year, product_id, map_from_entries(list(struct_pack(k := w, v := n))) AS top_words FROM top GROUP BY ALL)
+SELECT k.review_year, k.product_id, k.n_rows, coalesce(top_words, MAP {{}}) AS top_words
+FROM (SELECT review_year, product_id, count(*) AS n_rows FROM made GROUP BY ALL) k LEFT JOIN maps USING (review_year, product_id)
+"""

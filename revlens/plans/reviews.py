@@ -63,6 +63,11 @@ def top_products_word_lists(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_products_word_lists(read_prepared(spark, folder))
 
 
+def distinctive_product_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set each year's top products apart from all reviews of the year."""
+    return ranking.distinctive_words(read_prepared(spark, folder))
+
+
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty word of each distinct review, with its 1-based piece position."""
     reviews = read_prepared(spark, folder).dropDuplicates(["review_id"])
@@ -179,6 +184,15 @@ def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return resize.sample(read_prepared(spark, folder), 0.01, seed=20240501)
 
 
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the ten products whose likers overlap most with its own."""
+    return itemsets.similar_products(read_prepared(spark, folder))
+
+
+def trusted_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's plain mean score, and the mean weighted by its reviewers' appreciation."""
+    return appreciation.trusted_ratings(read_prepared(spark, folder))
+
 
 def frequent_liked_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Product sets of two to four that at least 0.05% of likers (and two) all liked."""

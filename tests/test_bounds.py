@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revlens.operators import appreciation, approx, itemsets, ordering, resize
 from revlens.plans import reviews as plans
 from revlens.sources.tables import read_prepared
+from tests.compare import assert_same
 
 
 def test_distinct_users_within_two_percent(spark, data_root):
@@ -63,9 +64,13 @@ def test_sample_size_and_repeatability(spark, data_root):
 
 
 def test_top_words_per_year_exact(spark, data_root):
-    reviews = read_prepared(spark, os.path.join(data_root, "sf0.01"))
-    got = approx.top_words_per_year(reviews).groupBy("review_year").count().collect()
-    assert all(r["count"] <= 20 for r in got)
+    folder = os.path.join(data_root, "sf0.01")
+    want = """
+        SELECT review_year, w AS word, count(*) AS est_count
+        FROM (SELECT review_year, unnest(string_split(review_text, ' ')) AS w FROM review_prepared WHERE review_year IS NOT NULL)
+        WHERE w <> '' GROUP BY ALL
+        QUALIFY row_number() OVER (PARTITION BY review_year ORDER BY est_count DESC, word DESC) <= 20"""
+    assert_same(approx.top_words_per_year(read_prepared(spark, folder)), folder, want)
 
 
 def test_row_numbers_equal_window(spark, data_root):
