@@ -216,7 +216,14 @@ def similar_user_pairs(
     max_pairs_per_cell: int = MAX_PAIRS_PER_CELL,
 ) -> DataFrame:
     """``(user1, user2, products, n_shared)`` for users sharing at least ``min_shared`` likes."""
-    bask = cut_lineage(baskets(likes(reviews, min_score), min_shared))
+    return pairs_by_likes(likes(reviews, min_score), min_shared, max_pairs_per_cell)
+
+
+def pairs_by_likes(
+    liked: DataFrame, min_shared: int = 3, max_pairs_per_cell: int = MAX_PAIRS_PER_CELL
+) -> DataFrame:
+    """:func:`similar_user_pairs` from distinct ``(user_id, product_id)`` likes."""
+    bask = cut_lineage(baskets(liked, min_shared))
     prefix_len = F.col("n_items") - F.lit(min_shared - 1)
     candidates = candidate_pairs(bask, prefix_len, lambda n1, n2, most: most >= min_shared, max_pairs_per_cell)
     return verified_pairs(bask, candidates).where(F.size("_common") >= min_shared).select(

@@ -7,7 +7,7 @@ and the newest one is the current version. Rows equal in ``review_id`` and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,55 +78,54 @@ def validated(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["review_id", "loaded_at"]).withColumn("problem", problem())
 
 
-def merge_into(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of arrivals into a table keyed by ``review_id``.
+def arrival_month(at: Column | str) -> Column:
+    """The UTC calendar month of an arrival time, as its first moment."""
+    return F.date_trunc("month", F.to_utc_timestamp(at, F.current_timezone()))
 
-    The table has the feed's columns plus ``first_loaded_at`` and
-    ``n_arrivals``. A batch row replaces the stored row when its
-    ``loaded_at`` is later; copies of one arrival count once.
+
+def monthly_versions(batch: DataFrame) -> DataFrame:
+    """One row per review and month of arrival: its latest arrival in that month.
+
+    The feed's columns are followed by ``first_loaded_at``, ``n_arrivals``, the number
+    of distinct arrival times, and ``n_months``, which is 1.
     """
     cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
-    incoming = batch.groupBy("review_id").agg(
+    latest = batch.groupBy("review_id", arrival_month("loaded_at").alias("_month")).agg(
         F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.count_distinct("loaded_at").alias("n_arrivals"),
     )
-    if table is not None:
-        stored = table.select(
-            "review_id",
-            F.struct(*cols).alias("_row"),
-            "first_loaded_at",
-            "n_arrivals",
-        )
-        incoming = _combine_rows(stored.unionByName(incoming))
-    return incoming.select(
-        "review_id",
-        *[F.col("_row")[c].alias(c) for c in cols],
-        "first_loaded_at",
-        F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
-    )
+    counts = [F.col("n_arrivals").cast("bigint"), F.lit(1).cast("bigint").alias("n_months")]
+    return latest.select("review_id", *[F.col("_row")[c].alias(c) for c in cols], "first_loaded_at", *counts)
 
 
+def combine_merged(parts: DataFrame) -> DataFrame:
+    """Combine merged rows of the same reviews from consecutive stretches of arrivals.
 
-def _combine_rows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("review_id").agg(
-        F.max_by("_row", F.col("_row.loaded_at")).alias("_row"),
+    The latest arrival wins and counts add up. One arrival time, or one month, may
+    end one stretch and begin the next; it then counts once.
+    """
+    cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
+    stretch = F.struct("loaded_at", "first_loaded_at", "n_arrivals", "n_months")
+    rows = parts.groupBy("review_id").agg(
+        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
         F.min("first_loaded_at").alias("first_loaded_at"),
-        F.sum("n_arrivals").alias("n_arrivals"),
+        F.array_sort(F.collect_list(stretch)).alias("_stretches"),
     )
 
+    def total(count: str, unit: Callable[[Column], Column]) -> Column:
+        def add(so_far: Column, own: Column) -> Column:
+            shared = F.coalesce(unit(own["first_loaded_at"]) == unit(so_far["until"]), F.lit(False))
+            n = so_far["n"] + own[count] - shared.cast("bigint")
+            return F.struct(own["loaded_at"].alias("until"), n.alias("n"))
 
-def combine_merged(tables: DataFrame) -> DataFrame:
-    """Combine several merged tables (disjoint arrival times) into one.
+        none = F.struct(F.lit(None).cast("timestamp").alias("until"), F.lit(0).cast("bigint").alias("n"))
+        return F.aggregate("_stretches", none, add, lambda all_: all_["n"]).alias(count)
 
-    The merge is associative: the latest arrival wins, first arrival times
-    take the minimum and arrival counts add up.
-    """
-    cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
-    rows = tables.select("review_id", F.struct(*cols).alias("_row"), "first_loaded_at", "n_arrivals")
-    return _combine_rows(rows).select(
+    return rows.select(
         "review_id",
         *[F.col("_row")[c].alias(c) for c in cols],
         "first_loaded_at",
-        F.col("n_arrivals").cast("bigint").alias("n_arrivals"),
+        total("n_arrivals", lambda at: at),
+        total("n_months", arrival_month),
     )

@@ -97,39 +97,32 @@ _LABEL, _LABEL_SQL = "%Y-%m-%dT%H-%M-%S-%f", "yyyy-MM-dd'T'HH-mm-ss-SSSSSS"
 def upsert_by_month(
     spark: SparkSession, raw_feed: DataFrame, table_path: str, compact_every: int = 12
 ) -> DataFrame:
-    """Merge the feed into a review table one UTC month of arrival at a time.
+    """Merge the arrivals that are not yet merged into a review table.
 
-    The arrivals of a month that are not yet merged become a run of the table
-    (:mod:`revlens.sources.runs`), labelled with the time of its last arrival;
-    every ``compact_every`` runs are compacted into a base. A run costs work in
-    proportion to its own arrivals, not to the whole table.
+    Every UTC month of arrival is a batch with one row per review. One job writes the
+    batches of all pending months as a run of the table (:mod:`revlens.sources.runs`),
+    labelled with the time of its last arrival; the rows inserted and replaced by each
+    month are recorded next to it. Every ``compact_every`` runs are compacted into a base.
 
     Running the job again, or after a stop, merges what arrived after the last
     run, also when that is later in the same month, and never applies an arrival
-    twice. Arrivals come in the order of ``loaded_at``, so rows are cut from the
-    feed by a range of it, which Parquet row-group statistics can skip. Only one
-    row per month reaches the driver.
+    twice. The range of ``loaded_at`` is pushed down to the feed's files.
     """
-    labels = [*runs.committed_labels(spark, table_path, runs.RUN), *runs.committed_labels(spark, table_path, runs.BASE)]
-    after = F.lit(True)
+    labels = sorted({x for p in (runs.RUN, runs.BASE) for x in runs.committed_labels(spark, table_path, p)})
+    pending = raw_feed
     if labels:
-        last = dt.datetime.strptime(max(labels), _LABEL).replace(tzinfo=dt.timezone.utc)
-        after = F.col("loaded_at") > F.lit(last)
-    arrived = F.to_utc_timestamp("loaded_at", F.current_timezone())
-    months = (
-        raw_feed.where(after)
-        .groupBy(F.date_trunc("month", arrived).alias("month"))
-        .agg(F.date_format(F.max(arrived), _LABEL_SQL).alias("label"))
-        .orderBy("month")
-        .collect()
-    )
-    for i, month in enumerate(months):
-        end = dt.datetime.strptime(month["label"], _LABEL).replace(tzinfo=dt.timezone.utc)
-        runs.write_run(raw_feed.where(after & (F.col("loaded_at") <= F.lit(end))), table_path, month["label"])
-        after = F.col("loaded_at") > F.lit(end)
-        if (i + 1) % compact_every == 0:
-            runs.compact(spark, table_path, month["label"])
-    return runs.read_table(spark, table_path)
+        last = dt.datetime.strptime(labels[-1], _LABEL).replace(tzinfo=dt.timezone.utc)
+        pending = raw_feed.where(F.col("loaded_at") > F.lit(last))
+    newest = F.max(F.to_utc_timestamp("loaded_at", F.current_timezone()))
+    label = pending.agg(F.date_format(newest, _LABEL_SQL)).first()[0]
+    if label is not None:
+        end = dt.datetime.strptime(label, _LABEL).replace(tzinfo=dt.timezone.utc)
+        runs.write_run(feed.monthly_versions(pending.where(F.col("loaded_at") <= F.lit(end))), table_path, label)
+        runs.record_changes(spark, table_path)
+        if (len(labels) + 1) % compact_every == 0:
+            runs.compact(spark, table_path, label, feed.combine_merged)
+    merged = runs.read_reviews(spark, table_path)
+    return (feed.monthly_versions(pending) if merged is None else merged).drop("n_months")
 
 
 def upsert_reviews_by_batch(spark: SparkSession, folder: str) -> DataFrame:

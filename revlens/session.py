@@ -72,10 +72,13 @@ def cut_lineage(df, name: str = "stage"):
     then never forces a recomputation of earlier steps, the plan is computed
     once (a plain RDD checkpoint computes it twice), and the table read back
     carries file sizes that adaptive execution uses to plan the next joins.
+    The table is deleted when the application ends, as results may read it until then.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    staged = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(staged)
     return spark.read.parquet(path)
 
 

@@ -1,61 +1,98 @@
-"""A keyed review table stored as a base plus runs of merged batches.
+"""Tables stored as a base plus runs of merged batches.
 
-Each merged batch is written once as a *run*: one row per review with its
-latest arrival, first arrival time and number of arrivals in that batch.
-Every so often the newest base and the runs after it are compacted into a
-new base. The table is the newest base plus every later run, combined by
-an associative merge (latest arrival wins, first times take the minimum,
-counts add up), so merging a batch costs work in proportion to the batch,
-not to the table.
+Each merged batch is written once as a *run*. Every so often the newest base and
+the runs after it are compacted into a new base. The table is the newest base plus
+every later run, combined by an associative merge, so merging a batch costs work in
+proportion to the batch, not to the table.
+
+For reviews, a run has a row per review and month of arrival with the latest version,
+the first arrival time and the number of arrivals (:mod:`revlens.operators.feed`).
 
 Run and base folders are named ``<prefix><label>``, where labels sort in
 batch order. A folder counts only once its write has committed, so a batch
-interrupted half way is simply merged again.
+interrupted half way is simply merged again. Folders that a compaction has replaced
+stay, as other readers may still use them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import feed
 from revlens.session import committed_folders
 
 RUN = "run="
 BASE = "base="
+CHANGES = "changes="
 
 
 def committed_labels(spark: SparkSession, table: str, prefix: str) -> list[str]:
     return [name[len(prefix):] for name in committed_folders(spark, table, prefix)]
 
 
-def write_run(batch: DataFrame, table: str, label: str) -> None:
-    """Merge one batch of raw arrivals into a run folder, replacing a partial earlier write."""
-    feed.merge_into(None, batch).write.mode("overwrite").parquet(f"{table}/{RUN}{label}")
-
-
-def read_table(spark: SparkSession, table: str, upto: str | None = None) -> DataFrame | None:
-    """The table as of run ``upto`` (all runs when None): newest base plus later runs."""
+def parts(spark: SparkSession, table: str, upto: str | None = None) -> DataFrame | None:
+    """All rows of the newest base and the runs after it, up to ``upto`` if given."""
     bases = [b for b in committed_labels(spark, table, BASE) if upto is None or b <= upto]
-    base = bases[-1] if bases else None
-    runs = [
-        r
-        for r in committed_labels(spark, table, RUN)
-        if (base is None or r > base) and (upto is None or r <= upto)
+    later = [
+        r for r in committed_labels(spark, table, RUN) if (not bases or r > bases[-1]) and (upto is None or r <= upto)
     ]
-    paths = ([f"{table}/{BASE}{base}"] if base else []) + [f"{table}/{RUN}{r}" for r in runs]
-    if not paths:
-        return None
-    parts = [spark.read.parquet(p) for p in paths]
-    if len(parts) == 1:
-        return parts[0]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return feed.combine_merged(merged)
+    paths = [f"{table}/{BASE}{b}" for b in bases[-1:]] + [f"{table}/{RUN}{r}" for r in later]
+    return spark.read.parquet(*paths) if paths else None
+
 
+def write_run(rows: DataFrame, table: str, label: str) -> None:
+    """Store one merged batch, replacing an earlier write of it."""
+    rows.write.mode("overwrite").parquet(f"{table}/{RUN}{label}")
 
-def compact(spark: SparkSession, table: str, label: str) -> None:
+
+def compact(spark: SparkSession, table: str, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Write a new base holding everything up to run ``label``, unless it exists."""
-    if label in committed_labels(spark, table, BASE):
-        return
-    read_table(spark, table, label).write.mode("overwrite").parquet(f"{table}/{BASE}{label}")
+    if label not in committed_labels(spark, table, BASE):
+        combine(parts(spark, table, label)).write.mode("overwrite").parquet(f"{table}/{BASE}{label}")
+
+
+def read_reviews(spark: SparkSession, table: str) -> DataFrame | None:
+    """The review table after all runs."""
+    stored = parts(spark, table)
+    return None if stored is None else feed.combine_merged(stored)
+
+
+def versions(
+    spark: SparkSession, table: str, ids: DataFrame, columns: Sequence[str], upto: str
+) -> DataFrame | None:
+    """The given reviews as they were after run ``upto``; other reviews are not shuffled."""
+    stored = parts(spark, table, upto)
+    if stored is None:
+        return None
+    return feed.current_reviews(stored.select("review_id", "loaded_at", *columns).join(ids, "review_id", "left_semi"), columns)
+
+
+def record_changes(spark: SparkSession, table: str) -> None:
+    """Store how many reviews each month inserted and replaced, for runs that lack it."""
+    labels = committed_labels(spark, table, RUN)
+    known = committed_labels(spark, table, CHANGES)
+    for before, label in zip(["", *labels], labels, strict=False):
+        if label in known:
+            continue
+        merged = spark.read.parquet(f"{table}/{RUN}{label}")
+        merged = merged.select("review_id", feed.arrival_month("loaded_at").alias("month"))
+        new = merged.groupBy("review_id").agg(F.min("month").alias("month"))
+        stored = parts(spark, table, before)
+        if stored is not None:
+            new = new.join(stored.select("review_id"), "review_id", "left_anti")
+        rows = merged.select("month", F.lit(0).alias("new")).unionByName(new.select("month", F.lit(1).alias("new")))
+        counted = rows.groupBy("month").agg(
+            F.sum("new").alias("n_inserted"), (F.count_if(F.col("new") == 0) - F.sum("new")).alias("n_replaced")
+        )
+        counted.write.mode("overwrite").parquet(f"{table}/{CHANGES}{label}")
+
+
+def changes(spark: SparkSession, table: str) -> DataFrame:
+    """``(month, n_inserted, n_replaced)`` over all runs."""
+    paths = [f"{table}/{CHANGES}{x}" for x in committed_labels(spark, table, CHANGES)]
+    return spark.read.parquet(*paths).groupBy("month").agg(
+        F.sum("n_inserted").alias("n_inserted"), F.sum("n_replaced").alias("n_replaced")
+    )

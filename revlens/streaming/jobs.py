@@ -5,10 +5,10 @@ exactly once, also across restarts: the query's checkpoint records which
 files were taken. Results are kept in one of two ways:
 
 * appends go to Spark's file sink, whose commit log makes them exactly once;
-* keyed tables (latest version per review, per-user appreciation, ...)
-  are rewritten per micro-batch by ``foreachBatch`` into a version folder
-  named after the batch id. A batch replayed after a failure rewrites the
-  same folder from the version before it, so replays change nothing.
+* tables that change (latest version per review, sums per user, ...) get one
+  folder per micro-batch, named after the batch id, with what the batch adds.
+  A batch replayed after a failure rewrites its own folder from the state
+  before it, so replays change nothing.
 
 Every job runs with the *available now* trigger: it processes what has
 landed, in arrival order, and stops; run it again to pick up new files.
@@ -17,13 +17,16 @@ landed, in arrival order, and stops; run it again to pick up new files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens import schema
-from revlens.functions.values import epoch_to_day, epoch_to_year
-from revlens.operators import affinity, appreciation, feed, ranking
+from revlens.functions.values import epoch_to_day, epoch_to_year, helpfulness_ratio
+from revlens.operators import affinity, feed
 from revlens.session import committed_folders, cut_lineage
 from revlens.sources import csv_records, runs
 
@@ -44,18 +47,21 @@ def raw_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
-def csv_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Whole CSV files landing in ``landing``: one row per file, ``(file_name, content)``."""
-    files = (
+def csv_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of the CSV files landing in ``landing``: ``(file_name, block, line)``.
+
+    Large files are split over tasks; ``block`` is where a line's part of the file begins.
+    """
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
     )
-    # A file's last line ends with a line feed; it does not start another line.
-    return files.select(
+    return lines.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.regexp_replace("value", r"\n\z", "").alias("content"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
 
 
@@ -73,54 +79,96 @@ def version_before(spark: SparkSession, table: str, batch_id: int) -> str | None
     return f"{table}/{_VERSION}{max(older):012d}" if older else None
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    path = version_before(spark, table, 1 << 62)
-    return spark.read.parquet(path) if path else None
-
-
 def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{_VERSION}{batch_id:012d}")
 
 
+@dataclass(frozen=True)
+class Sums:
+    """A table of exact sums over the current reviews, kept by adding what each batch changes.
+
+    ``rows`` turns reviews, with the feed's ``columns``, into rows of keys and amounts.
+    """
+
+    columns: tuple[str, ...]
+    keys: tuple[str, ...]
+    amounts: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame]
+
+    def total(self, parts: DataFrame) -> DataFrame:
+        """Amounts per key, without keys that have nothing left."""
+        sums = parts.groupBy(*self.keys).agg(*[F.sum(a).alias(a) for a in self.amounts])
+        return sums.where(reduce(or_, [F.col(a) != 0 for a in self.amounts]))
+
+    def change(self, before: DataFrame | None, after: DataFrame) -> DataFrame:
+        """What the sums gain when reviews go from their versions ``before`` to those ``after``."""
+        gained = self.rows(after)
+        if before is not None:
+            gained = gained.unionByName(self.rows(before).withColumns({a: -F.col(a) for a in self.amounts}))
+        return self.total(gained)
+
+
+def _appreciation_rows(reviews: DataFrame) -> DataFrame:
+    ratio = helpfulness_ratio().cast("decimal(38,18)")
+    return reviews.where(F.col("user_id").isNotNull()).select("user_id", ratio.alias("ratios"), F.lit(1).alias("n_reviews"))
+
+
+def _yearly_rows(reviews: DataFrame) -> DataFrame:
+    year = epoch_to_year("time_s").alias("review_year")
+    return reviews.where(F.col("time_s").isNotNull()).select(year, "product_id", F.lit(1).alias("n_reviews"))
+
+
+def _like_rows(reviews: DataFrame) -> DataFrame:
+    return affinity.like_rows(reviews).withColumn("n_likes", F.lit(1))
+
+
+APPRECIATION = Sums(("user_id", "helpful_num", "helpful_den"), ("user_id",), ("ratios", "n_reviews"), _appreciation_rows)
+YEARLY_COUNTS = Sums(("time_s", "product_id"), ("review_year", "product_id"), ("n_reviews",), _yearly_rows)
+LIKES = Sums(("user_id", "product_id", "score"), ("user_id", "product_id"), ("n_likes",), _like_rows)
+
+
 def keyed_upsert(
     spark: SparkSession,
     stream: DataFrame,
     table: str,
     checkpoint: str,
-    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    sums: dict[str, Sums] | None = None,
     compact_every: int = 8,
 ) -> None:
-    """Keep the latest arrival per ``review_id`` in ``table/current``.
+    """Keep the latest arrival per ``review_id`` in ``table/current``, and sums over them.
 
     Each micro-batch is merged as a run of the keyed table
     (:mod:`revlens.sources.runs`), labelled by its zero-padded batch id, and
-    runs are compacted every ``compact_every`` batches. A replayed batch
-    rewrites its own run, so replays change nothing. After each micro-batch,
-    every ``derived`` table (name -> function of the current reviews) is
-    recomputed as a version named after the batch, so results that depend
-    on the latest version of reviews stay current, including reviews that
-    change or drop out.
+    runs are compacted every ``compact_every`` batches. Each of ``sums`` is kept in
+    ``table/<name>`` in the same way: a batch looks up the reviews that it touches as
+    they were and as they are now, and adds the difference for their keys only.
     """
-    derived = derived or {}
-    current_path = f"{table}/current"
+    sums = sums or {}
+    current = f"{table}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch_id:012d}"
-        runs.write_run(batch, current_path, label)
+        label, before = f"{batch_id:012d}", f"{batch_id - 1:012d}" if batch_id else ""
+        runs.write_run(feed.monthly_versions(batch), current, label)
+        runs.record_changes(spark, current)
+        touched = spark.read.parquet(f"{current}/{runs.RUN}{label}").select("review_id").distinct()
+        for name, own in sums.items():
+            old, new = (runs.versions(spark, current, touched, own.columns, upto) for upto in (before, label))
+            runs.write_run(own.change(old, new), f"{table}/{name}", label)
         if (batch_id + 1) % compact_every == 0:
-            runs.compact(spark, current_path, label)
-        if derived:
-            current = runs.read_table(spark, current_path, label)
-            for name, build in derived.items():
-                _write_version(build(current), f"{table}/{name}", batch_id)
+            runs.compact(spark, current, label, feed.combine_merged)
+            for name, own in sums.items():
+                runs.compact(spark, f"{table}/{name}", label, own.total)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The keyed table kept by :func:`keyed_upsert`, after every merged batch."""
-    return runs.read_table(spark, f"{table}/current")
+    return runs.read_reviews(spark, f"{table}/current")
+
+
+def _summed(spark: SparkSession, table: str, name: str, own: Sums) -> DataFrame:
+    return own.total(runs.parts(spark, f"{table}/{name}"))
 
 
 def prepare_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -133,30 +181,21 @@ def current_reviews_of(current: DataFrame) -> DataFrame:
     return current.select(*schema.RAW_FEED_COLUMNS)
 
 
-def user_appreciation_of(current: DataFrame) -> DataFrame:
-    """Appreciation and distinct reviews per user over the current reviews."""
-    return current.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        appreciation.exact_mean(appreciation.helpfulness_ratio()).alias("appreciation"),
-        F.count(F.lit(1)).alias("n_reviews"),
-    )
-
-
-def review_counts_of(current: DataFrame) -> DataFrame:
-    """Distinct current reviews per (UTC year of review time, product)."""
-    keyed = current.where(F.col("time_s").isNotNull()).select(
-        epoch_to_year("time_s").alias("review_year"), "product_id"
-    )
-    return keyed.groupBy("review_year", "product_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+def user_appreciation(spark: SparkSession, table: str, name: str = "appreciation") -> DataFrame:
+    """Appreciation and distinct reviews per user, from the kept :data:`APPRECIATION` sums."""
+    mean = F.col("ratios").cast("double") / F.col("n_reviews")
+    return _summed(spark, table, name, APPRECIATION).select("user_id", mean.alias("appreciation"), "n_reviews")
 
 
-def top_products_of(current: DataFrame) -> DataFrame:
-    """The ten products with most current reviews per year, with their rank."""
-    return ranking.top_products(review_counts_of(current), 10)
+def review_counts(spark: SparkSession, table: str, name: str = "counts") -> DataFrame:
+    """Distinct current reviews per (UTC year of review time, product), from :data:`YEARLY_COUNTS`."""
+    return _summed(spark, table, name, YEARLY_COUNTS)
 
 
-def affinity_groups_of(current: DataFrame) -> DataFrame:
-    """Affinity groups over the current reviews."""
-    return affinity.affinity_groups(affinity.similar_user_pairs(current))
+def affinity_groups(spark: SparkSession, table: str, name: str = "likes") -> DataFrame:
+    """Affinity groups over the kept :data:`LIKES`, formed when they are asked for."""
+    liked = _summed(spark, table, name, LIKES).select("user_id", "product_id")
+    return affinity.affinity_groups(affinity.pairs_by_likes(liked))
 
 
 def daily_counts_with_watermark(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -206,21 +245,30 @@ def daily_counts_result(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def load_csv_stream(spark: SparkSession, files: DataFrame, table: str, checkpoint: str) -> None:
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of rows as from :func:`csv_line_stream`.
+
+    Lines are numbered within their part of the file, from the sizes of the parts before it.
+    """
+    placed = cut_lineage(lines.withColumn("_at", F.monotonically_increasing_id()), "csv-lines")
+    parts = placed.groupBy("file_name", "block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return placed.join(parts, ["file_name", "block"]).select("file_name", number.cast("int").alias("line_no"), "line")
+
+
+def load_csv_stream(spark: SparkSession, lines: DataFrame, table: str, checkpoint: str) -> None:
     """Load landing CSV files: valid rows append to ``table/rows``, invalid to ``table/quarantine``.
 
-    Each file is split into its physical lines and read by the same record
-    parser as the batch loader.
+    ``lines`` is a stream as from :func:`csv_line_stream`; records are read by the same
+    parser as in the batch loader.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            "file_name", F.posexplode(F.split("content", "\n", -1)).alias("_pos", "line")
-        ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
-        checked = csv_records.checked_records(lines).cache()
+        checked = cut_lineage(csv_records.checked_records(numbered_lines(batch)), "csv-records")
         valid = csv_records.typed_rows(checked.where(F.col("reason").isNull()))
         _write_version(valid, f"{table}/rows", batch_id)
         _write_version(csv_records.invalid(checked), f"{table}/quarantine", batch_id)
-        checked.unpersist()
 
-    _run(files.writeStream.foreachBatch(step), checkpoint)
+    _run(lines.writeStream.foreachBatch(step), checkpoint)
