@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from revlens.operators import appreciation, approx, itemsets, ordering, resize
+from revlens.operators import appreciation, approx, itemsets, learn, ordering, resize
 from revlens.plans import reviews as plans
 from revlens.sources.tables import read_prepared
 from tests.compare import assert_same
@@ -111,6 +112,38 @@ def test_score_model_quality(spark, data_root):
     assert j.where(~F.col("predicted_score").between(1, 5)).count() == 0
 
 
+def test_helpful_model_learns_which_words_help(spark):
+    # Made-up reviews: detailed ones were found helpful nine times in ten, others once in ten.
+    made = []
+    for k in range(600):
+        detailed, usual = k % 2 == 0, k % 20 not in (4, 15)
+        text = f"{'measured compared tested' if detailed else 'nice good fine'} thing{k % 7}"
+        made.append((k, text, 1 + k % 5, 8 if detailed == usual else 1, 10))
+    made += [(600, None, 5, 1, 1), (605, "", 5, 1, 1), (610, "nice", None, 1, 1), (615, "nice", 5, None, None)]
+    reviews = spark.createDataFrame(made, "review_id bigint, review_text string, score int, helpful_num int, helpful_den int")
+    found = {r.review_id: r.helpful_pred for r in learn.predict_helpful(reviews).collect()}
+    assert set(found) == {*range(0, 600, 5), 605}
+    assert all(found[k] == (k % 2 == 0) for k in range(0, 600, 5))
+
+
+def test_taste_clusters_share_more_likes_than_chance(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    found = plans.cluster_users_by_taste(spark, folder)
+    users = {r[0]: r[1] for r in found.select("user_id", found.columns[1]).collect()}
+    assert len(users) == found.count() and len(set(users.values())) > 1
+    likes = plans.affinity.likes(read_prepared(spark, folder)).collect()
+    assert {r.user_id for r in likes} >= set(users)
+    n_by_product, n_by_both, sizes = Counter(), Counter(), Counter(users.values())
+    for r in likes:
+        if r.user_id in users:
+            n_by_product[r.product_id] += 1
+            n_by_both[r.product_id, users[r.user_id]] += 1
+    pairs = sum(n * (n - 1) for n in n_by_product.values())
+    together = sum(n * (n - 1) for n in n_by_both.values())
+    by_chance = sum(n * (n - 1) for n in sizes.values()) / (len(users) * (len(users) - 1))
+    assert together / pairs > 1.1 * by_chance
+
+
 def test_min_support_rule():
     assert itemsets.min_support_for(100) == 2
     assert itemsets.min_support_for(10_000) == 5

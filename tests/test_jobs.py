@@ -64,3 +64,43 @@ def test_write_steps(spark, data_root, tmp_path):
         raise AssertionError("writing over the input must be refused")
     except ValueError:
         pass
+
+
+def test_csv_lines_load_into_tables_and_prepared_files(spark, data_root, tmp_path):
+    from revlens.plans import files
+    from revlens.sources.tables import read_lines
+
+    folder = os.path.join(data_root, "sf0.001")
+    lines = read_lines(spark, folder)
+    rows, bad = files.load_csv_lines(spark, lines, str(tmp_path / "rows"), str(tmp_path / "bad"))
+    assert rows.count() > 0
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, files.invalid_review_csv_records(spark, folder).collect()))
+    prepared = files.csv_lines_to_prepared_csv(spark, lines, str(tmp_path / "csv"), str(tmp_path / "bad-2"))
+    found = files.csv_to_prepared_reviews(spark, folder)
+    assert found.count() == rows.count()
+    assert found.exceptAll(prepared).isEmpty() and prepared.exceptAll(found).isEmpty()
+
+
+def test_upsert_records_what_each_month_changes(spark, tmp_path):
+    from revlens.sources import runs
+
+    rows = [_arrival(1, 3, 1), _arrival(1, 4, 1, 9), _arrival(2, 5, 1), _arrival(1, 4, 2), _arrival(3, 1, 2), _arrival(3, 2, 3)]
+    feed = spark.createDataFrame(rows, schema.RAW_FEED)
+    table = str(tmp_path / "reviews")
+    for last in (1, 3):
+        upsert_by_month(spark, feed.where(F.month("loaded_at") <= last), table)
+    found = {r.month.month: (r.n_inserted, r.n_replaced) for r in runs.changes(spark, table).collect()}
+    assert found == {1: (2, 0), 2: (1, 1), 3: (0, 1)}
+    assert upsert_by_month(spark, feed.where("false"), table + "-empty").count() == 0
+
+
+def test_arrivals_count_once_wherever_the_feed_is_cut(spark):
+    from revlens.operators import feed as feeds
+
+    # Made-up arrivals; repeats and a month go on after the cut.
+    rows = [_arrival(1, 3, 1), _arrival(1, 3, 1), _arrival(1, 4, 1, 9), _arrival(1, 4, 2), _arrival(2, 5, 2)]
+    for cut in range(len(rows) + 1):
+        halves = [spark.createDataFrame(part, schema.RAW_FEED) for part in (rows[:cut], rows[cut:])]
+        merged = feeds.combine_merged(feeds.monthly_versions(halves[0]).unionByName(feeds.monthly_versions(halves[1])))
+        found = {r.review_id: (r.score, r.n_arrivals, r.n_months) for r in merged.collect()}
+        assert found == {1: (4, 3, 2), 2: (5, 1, 1)}
