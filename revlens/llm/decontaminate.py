@@ -1,11 +1,14 @@
 """Benchmark passages inside documents, found by the q-gram lemma.
 
-A benchmark item is cut into segments. If a stretch of a document is within ``k``
+A benchmark item is cut into overlapping segments: long ones, which find an item whose
+edits are unevenly spread, and short ones, of which every quote of at least ``QUOTE``
+characters holds a whole one. If a stretch of a document is within ``k``
 edits of a segment of ``m`` characters, both share at least ``m - q + 1 - k * q``
 q-grams, and their offsets differ by at most ``k`` (Rasmussen, Stoye and Myers,
 "Efficient q-gram filters for finding all epsilon-matches over a given length",
 2006). So shared q-grams are counted in overlapping bands of diagonals, and only
-bands that reach the bound are aligned, within their band.
+bands that reach the bound are aligned, within their band. Items too short for edits
+are looked up as whole words.
 
 Case, punctuation and white space are ignored: letters and digits are compared,
 with one space between runs of them.
@@ -25,7 +28,11 @@ from revlens.llm.textblocks import Block, blocks
 
 Q = 8
 SEGMENT = 160
-# Items with fewer letters and digits could stand in any text and are not searched for.
+# Length of segments, and from one's start to the next's.
+SHAPES = ((SEGMENT, 80), (64, 16))
+# Every quote of so many characters holds a segment.
+QUOTE = sum(SHAPES[-1]) - 1
+# Items with fewer letters and digits are found without edits only.
 SHORTEST = 24
 # Bytes of items that are searched for in one pass over the documents.
 ITEM_BYTES = 16 << 20
@@ -63,29 +70,46 @@ class LeakFinder:
     """Finds segments of the given items in blocks of documents."""
 
     def __init__(self, texts: pa.Array, share: float):
-        chars, self.item, starts, lengths, before = [], [], [], [], 0
+        chars, item, begin, size, before = [], [], [], [], 0
+        short: dict[int, list[tuple[bytes, int]]] = {}
         for block in blocks(texts):
             own, _, at = fold(block)
             for k in range(block.n):
-                size = len(own[at[k] : at[k + 1]].tobytes().rstrip())
-                if size < SHORTEST:
-                    continue
-                cuts = [*range(0, max(size - SEGMENT, 0), SEGMENT // 2), max(size - SEGMENT, 0)]
-                self.item += [block.first + k] * len(cuts)
-                starts += [before + at[k] + c for c in cuts]
-                lengths += [min(size, SEGMENT)] * len(cuts)
+                text = own[at[k] : at[k + 1]].tobytes().rstrip()
+                if len(text) >= SHORTEST:
+                    item.append(block.first + k)
+                    begin.append(before + at[k])
+                    size.append(len(text))
+                elif text:
+                    short.setdefault(len(text), []).append((text, block.first + k))
             chars.append(own)
             before += len(own)
+        self.short = {n: tuple(np.array(x) for x in zip(*sorted(found), strict=True)) for n, found in short.items()}
         self.chars = np.concatenate([*chars, np.zeros(SEGMENT, np.uint8)])
-        self.item, self.start, self.length = (np.array(x, np.int64) for x in (self.item, starts, lengths))
+        item, begin, size = (np.array(x, np.int64) for x in (item, begin, size))
+        items, starts, lengths = [], [], []
+        for longest, step in SHAPES:
+            cut = (size > longest) | (longest == SEGMENT)  # the long shape has the shorter items whole
+            last = np.maximum(size[cut] - longest, 0)
+            n = -(-last // step) + 1
+            items.append(np.repeat(item[cut], n))
+            starts.append(np.repeat(begin[cut], n) + np.minimum(ragged(np.zeros(len(n), np.int64), n) * step, np.repeat(last, n)))
+            lengths.append(np.repeat(np.minimum(size[cut], longest), n))
+        shapes = np.cumsum([0, *map(len, items)])  # each shape's first segment
+        self.item, self.start, self.length = (np.concatenate(x) for x in (items, starts, lengths))
         self.edits = np.minimum((self.length * share).astype(np.int64), (self.length - Q) // Q)
         self.bound = self.length - Q + 1 - self.edits * Q
-        self.band = int(self.edits.max(initial=0)) + 1
-        n = np.maximum(self.length - Q + 1, 0)
-        grams = _grams(self.chars)[ragged(self.start, n)] if len(n) else np.zeros(0, np.uint64)
+        self.band = self.edits + 1
+        place = ragged(begin, size - Q + 1)
+        grams = _grams(self.chars)[place]
         order = np.argsort(grams, kind="stable")
-        self.segment = np.repeat(np.arange(len(n)), n)[order]
-        self.offset = ragged(np.zeros(len(n), np.int64), n)[order]
+        self.place = place = place[order]
+        # The segments of a shape that hold a whole q-gram follow each other: the first one and how many.
+        self.holders = []
+        for a, b in zip(shapes, shapes[1:], strict=False):
+            low = np.searchsorted(self.start[a:b] + self.length[a:b], place + Q)
+            n = np.searchsorted(self.start[a:b], place, "right") - low
+            self.holders.append(((a + low).astype(np.int32), n.astype(np.int8)))
         self.grams, self.first, self.times = np.unique(grams[order], return_index=True, return_counts=True)
         self.shift = np.uint64(64 - max(16, len(self.grams).bit_length() + 5))
         self.known = np.zeros(1 << (64 - int(self.shift)), bool)
@@ -95,15 +119,52 @@ class LeakFinder:
         return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
 
     def find(self, block: Block) -> tuple[np.ndarray, ...]:
-        """Text, item, first byte, end byte and edits of the best match of each pair that has one."""
-        none = tuple(np.zeros(0, np.int64) for _ in range(5))
+        """Text, item, first byte, end byte and edits of the best match of each pair that has one.
+
+        The best is the longest segment, then the one with fewest edits.
+        """
         chars, place, at = fold(block)
+        found = [*self._passages(chars, at), *self._whole_words(chars, at)]
+        if not found:
+            return tuple(np.zeros(0, np.int64) for _ in range(5))
+        text, item, length, first, last, edits = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((first, edits, -length, item, text))
+        text, item, first, last, edits = (x[order] for x in (text, item, first, last, edits))
+        best = np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])])[: len(text)]
+        begin = block.offsets[text[best]]
+        return text[best], item[best], place[first[best]] - begin, place[last[best] - 1] + 1 - begin, edits[best]
+
+    def _whole_words(self, chars: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where the short items stand between white space or punctuation."""
+        if not self.short or not len(chars):
+            return
+        edge = np.ones(len(chars) + 1, bool)
+        edge[1:-1] = (chars[1:] == 32) | (chars[:-1] == 32)
+        edge[at] = True
+        # Scripts written without spaces, and typographic quotes, have characters of three bytes or more.
+        for lead, size in ((0xE0, 3), (0xF0, 4)):
+            wide = np.flatnonzero((chars >= lead) & (chars < lead + 16))
+            edge[wide] = edge[np.minimum(wide + size, len(chars))] = True
+        begins = np.flatnonzero(edge[:-1] & (chars != 32))
+        ends = at[np.searchsorted(at, begins, "right")]  # of the text
+        for size, (words, items) in self.short.items():
+            here = begins[begins + size <= ends]
+            here = here[edge[here + size]]
+            own = np.ascontiguousarray(chars[here[:, None] + np.arange(size)]).view(f"S{size}").ravel()
+            low = np.searchsorted(words, own)
+            n = np.searchsorted(words, own, "right") - low
+            first = np.repeat(here, n)
+            text = np.searchsorted(at, first, "right") - 1
+            yield text, items[ragged(low, n)], np.full(len(first), size), first, first + size, np.zeros(len(first), np.int64)
+
+    def _passages(self, chars: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Segments that stand in the texts with few enough edits."""
         if not len(self.grams) or len(chars) < Q:
-            return none
+            return
         grams = _grams(chars)
         hit = self.known[self._slot(grams)]
         # A match has its shared q-grams in one stretch; places without that many near are left out.
-        reach = SEGMENT + self.band
+        reach = SEGMENT + int(self.band.max())
         total = np.concatenate([[0], np.cumsum(hit, dtype=np.int32)])
         near = np.minimum(np.arange(0, len(grams) + reach, reach), len(grams))
         dense = np.diff(total[near]) > 0
@@ -111,36 +172,34 @@ class LeakFinder:
         dense &= few >= self.bound.min()
         here = np.flatnonzero(hit & np.repeat(dense, np.diff(near)))
         if not len(here):
-            return none
+            return
         known = np.minimum(np.searchsorted(self.grams, grams[here]), len(self.grams) - 1)
         real = self.grams[known] == grams[here]
         here, known = here[real], known[real]
         times = self.times[known]
-        pair = ragged(self.first[known], times)
-        segment = self.segment[pair]
-        diagonal = np.repeat(here, times) - self.offset[pair] + SEGMENT  # never negative
-        n_bands = (len(chars) + 2 * SEGMENT) // self.band + 3
-        key = segment * n_bands + diagonal // self.band + 1
-        key, count = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-        key = key[count >= self.bound[key // n_bands]]
-        if not len(key):
-            return none
-        segment, low = key // n_bands, (key % n_bands - 1) * self.band - SEGMENT
-        found = [self._align(chars, at, segment[k : k + 4096], low[k : k + 4096]) for k in range(0, len(key), 4096)]
-        text, segment, first, last, edits = (np.concatenate(x) for x in zip(*found, strict=True))
-        item = self.item[segment]
-        order = np.lexsort((first, edits, item, text))
-        text, item, first, last, edits = (x[order] for x in (text, item, first, last, edits))
-        best = np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])])[: len(text)]
-        begin = block.offsets[text[best]]
-        return text[best], item[best], place[first[best]] - begin, place[last[best] - 1] + 1 - begin, edits[best]
+        there = ragged(self.first[known], times)
+        diagonal = np.repeat(here, times) - self.place[there] + SEGMENT
+        n_bands = (len(chars) + 2 * SEGMENT) // int(self.band.min()) + 3
+        for first, times in self.holders:
+            n = times[there]
+            segment = ragged(first[there], n)
+            key = segment * n_bands + (np.repeat(diagonal, n) + self.start[segment]) // self.band[segment]  # never negative
+            key, count = np.unique(key, return_counts=True)
+            # Each band is counted with the next one.
+            count[:-1] += np.where(key[1:] == key[:-1] + 1, count[1:], 0)
+            key = key[count >= self.bound[key // n_bands]]
+            segment = key // n_bands
+            low = key % n_bands * self.band[segment] - SEGMENT
+            for k in range(0, len(key), 4096):
+                yield self._align(chars, at, segment[k : k + 4096], low[k : k + 4096])
 
     def _align(self, chars: np.ndarray, at: np.ndarray, segment: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, ...]:
         """Fewest edits between each segment and a stretch of one text on diagonals from ``low`` on."""
-        width = 2 * self.band + 2 * int(self.edits.max()) + 1
-        low = low - int(self.edits.max())
         # The text is the one that holds the middle of the stretch.
-        middle = np.clip(low + width // 2 + self.length[segment] // 2, 0, len(chars) - 1)
+        middle = np.clip(low + self.band[segment] + self.length[segment] // 2, 0, len(chars) - 1)
+        most = int(self.edits[segment].max())
+        width = 4 * most + 3
+        low = low - most
         text = np.searchsorted(at, middle, "right") - 1
         across = np.arange(width)
         step = 1 << 40  # one edit; below it, the place where the stretch begins
@@ -159,7 +218,8 @@ class LeakFinder:
         edits, first = best // step, best % step
         last = low + end + self.length[segment]
         good = (edits <= self.edits[segment]) & (last > first) & (last <= len(chars))
-        return tuple(x[good] for x in (text, segment, first, last, edits))
+        found = (text, self.item[segment], self.length[segment], first, last, edits)
+        return tuple(x[good] for x in found)
 
 
 def _passes(benchmark: DataFrame, share: float) -> Iterator[tuple[pa.Array, LeakFinder]]:
@@ -174,9 +234,12 @@ def _passes(benchmark: DataFrame, share: float) -> Iterator[tuple[pa.Array, Leak
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.08) -> DataFrame:
     """``(doc_id, item_id, first_byte, end_byte, edits)``: items that stand in documents.
 
-    One row for each pair of a document and an item of which a whole segment (160
-    characters, or the item if shorter) occurs with at most ``share`` edits per
-    character; the span, in bytes of the text, is that of the best segment.
+    One row for each pair of a document and an item that it holds or quotes with at
+    most ``share`` edits per character. A quote counts from ``QUOTE`` letters, digits
+    and spaces on, a shorter item if it stands there whole, and one of fewer than
+    ``SHORTEST`` only as whole words without edits. The span, in bytes of the text, is
+    that of the longest segment found, of at most ``SEGMENT`` characters.
+    Items without letters or digits match nothing.
     Documents without a match have no row. Null texts match nothing, repeated
     document rows give repeated results, repeated items one; other columns are
     not read.

@@ -128,6 +128,24 @@ def test_benchmark_passages_are_found_with_edits(spark, docs):
     assert decontaminate.without_leaks(docs, bench.where("false")).count() == 11
 
 
+def test_benchmark_quotes_and_short_items_are_found(spark):
+    # Items and quotes are made up for the test.
+    draw = np.random.default_rng(11)
+    item = " ".join("".join(draw.choice(list("abcdefghij"), draw.integers(2, 9))) for _ in range(70))
+    size = decontaminate.QUOTE
+    quotes = [f"{PLAIN} {item[k : k + size]} {PLAIN}" for k in range(0, len(item) - size + 1, 7)]
+    edited = item[100:140] + "z" + item[141:180]
+    texts = [*quotes, PLAIN + edited, "Who wrote Emma?", "one: who wrote EMMA", "who wrote emmas", "who wrote", "请问北京在哪里呢", PLAIN]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    items = [(1, item), (2, "Who wrote Emma?"), (3, "北京在哪里"), (4, "?!"), (5, "who wrote emma")]
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontaminate.benchmark_leaks(rows, bench).collect()}
+    n = len(quotes) + 1
+    assert set(found) == {(k, 1) for k in range(n)} | {(n, 2), (n, 5), (n + 1, 2), (n + 1, 5), (n + 4, 3)}
+    assert found[n - 1, 1].edits <= 1 and texts[n + 1][found[n + 1, 2].first_byte : found[n + 1, 2].end_byte] == "who wrote EMMA"
+    assert {r.doc_id for r in decontaminate.without_leaks(rows, bench).collect()} == {n + 2, n + 3, n + 5}
+
+
 def test_scores_are_probabilities_of_whole_texts(docs):
     found = scoring.score_documents(docs, F.col("doc_id") == 5).collect()
     counts = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) + 1 for r in docs.collect()}
