@@ -21,6 +21,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _to_chances(x: np.ndarray) -> None:
+    """Softmax in place."""
+    x -= x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+
+
 def _log_softmax(x: np.ndarray) -> np.ndarray:
     x = x - x.max(-1, keepdims=True)
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
@@ -119,31 +126,44 @@ class GatedModel:
                 before = state
                 state, keep, reset, new = self.step(before, tokens[:, t])
                 seen.append((before, keep, reset, new, state))
-            slopes = self._slopes(tokens, seen)
+            read, slopes = self._slopes(tokens, seen)
             for name, slope in slopes.items():
                 slope = np.clip(slope / lanes, -1, 1)
-                memory[name] += slope * slope
-                getattr(self, name).__isub__(rate * slope / np.sqrt(memory[name]))
+                rows = read if name == "inputs" else slice(None)
+                memory[name][rows] += slope * slope
+                getattr(self, name)[rows] -= rate * slope / np.sqrt(memory[name][rows])
 
-    def _slopes(self, tokens: np.ndarray, seen: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
+    def _slopes(self, tokens: np.ndarray, seen: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The tokens read, and each parameter's slope; that of ``inputs`` has only their rows."""
         lanes, steps = tokens.shape[0], len(seen)
-        out = {name: np.zeros_like(getattr(self, name)) for name in self.names}
+        out = {name: np.zeros_like(getattr(self, name)) for name in ("words", "word_bias")}
         # Output layer, for all steps at once.
         states = np.concatenate([s[-1] for s in seen])
         wanted = tokens[:, 1:].T.ravel()
         group = np.where(wanted < WORDS, wanted // PER_CLASS, wanted - WORDS + CLASSES)
-        error = np.exp(_log_softmax(states @ self.classes.T + self.class_bias))
+        error = states @ self.classes.T
+        error += self.class_bias
+        _to_chances(error)
         error[np.arange(len(group)), group] -= 1
         out["classes"], out["class_bias"] = error.T @ states, error.sum(0)
         back = error @ self.classes
+        # Frequent words, sorted by class so that each class is one stretch.
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[k] : cuts[k + 1]]
-            error = np.exp(_log_softmax(states[own] @ self.words[k].T + self.word_bias[k]))
-            error[np.arange(len(own)), wanted[own] % PER_CLASS] -= 1
-            out["words"][k], out["word_bias"][k] = error.T @ states[own], error.sum(0)
-            back[own] += error @ self.words[k]
+        order = order[: cuts[-1]]
+        own, sorted_states = group[order], states[order]
+        error = self.word_bias[own]
+        stretches = [(k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
+        for k, part in stretches:
+            error[part] += sorted_states[part] @ self.words[k].T
+        _to_chances(error)
+        error[np.arange(len(order)), wanted[order] % PER_CLASS] -= 1
+        more = np.empty_like(sorted_states)
+        for k, part in stretches:
+            out["words"][k] = error[part].T @ sorted_states[part]
+            out["word_bias"][k] = error[part].sum(0)
+            more[part] = error[part] @ self.words[k]
+        back[order] += more
         back = back.reshape(steps, lanes, HIDDEN)
         # Recurrent layer, from the last step to the first.
         later = np.zeros((lanes, HIDDEN), np.float32)
@@ -154,10 +174,17 @@ class GatedModel:
             d_new = later * (1 - keep) * (1 - new * new)
             d_reset = d_new @ self.candidate.T
             d_keep = later * (before - new) * keep * (1 - keep)
-            out["candidate"] += (reset * before).T @ d_new
-            gates = np.concatenate([d_keep, d_reset * before * reset * (1 - reset)], 1)
-            out["gates"] += before.T @ gates
-            given[t] = np.concatenate([gates, d_new], 1)
+            gates = given[t, :, : 2 * HIDDEN]
+            gates[:, :HIDDEN] = d_keep
+            gates[:, HIDDEN:] = d_reset * before * reset * (1 - reset)
+            given[t, :, 2 * HIDDEN :] = d_new
             later = later * keep + d_reset * reset + gates @ self.gates.T
-        np.add.at(out["inputs"], tokens[:, :-1].T.ravel(), given.reshape(-1, 3 * HIDDEN))
-        return out
+        given = given.reshape(-1, 3 * HIDDEN)
+        before, reset = (np.concatenate([s[k] for s in seen]) for k in (0, 2))
+        out["gates"] = before.T @ given[:, : 2 * HIDDEN]
+        out["candidate"] = (reset * before).T @ given[:, 2 * HIDDEN :]
+        read = tokens[:, :-1].T.ravel()
+        order = np.argsort(read, kind="stable")
+        read, first = np.unique(read[order], return_index=True)
+        out["inputs"] = np.add.reduceat(given[order], first)
+        return read, out

@@ -4,7 +4,7 @@ Spark counts every word of the training documents. The counts give the unigram
 baseline, the model's vocabulary and the chances of rare words within their class.
 The network (:mod:`revlens.llm.gru`) is trained by many tasks at once, each on its
 own documents from the same start, and their parameters are averaged after each
-round. One document in ``TRAIN_SHARE`` takes part, so training grows with the corpus.
+round. Every training document takes part in one round.
 
 Words are handled as 64-bit keys whose last six bits are a class given by the word's
 last two bytes. That is the class of a rare word: word endings tell languages and
@@ -28,7 +28,7 @@ from revlens.session import cut_lineage
 
 # Most words whose counts go to every task (4 MB); the counts of all others are joined.
 FREQUENT = 1 << 18
-TRAIN_SHARE, ROUNDS = 16, 3
+ROUNDS = 3
 LANES, STEPS = 64, 24
 END = np.uint64(0xE0D0F7E87)  # the key of the token that ends a text
 SCORED_TOKENS = 1 << 21
@@ -134,19 +134,21 @@ def read_vocabulary(counts: DataFrame) -> tuple[Vocabulary, GatedModel, int]:
 
 
 def _windows(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut a stream of texts into ``LANES`` lanes and read them side by side."""
+    """Cut a stream of texts into ``LANES`` lanes and read them side by side.
+
+    Each lane reaches at least the first token of the next, so every token is read.
+    """
     lanes = max(min(LANES, len(tokens) // (2 * STEPS)), 1)
-    width = len(tokens) // lanes
-    stream = tokens[: lanes * width].reshape(lanes, width)
-    for low in range(0, width - STEPS, STEPS):
+    width = min(-(-len(tokens) // lanes) + 1, len(tokens))
+    stream = tokens[np.linspace(0, len(tokens) - width, lanes).astype(np.int64)[:, None] + np.arange(width)]
+    for low in range(0, width - 1, STEPS):
         yield stream[:, low : low + STEPS + 1], np.full(lanes, low > 0, np.float32)
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> GatedModel:
-    """Train on a share of the documents, in rounds of parallel training and averaging."""
+    """Train on all documents, in rounds of parallel training and averaging."""
     context = documents.sparkSession.sparkContext
     words_ = context.broadcast(vocabulary)
-    share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(TRAIN_SHARE)) == 0)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +158,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> Ga
                 parts = [tokens[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["tokens"])
 
-    encoded = cut_lineage(_rows(share).mapInArrow(encode, "tokens binary"), "training-tokens")
+    encoded = cut_lineage(_rows(documents).mapInArrow(encode, "tokens binary"), "training-tokens")
     encoded = encoded.withColumn("turn", F.pmod(F.xxhash64("tokens"), F.lit(ROUNDS)))
     size = len(model.flat())
     chunk = 1 << 14
@@ -167,7 +169,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> Ga
             own, seen = None, 0
             for batch in batches:
                 tokens = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).astype(np.int64)
-                if len(tokens) > 2 * STEPS:
+                if len(tokens) > 1:
                     if own is None:
                         own = GatedModel(np.zeros(CLASSES + RARE_CLASSES), np.zeros(WORDS))
                         own.load(start.value.flat())

@@ -154,6 +154,19 @@ def test_scores_are_probabilities_of_whole_texts(docs):
     assert all(r.train_tokens == 0 for r in scoring.score_documents(docs, F.lit(True)).collect())
 
 
+def test_a_single_training_document_teaches_the_network(spark):
+    # Texts made up for the test: the order of their words can be learnt.
+    rows = spark.createDataFrame([(0, PLAIN * 2000), (9, PLAIN * 5)], "doc_id bigint, text string").coalesce(1)
+    held = next(r for r in scoring.score_documents(rows, F.col("doc_id") == 9).collect() if r.held_out)
+    assert held.score > held.base_score + 0.1 * held.n_tokens
+
+
+def test_windows_reach_every_token():
+    for size in (2, 47, 97, 5001):
+        read = {pair for tokens, _ in scoring._windows(np.arange(size)) for lane in tokens for pair in zip(lane, lane[1:], strict=False)}
+        assert read == {(k, k + 1) for k in range(size - 1)}
+
+
 def test_license_phrases_and_notices(spark, docs):
     texts = ["All rights reserved. ALL RIGHTS, reserved", "Released under the MIT License.", "of the general public", None, "x cc by-nc"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
