@@ -9,6 +9,7 @@ stage reads it, so a lost executor never repeats a finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm import decontaminate, languages, neardup, packing
 from revlens.llm.queries import vocabulary
@@ -38,9 +39,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document's token ids their places in sequences of 1024 tokens."""
+    """Every document's token ids with their places in sequences of 1024 tokens."""
     send_small_batches(spark)
-    return packing.pack(packing.token_pieces(docs, vocabulary("byte_bpe_50k.json")).drop("ids"))
+    pieces = packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"))
+    pieces = cut_lineage(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Many pieces are packed by one task, so their ids join the places afterwards.
+    places = packing.pack(pieces.select("row", "length")).drop("length")
+    return pieces.join(places, "row").drop("row")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlens.llm import (
     decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls,
 )
@@ -50,6 +51,14 @@ def test_packed_pieces_give_all_ids_back(spark, docs, ids):
         assert [0, *ends[:-1]] == [at for at, _ in sorted(places)] and ends[-1] <= 256
 
 
+def test_pipeline_result_holds_the_packed_ids(spark, docs, ids):
+    found = corpus_pipeline.pack_sequences(spark, docs.where("doc_id != 3"), "").collect()
+    for r in docs.where("doc_id != 3").collect():
+        pieces = sorted((p.piece, p.ids) for p in found if p.doc_id == r.doc_id)
+        assert b"".join(p[1] for p in pieces) == np.array(ids(r.text), "<u4").tobytes()
+    assert all(len(p.ids) == 4 * p.length and p.offset + p.length <= 1024 for p in found)
+
+
 def test_packing_is_tight_and_keeps_other_columns(spark):
     sizes = np.random.default_rng(3).integers(1, 101, 4000)
     items = spark.createDataFrame([(int(s), "x") for s in sizes] + [(None, "y"), (0, "y")], "length int, offset string")
