@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls
+from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, secretscan, sequences, tokencounts, topk, urls
 from revlens.llm.textblocks import send_small_batches
 from revlens.session import scratch_path
 
@@ -99,3 +99,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a model of nine tenths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return scoring.score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random-looking strings of every document, by their places."""
+    found = secretscan.secret_spans(_table(spark, folder, "documents"))
+    forms = [form.kind for form in secretscan.FORMS]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["after"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in forms],
+        F.sha2(written(F.filter("secrets", lambda s: s["kind"].isin(forms))), 256).alias("base_sha256"),
+        written("secrets").alias("spans"),
+    )
