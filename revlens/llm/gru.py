@@ -18,19 +18,26 @@ HIDDEN = 24
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _to_chances(x: np.ndarray) -> None:
     """Softmax in place."""
     x -= x.max(-1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
+    x *= 1 / x.sum(-1, keepdims=True)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def _log_chance(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The log of each row's softmax at one place; changes ``x``."""
+    x -= x.max(-1, keepdims=True)
+    own = x[np.arange(len(x)), wanted]
+    np.exp(x, out=x)
+    return own - np.log(x.sum(-1))
 
 
 class GatedModel:
@@ -49,6 +56,8 @@ class GatedModel:
         self.class_bias = np.log(class_counts + 0.5).astype(np.float32)
         self.words = np.zeros((CLASSES, PER_CLASS, HIDDEN), np.float32)
         self.word_bias = np.log(word_counts.reshape(CLASSES, PER_CLASS) + 0.1).astype(np.float32)
+        # Sums of squared slopes, kept from one call of train to the next.
+        self.memory = {name: np.full(getattr(self, name).shape, 1e-2, np.float32) for name in self.names}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, name).ravel() for name in self.names])
@@ -70,13 +79,16 @@ class GatedModel:
     def log_chances(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log of each token's chance after the given states."""
         group = np.where(tokens < WORDS, tokens // PER_CLASS, tokens - WORDS + CLASSES)
-        out = _log_softmax(states @ self.classes.T + self.class_bias)[np.arange(len(group)), group]
+        scores = states @ self.classes.T
+        scores += self.class_bias
+        out = _log_chance(scores, group)
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             own = order[cuts[k] : cuts[k + 1]]
-            within = _log_softmax(states[own] @ self.words[k].T + self.word_bias[k])
-            out[own] += within[np.arange(len(own)), tokens[own] % PER_CLASS]
+            scores = states[own] @ self.words[k].T
+            scores += self.word_bias[k]
+            out[own] += _log_chance(scores, tokens[own] % PER_CLASS)
         return out
 
     def score(self, tokens: np.ndarray, at: np.ndarray, first: int, window: int = 32) -> np.ndarray:
@@ -110,13 +122,12 @@ class GatedModel:
         out[order] = total
         return out
 
-    def train(self, windows: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.05) -> None:
+    def train(self, windows: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.2) -> None:
         """Truncated backpropagation through time with Adagrad.
 
         ``windows`` yields tokens of shape (lanes, steps + 1) and, per lane, whether
         its state continues that of the window before.
         """
-        memory = {name: np.full(getattr(self, name).shape, 1e-2, np.float32) for name in self.names}
         state = None
         for tokens, goes_on in windows:
             lanes, steps = tokens.shape[0], tokens.shape[1] - 1
@@ -130,8 +141,8 @@ class GatedModel:
             for name, slope in slopes.items():
                 slope = np.clip(slope / lanes, -1, 1)
                 rows = read if name == "inputs" else slice(None)
-                memory[name][rows] += slope * slope
-                getattr(self, name)[rows] -= rate * slope / np.sqrt(memory[name][rows])
+                self.memory[name][rows] += slope * slope
+                getattr(self, name)[rows] -= rate * slope / np.sqrt(self.memory[name][rows])
 
     def _slopes(self, tokens: np.ndarray, seen: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The tokens read, and each parameter's slope; that of ``inputs`` has only their rows."""

@@ -29,7 +29,7 @@ from revlens.session import cut_lineage
 # Most words whose counts go to every task (4 MB); the counts of all others are joined.
 FREQUENT = 1 << 18
 ROUNDS = 3
-LANES, STEPS = 64, 24
+LANES, STEPS = 128, 24
 END = np.uint64(0xE0D0F7E87)  # the key of the token that ends a text
 SCORED_TOKENS = 1 << 21
 _LOWER = np.arange(256, dtype=np.uint64)
