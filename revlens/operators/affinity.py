@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.session import cut_lineage
@@ -234,6 +234,29 @@ def pairs_by_likes(
     )
 
 
+def pairs_of_users(liked: DataFrame, users: DataFrame, min_shared: int = 3) -> DataFrame:
+    """``(user1, user2, products)``: the pairs of :func:`pairs_by_likes` with one of ``users``.
+
+    ``liked`` has all distinct likes of the products that these users like; other rows do
+    no harm. Two users who share ``min_shared`` products share one besides the
+    ``min_shared - 1`` that most users like, so those are not joined on. The rest of a
+    pair's products is then looked up by user and product.
+    """
+    own = cut_lineage(liked.join(users.select("user_id").distinct(), "user_id", "left_semi"), "own-likes")
+    near = cut_lineage(liked.join(own.select("product_id").distinct(), "product_id", "left_semi"), "near-likes")
+    likers = near.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    commonest = Window.partitionBy("user_id").orderBy(F.desc("_n"), "product_id")
+    rare = own.join(likers, "product_id").withColumn("_k", F.row_number().over(commonest)).where(F.col("_k") >= min_shared)
+    others = near.select(F.col("user_id").alias("other_id"), "product_id")
+    met = rare.select("user_id", "product_id").join(others, "product_id").where("user_id != other_id")
+    met = met.select("user_id", "other_id").distinct()
+    shared = met.join(own, "user_id").join(others, ["other_id", "product_id"], "left_semi")
+    pair = [F.least("user_id", "other_id").alias("user1"), F.greatest("user_id", "other_id").alias("user2")]
+    # Two changed users meet from both sides; a set holds each product once.
+    found = shared.groupBy(*pair).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    return found.where(F.size("products") >= min_shared)
+
+
 def jaccard_user_pairs(
     reviews: DataFrame,
     threshold: tuple[int, int] = (3, 5),

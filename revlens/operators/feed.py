@@ -7,7 +7,7 @@ and the newest one is the current version. Rows equal in ``review_id`` and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,49 +83,31 @@ def arrival_month(at: Column | str) -> Column:
     return F.date_trunc("month", F.to_utc_timestamp(at, F.current_timezone()))
 
 
-def monthly_versions(batch: DataFrame) -> DataFrame:
-    """One row per review and month of arrival: its latest arrival in that month.
+def merged_reviews(arrivals: DataFrame) -> DataFrame:
+    """One row per review: its latest arrival, and what is known of the others.
 
-    The feed's columns are followed by ``first_loaded_at``, ``n_arrivals``, the number
-    of distinct arrival times, and ``n_months``, which is 1.
+    The feed's columns are followed by ``first_loaded_at``, ``n_arrivals``, the number of
+    distinct arrival times, and ``n_months``, the number of UTC months among them. Repeated
+    rows count once.
     """
     cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
-    latest = batch.groupBy("review_id", arrival_month("loaded_at").alias("_month")).agg(
-        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.count_distinct("loaded_at").alias("n_arrivals"),
+    latest = arrivals.groupBy("review_id").agg(
+        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"), F.collect_set("loaded_at").alias("_times")
     )
-    counts = [F.col("n_arrivals").cast("bigint"), F.lit(1).cast("bigint").alias("n_months")]
-    return latest.select("review_id", *[F.col("_row")[c].alias(c) for c in cols], "first_loaded_at", *counts)
-
-
-def combine_merged(parts: DataFrame) -> DataFrame:
-    """Combine merged rows of the same reviews from consecutive stretches of arrivals.
-
-    The latest arrival wins and counts add up. One arrival time, or one month, may
-    end one stretch and begin the next; it then counts once.
-    """
-    cols = [c for c in schema.RAW_FEED_COLUMNS if c != "review_id"]
-    stretch = F.struct("loaded_at", "first_loaded_at", "n_arrivals", "n_months")
-    rows = parts.groupBy("review_id").agg(
-        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.array_sort(F.collect_list(stretch)).alias("_stretches"),
+    return latest.select(
+        "review_id",
+        *[F.col("_row")[c].alias(c) for c in cols],
+        F.array_min("_times").alias("first_loaded_at"),
+        F.size("_times").cast("bigint").alias("n_arrivals"),
+        F.size(F.array_distinct(F.transform("_times", arrival_month))).cast("bigint").alias("n_months"),
     )
 
-    def total(count: str, unit: Callable[[Column], Column]) -> Column:
-        def add(so_far: Column, own: Column) -> Column:
-            shared = F.coalesce(unit(own["first_loaded_at"]) == unit(so_far["until"]), F.lit(False))
-            n = so_far["n"] + own[count] - shared.cast("bigint")
-            return F.struct(own["loaded_at"].alias("until"), n.alias("n"))
-
-        none = F.struct(F.lit(None).cast("timestamp").alias("until"), F.lit(0).cast("bigint").alias("n"))
-        return F.aggregate("_stretches", none, add, lambda all_: all_["n"]).alias(count)
 
-    return rows.select(
-        "review_id",
-        *[F.col("_row")[c].alias(c) for c in cols],
-        "first_loaded_at",
-        total("n_arrivals", lambda at: at),
-        total("n_months", arrival_month),
+def month_changes(arrivals: DataFrame) -> DataFrame:
+    """``(month, n_inserted, n_replaced)``: reviews that first arrived in a month, and those that came again."""
+    months = arrivals.select("review_id", arrival_month("loaded_at").alias("month")).distinct()
+    first = months.groupBy("review_id").agg(F.min("month").alias("first"))
+    new = F.count_if(F.col("month") == F.col("first"))
+    return months.join(first, "review_id").groupBy("month").agg(
+        new.alias("n_inserted"), (F.count(F.lit(1)) - new).alias("n_replaced")
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens import schema
 from revlens.operators import affinity, appreciation, feed, profile, ranking, transform
-from revlens.session import scratch_path
-from revlens.sources import runs
+from revlens.session import committed_folders, scratch_path
+from revlens.sources import arrivals
 from revlens.sources.tables import read_raw_feed
 
 
@@ -90,39 +89,38 @@ def count_tilde_values(spark: SparkSession, folder: str) -> DataFrame:
     return profile.count_containing(read_raw_feed(spark, folder), "~")
 
 
-# Labels of runs: the UTC time of their last arrival, sorting in time order.
-_LABEL, _LABEL_SQL = "%Y-%m-%dT%H-%M-%S-%f", "yyyy-MM-dd'T'HH-mm-ss-SSSSSS"
-
-
-def upsert_by_month(
-    spark: SparkSession, raw_feed: DataFrame, table_path: str, compact_every: int = 12
-) -> DataFrame:
-    """Merge the arrivals that are not yet merged into a review table.
-
-    Every UTC month of arrival is a batch with one row per review. One job writes the
-    batches of all pending months as a run of the table (:mod:`revlens.sources.runs`),
-    labelled with the time of its last arrival; the rows inserted and replaced by each
-    month are recorded next to it. Every ``compact_every`` runs are compacted into a base.
+def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str) -> DataFrame:
+    """Merge the arrivals that are not yet stored into a review table.
 
-    Running the job again, or after a stop, merges what arrived after the last
-    run, also when that is later in the same month, and never applies an arrival
-    twice. The range of ``loaded_at`` is pushed down to the feed's files.
+    Every UTC month of arrival is a batch. ``merged`` under ``table_path`` records how many
+    feed rows each month had when it was merged, and a digest of them. A month with other
+    rows now is merged again: those of its arrivals that ``arrivals`` lacks are added. So a
+    later run, or one after a stop, also finds rows that came late into an old month, and
+    reads no text of the months that have not changed.
     """
-    labels = sorted({x for p in (runs.RUN, runs.BASE) for x in runs.committed_labels(spark, table_path, p)})
-    pending = raw_feed
-    if labels:
-        last = dt.datetime.strptime(labels[-1], _LABEL).replace(tzinfo=dt.timezone.utc)
-        pending = raw_feed.where(F.col("loaded_at") > F.lit(last))
-    newest = F.max(F.to_utc_timestamp("loaded_at", F.current_timezone()))
-    label = pending.agg(F.date_format(newest, _LABEL_SQL)).first()[0]
-    if label is not None:
-        end = dt.datetime.strptime(label, _LABEL).replace(tzinfo=dt.timezone.utc)
-        runs.write_run(feed.monthly_versions(pending.where(F.col("loaded_at") <= F.lit(end))), table_path, label)
-        runs.record_changes(spark, table_path)
-        if (len(labels) + 1) % compact_every == 0:
-            runs.compact(spark, table_path, label, feed.combine_merged)
-    merged = runs.read_reviews(spark, table_path)
-    return (feed.monthly_versions(pending) if merged is None else merged).drop("n_months")
+    by_month = raw_feed.withColumn("batch", F.date_format(feed.arrival_month("loaded_at"), "yyyy-MM-dd"))
+    key = ["review_id", "loaded_at"]
+    months = by_month.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.bit_xor(F.xxhash64(*key)).alias("digest"),
+        F.min("loaded_at").alias("first"),
+        F.max("loaded_at").alias("last"),
+    )
+    log, table = f"{table_path}/merged", f"{table_path}/arrivals"
+    if committed_folders(spark, table_path, "merged"):
+        months = months.join(spark.read.parquet(log), ["batch", "n_rows", "digest"], "left_anti")
+    pending = months.collect()  # a row per month
+    stored = arrivals.read(spark, table, schema.RAW_FEED)
+    if pending:
+        names = [m["batch"] for m in pending]
+        span = F.col("loaded_at").between(min(m["first"] for m in pending), max(m["last"] for m in pending))
+        rows = by_month.where(span & F.col("batch").isin(names))
+        if stored is not None:
+            rows = rows.join(stored.where(F.col("batch").isin(names)).select(key), key, "left_anti")
+        arrivals.write_batch(rows, table, "review_id", F.col("batch"), "append")
+        spark.createDataFrame(pending, months.schema).coalesce(1).write.mode("append").parquet(log)
+        stored = arrivals.read(spark, table, schema.RAW_FEED)
+    return feed.merged_reviews(raw_feed if stored is None else stored).drop("n_months")
 
 
 def upsert_reviews_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,12 @@ def cut_lineage(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on the file system that its path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def committed_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``parent`` starting with ``prefix`` whose write committed.
 

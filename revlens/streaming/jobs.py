@@ -5,10 +5,10 @@ exactly once, also across restarts: the query's checkpoint records which
 files were taken. Results are kept in one of two ways:
 
 * appends go to Spark's file sink, whose commit log makes them exactly once;
-* tables that change (latest version per review, sums per user, ...) get one
-  folder per micro-batch, named after the batch id, with what the batch adds.
-  A batch replayed after a failure rewrites its own folder from the state
-  before it, so replays change nothing.
+* tables that change (latest version per review, sums per user, ...) are Parquet
+  partitioned by micro-batch, with what each batch adds. A batch replayed after a
+  failure rewrites its own partitions from the state before it, so replays change
+  nothing.
 
 Every job runs with the *available now* trigger: it processes what has
 landed, in arrival order, and stops; run it again to pick up new files.
@@ -23,12 +23,13 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens import schema
 from revlens.functions.values import epoch_to_day, epoch_to_year, helpfulness_ratio
 from revlens.operators import affinity, feed
 from revlens.session import committed_folders, cut_lineage
-from revlens.sources import csv_records, runs
+from revlens.sources import arrivals, csv_records
 
 _VERSION = "batch="
 DAY_SECONDS = 86400
@@ -100,12 +101,10 @@ class Sums:
         sums = parts.groupBy(*self.keys).agg(*[F.sum(a).alias(a) for a in self.amounts])
         return sums.where(reduce(or_, [F.col(a) != 0 for a in self.amounts]))
 
-    def change(self, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    def change(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """What the sums gain when reviews go from their versions ``before`` to those ``after``."""
-        gained = self.rows(after)
-        if before is not None:
-            gained = gained.unionByName(self.rows(before).withColumns({a: -F.col(a) for a in self.amounts}))
-        return self.total(gained)
+        lost = self.rows(before).withColumns({a: -F.col(a) for a in self.amounts})
+        return self.total(self.rows(after).unionByName(lost))
 
 
 def _appreciation_rows(reviews: DataFrame) -> DataFrame:
@@ -127,48 +126,89 @@ YEARLY_COUNTS = Sums(("time_s", "product_id"), ("review_year", "product_id"), ("
 LIKES = Sums(("user_id", "product_id", "score"), ("user_id", "product_id"), ("n_likes",), _like_rows)
 
 
+# Likes as stored, in buckets of their product: an index from products to users.
+_LIKES = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("product_id", T.StringType()), T.StructField("n_likes", T.LongType())]
+)
+
+
+def _label(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
 def keyed_upsert(
-    spark: SparkSession,
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    sums: dict[str, Sums] | None = None,
-    compact_every: int = 8,
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, sums: dict[str, Sums] | None = None
 ) -> None:
-    """Keep the latest arrival per ``review_id`` in ``table/current``, and sums over them.
+    """Add every arrival to ``table/arrivals``, and keep sums over the current reviews.
 
-    Each micro-batch is merged as a run of the keyed table
-    (:mod:`revlens.sources.runs`), labelled by its zero-padded batch id, and
-    runs are compacted every ``compact_every`` batches. Each of ``sums`` is kept in
-    ``table/<name>`` in the same way: a batch looks up the reviews that it touches as
-    they were and as they are now, and adds the difference for their keys only.
+    Each of ``sums`` is kept in ``table/<name>``: a batch looks up the reviews that it
+    touches as they were and as they are now, in their buckets only
+    (:mod:`revlens.sources.arrivals`), and adds the difference for their keys.
     """
-    sums = sums or {}
-    current = f"{table}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        label, before = f"{batch_id:012d}", f"{batch_id - 1:012d}" if batch_id else ""
-        runs.write_run(feed.monthly_versions(batch), current, label)
-        runs.record_changes(spark, current)
-        touched = spark.read.parquet(f"{current}/{runs.RUN}{label}").select("review_id").distinct()
-        for name, own in sums.items():
-            old, new = (runs.versions(spark, current, touched, own.columns, upto) for upto in (before, label))
-            runs.write_run(own.change(old, new), f"{table}/{name}", label)
-        if (batch_id + 1) % compact_every == 0:
-            runs.compact(spark, current, label, feed.combine_merged)
-            for name, own in sums.items():
-                runs.compact(spark, f"{table}/{name}", label, own.total)
+        label = _label(batch_id)
+        arrivals.write_batch(batch, f"{table}/arrivals", "review_id", F.lit(label))
+        for name, own in (sums or {}).items():
+            change = _change(spark, table, batch, label, own)
+            change.write.mode("overwrite").parquet(f"{table}/{name}/batch={label}")
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
-def current_table(spark: SparkSession, table: str) -> DataFrame | None:
-    """The keyed table kept by :func:`keyed_upsert`, after every merged batch."""
-    return runs.read_reviews(spark, f"{table}/current")
+def _change(spark: SparkSession, table: str, batch: DataFrame, label: str, own: Sums) -> DataFrame:
+    """What ``own`` gains by the reviews of one stored batch."""
+    stored = arrivals.read(spark, f"{table}/arrivals", schema.RAW_FEED)
+    touched = arrivals.lookup(stored, batch.select("review_id"))
+    before, after = (
+        feed.current_reviews(rows, own.columns) for rows in (touched.where(F.col("batch") < label), touched.where(F.col("batch") <= label))
+    )
+    return own.change(before, after)
+
+
+def keep_similar_pairs(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, min_shared: int = 3) -> None:
+    """Keep the pairs of users who share ``min_shared`` liked products, as their likes change.
+
+    A batch adds its arrivals and the likes that they change. Pairs are formed again only for
+    users with such a change, from the users who like the same products: those are looked up
+    in the buckets of ``table/likes``. A stored pair holds until one of its users changes.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        label = _label(batch_id)
+        arrivals.write_batch(batch, f"{table}/arrivals", "review_id", F.lit(label))
+        change = cut_lineage(_change(spark, table, batch, label, LIKES), "changed-likes")
+        arrivals.write_batch(change, f"{table}/likes", "product_id", F.lit(label))
+        users = change.select("user_id").distinct()
+        users.write.mode("overwrite").parquet(f"{table}/changed/batch={label}")
+        index = arrivals.read(spark, f"{table}/likes", _LIKES).where(F.col("batch") <= label)
+        # All that the changed users like: their likes are spread over all buckets, in rows of two ids.
+        products = LIKES.total(index.join(users, "user_id", "left_semi")).select("product_id")
+        liked = LIKES.total(arrivals.lookup(index, products)).select("user_id", "product_id")
+        pairs = affinity.pairs_of_users(liked, users, min_shared)
+        pairs.write.mode("overwrite").parquet(f"{table}/pairs/batch={label}")
+
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
+def similar_pairs(spark: SparkSession, table: str) -> DataFrame:
+    """``(user1, user2, products)`` as kept by :func:`keep_similar_pairs`."""
+    changed = spark.read.parquet(f"{table}/changed").groupBy("user_id").agg(F.max("batch").alias("changed"))
+    pairs = spark.read.parquet(f"{table}/pairs")
+    for user in ("user1", "user2"):
+        own = changed.select(F.col("user_id").alias(user), F.col("changed").alias(f"{user}_changed"))
+        pairs = pairs.join(own, user)
+    latest = pairs.where(F.col("batch") == F.greatest("user1_changed", "user2_changed"))
+    return latest.select("user1", "user2", "products")
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The reviews kept by :func:`keyed_upsert`, after every merged batch."""
+    return feed.merged_reviews(arrivals.read(spark, f"{table}/arrivals", schema.RAW_FEED))
 
 
 def _summed(spark: SparkSession, table: str, name: str, own: Sums) -> DataFrame:
-    return own.total(runs.parts(spark, f"{table}/{name}"))
+    return own.total(spark.read.parquet(f"{table}/{name}"))
 
 
 def prepare_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -192,10 +232,9 @@ def review_counts(spark: SparkSession, table: str, name: str = "counts") -> Data
     return _summed(spark, table, name, YEARLY_COUNTS)
 
 
-def affinity_groups(spark: SparkSession, table: str, name: str = "likes") -> DataFrame:
-    """Affinity groups over the kept :data:`LIKES`, formed when they are asked for."""
-    liked = _summed(spark, table, name, LIKES).select("user_id", "product_id")
-    return affinity.affinity_groups(affinity.pairs_by_likes(liked))
+def affinity_groups(spark: SparkSession, table: str) -> DataFrame:
+    """Affinity groups of the pairs kept by :func:`keep_similar_pairs`."""
+    return affinity.affinity_groups(similar_pairs(spark, table))
 
 
 def daily_counts_with_watermark(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> None:

@@ -67,9 +67,10 @@ def test_sample_size_and_repeatability(spark, data_root):
 def test_top_words_per_year_exact(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     want = """
-        SELECT review_year, w AS word, count(*) AS est_count
-        FROM (SELECT review_year, unnest(string_split(review_text, ' ')) AS w FROM review_prepared WHERE review_year IS NOT NULL)
-        WHERE w <> '' GROUP BY ALL
+        SELECT * FROM (
+          SELECT review_year, w AS word, count(*) AS est_count
+          FROM (SELECT review_year, unnest(string_split(review_text, ' ')) AS w FROM review_prepared WHERE review_year IS NOT NULL)
+          WHERE w <> '' GROUP BY review_year, w)
         QUALIFY row_number() OVER (PARTITION BY review_year ORDER BY est_count DESC, word DESC) <= 20"""
     assert_same(approx.top_words_per_year(read_prepared(spark, folder)), folder, want)
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from revlens import schema
@@ -19,8 +17,7 @@ def _arrival(rid, score, month, day=1, votes=(0, 0)):
             dt.datetime(2011, month, day, 12, 0, 0))
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 12])
-def test_upsert_resumes_and_ignores_reruns(spark, tmp_path, compact_every):
+def test_upsert_resumes_and_ignores_reruns(spark, tmp_path):
     rows = [
         _arrival(1, 3, 1), _arrival(1, 3, 1), _arrival(2, 5, 1),
         _arrival(1, 4, 2, votes=(1, 2)), _arrival(3, 1, 2),
@@ -29,9 +26,9 @@ def test_upsert_resumes_and_ignores_reruns(spark, tmp_path, compact_every):
     feed = spark.createDataFrame(rows, schema.RAW_FEED)
     table = str(tmp_path / "reviews")
     first = feed.where(F.month("loaded_at") <= 2)
-    upsert_by_month(spark, first, table, compact_every)
-    final = upsert_by_month(spark, feed, table, compact_every)
-    again = upsert_by_month(spark, feed, table, compact_every)
+    upsert_by_month(spark, first, table)
+    final = upsert_by_month(spark, feed, table)
+    again = upsert_by_month(spark, feed, table)
     got = {r.review_id: (r.score, r.n_arrivals, r.first_loaded_at.month) for r in final.collect()}
     assert got == {1: (5, 3, 1), 2: (2, 2, 1), 3: (1, 1, 2)}
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
@@ -81,26 +78,60 @@ def test_csv_lines_load_into_tables_and_prepared_files(spark, data_root, tmp_pat
     assert found.exceptAll(prepared).isEmpty() and prepared.exceptAll(found).isEmpty()
 
 
-def test_upsert_records_what_each_month_changes(spark, tmp_path):
-    from revlens.sources import runs
+def test_upsert_finds_rows_that_come_late(spark, tmp_path):
+    rows = [_arrival(1, 3, 5, 9), _arrival(2, 4, 5, 9), _arrival(3, 5, 5, 8), _arrival(1, 2, 4, 1)]
+    feed = spark.createDataFrame(rows, schema.RAW_FEED)
+    table = str(tmp_path / "reviews")
+    assert upsert_by_month(spark, feed.where("review_id = 1 and score = 3"), table).count() == 1
+    final = {r.review_id: (r.score, r.n_arrivals) for r in upsert_by_month(spark, feed, table).collect()}
+    assert final == {1: (3, 2), 2: (4, 1), 3: (5, 1)}
+    # A feed that has dropped its old rows takes nothing out of the table.
+    assert upsert_by_month(spark, feed.where("review_id = 2"), table).count() == 3
+
+
+def test_upsert_knows_what_each_month_changes(spark, tmp_path):
+    from revlens.operators import feed as feeds
+    from revlens.sources import arrivals
 
     rows = [_arrival(1, 3, 1), _arrival(1, 4, 1, 9), _arrival(2, 5, 1), _arrival(1, 4, 2), _arrival(3, 1, 2), _arrival(3, 2, 3)]
     feed = spark.createDataFrame(rows, schema.RAW_FEED)
     table = str(tmp_path / "reviews")
     for last in (1, 3):
         upsert_by_month(spark, feed.where(F.month("loaded_at") <= last), table)
-    found = {r.month.month: (r.n_inserted, r.n_replaced) for r in runs.changes(spark, table).collect()}
+    stored = arrivals.read(spark, f"{table}/arrivals", schema.RAW_FEED)
+    found = {r.month.month: (r.n_inserted, r.n_replaced) for r in feeds.month_changes(stored).collect()}
     assert found == {1: (2, 0), 2: (1, 1), 3: (0, 1)}
     assert upsert_by_month(spark, feed.where("false"), table + "-empty").count() == 0
 
 
-def test_arrivals_count_once_wherever_the_feed_is_cut(spark):
-    from revlens.operators import feed as feeds
+def test_small_batches_read_a_small_part_of_the_table(spark, tmp_path):
+    from revlens.sources import arrivals
+
+    rows = [_arrival(k, 3, 1 + k % 12) for k in range(3000)]
+    table = str(tmp_path / "arrivals")
+    spark.conf.set(arrivals.BUCKETS_KEY, "64")
+    arrivals.write_batch(spark.createDataFrame(rows, schema.RAW_FEED), table, "review_id", F.lit("0"))
+    stored = arrivals.read(spark, table, schema.RAW_FEED)
+    ids = spark.createDataFrame([(5,), (5,), (77,)], "review_id bigint")
+    found = arrivals.lookup(stored, ids)
+    assert sorted(r.review_id for r in found.collect()) == [5, 77]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan
+    buckets = [r[0] for r in ids.select(arrivals.bucket_of(spark, "review_id")).distinct().collect()]
+    spark.conf.unset(arrivals.BUCKETS_KEY)
+    assert len(buckets) <= 2 and stored.where(F.col("bucket").isin(buckets)).count() < 3000 / 16
+
 
+def test_arrivals_count_once_wherever_the_feed_is_cut(spark, tmp_path):
     # Made-up arrivals; repeats and a month go on after the cut.
     rows = [_arrival(1, 3, 1), _arrival(1, 3, 1), _arrival(1, 4, 1, 9), _arrival(1, 4, 2), _arrival(2, 5, 2)]
+    from revlens.operators import feed as feeds
+    from revlens.sources import arrivals
+
     for cut in range(len(rows) + 1):
-        halves = [spark.createDataFrame(part, schema.RAW_FEED) for part in (rows[:cut], rows[cut:])]
-        merged = feeds.combine_merged(feeds.monthly_versions(halves[0]).unionByName(feeds.monthly_versions(halves[1])))
+        table = str(tmp_path / f"cut-{cut}")
+        for k, part in enumerate((rows[:cut], rows[cut:], rows[cut:])):  # the last batch is written twice
+            arrivals.write_batch(spark.createDataFrame(part, schema.RAW_FEED), table, "review_id", F.lit(str(min(k, 1))))
+        merged = feeds.merged_reviews(arrivals.read(spark, table, schema.RAW_FEED))
         found = {r.review_id: (r.score, r.n_arrivals, r.n_months) for r in merged.collect()}
         assert found == {1: (4, 3, 2), 2: (5, 1, 1)}
