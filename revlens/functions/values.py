@@ -38,10 +38,10 @@ def helpfulness_ratio_nullable(num="helpful_num", den="helpful_den") -> Column:
 def exact_mean(c) -> Column:
     """Mean of a double column that does not depend on summation order.
 
-    Each value is summed as DECIMAL(38, 18), which is exact for the sums,
-    and the exact sum is divided once. The result is the same on every run
-    and every partitioning, within one unit in the last place of the true
-    mean. NULLs are ignored; no value gives NULL.
+    Each value is rounded to 18 decimals, as DECIMAL(38, 18); their sum is exact and
+    divided once. The result is the same on every run and every partitioning, and
+    within 10**-18 and one unit in the last place of the true mean. NULLs are ignored;
+    no value gives NULL.
     """
     v = _col(c)
     total = F.sum(v.cast("decimal(38,18)"))
@@ -70,9 +70,3 @@ def parse_int(c, type_name: str = "int") -> Column:
     """
     s = _col(c)
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast(type_name))
-
-
-def is_int_or_empty(c, type_name: str = "int") -> Column:
-    """True when the string is NULL/empty or a base-10 integer fitting ``type_name``."""
-    s = _col(c)
-    return s.isNull() | (s == "") | parse_int(s, type_name).isNotNull()

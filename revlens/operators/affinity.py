@@ -318,13 +318,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", SoCC 2014) on an edge DataFrame
     ``(src, dst)`` until the edge set stops changing. Each step is one
     aggregation and one join; rounds grow with the log of the graph size,
-    not with its diameter. Edges are checkpointed every round.
+    not with its diameter. Edges are checkpointed every round. Edges of a node that
+    has very many stay where they are (:func:`_with_minimum`).
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     n_edges = e.count()
     while True:
-        small = cut_lineage(_small_star(_large_star(e)))
+        small = cut_lineage(_small_star(_large_star(e, n_edges), n_edges))
         n_small = small.count()
         # Both are sets; equal sizes and no new edge mean the same set.
         same = n_small == n_edges and small.exceptAll(e).limit(1).count() == 0
@@ -337,22 +338,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.unionByName(roots).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+# A node is heavy if it has more than this share of all edges.
+HEAVY_SHARE = 0.001
+
+
+def _with_minimum(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``(u, v, m)``: every edge with the smallest ``v`` of all edges of its ``u``.
+
+    The minimum of a heavy node is sent to all tasks, so its edges are not gathered in
+    one. Each edge is here at most twice, so at most ``2 / HEAVY_SHARE`` nodes are heavy.
+    """
+    nodes = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_n"))
+    heavy = F.col("_n") > max(HEAVY_SHARE * n_edges, 1000)
+    few = F.broadcast(nodes.where(heavy).select("u", F.col("m").alias("_m")))
+    marked = edges.join(few, "u", "left")
+    light = marked.where("_m is null").drop("_m").join(nodes.where(~heavy).drop("_n"), "u")
+    return marked.where("_m is not null").withColumnRenamed("_m", "m").unionByName(light)
+
+
+def _large_star(e: DataFrame, n_edges: int) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.distinct()
+    out = _with_minimum(both, n_edges).where(F.col("v") > F.col("u"))
+    return out.select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, n_edges: int) -> DataFrame:
     oriented = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(
         F.col("u") != F.col("v")
     )
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    nbrs = oriented.join(m, "u").select(F.col("v").alias("u"), "m")
-    centres = m.select("u", "m")
-    out = nbrs.unionByName(centres).where(F.col("u") != F.col("m"))
-    return out.select("u", F.col("m").alias("v")).distinct()
+    found = _with_minimum(oriented, n_edges)
+    out = found.select(F.col("v").alias("u"), "m").unionByName(found.select("u", "m"))
+    return out.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
 def affinity_components(reviews: DataFrame, min_score: int = 4, min_shared: int = 3) -> DataFrame:

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from revlens.operators import affinity
 from revlens.session import cut_lineage
 
+# Likes of one user that are paired under one key.
+CELL = 1000
+
 
 def min_support_for(n_baskets: int, share: float = 0.0005, floor: int = 2) -> int:
     """``max(floor, ceil(share * n_baskets))``, computed without float drift."""
@@ -58,11 +61,8 @@ def frequent_pairs(likes: DataFrame, min_support: int) -> tuple[DataFrame, DataF
     tagged = kept.join(per_user, "user_id").withColumn("busy", F.col("n_likes") > most)
     n_busy = tagged.groupBy("product_id").agg(F.count_if("busy").alias("n_busy"))
     quiet = tagged.where(~F.col("busy")).join(n_busy, "product_id")
-    one, other = (
-        quiet.select("user_id", *(F.col(c).alias(c + k) for c in ("product_id", "n", "n_busy"))) for k in "12"
-    )
-    pairs = one.join(other, "user_id").where(F.col("product_id1") < F.col("product_id2"))
-    proposed = pairs.groupBy(*one.columns[1:], *other.columns[1:]).agg(F.count(F.lit(1)).alias("n_quiet"))
+    pairs = _pairs_of_users(quiet, ("product_id", "n", "n_busy"))
+    proposed = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n_quiet"))
     proposed = proposed.where(F.col("n_quiet") + F.least("n_busy1", "n_busy2") >= min_support)
     first, second = F.array("product_id1"), F.array("product_id2")
     rarer = F.col("n1") <= F.col("n2")
@@ -74,6 +74,23 @@ def frequent_pairs(likes: DataFrame, min_support: int) -> tuple[DataFrame, DataF
     return _supported(candidates, kept.select(F.array("product_id").alias("items"), "user_id"), min_support)
 
 
+def _pairs_of_users(rows: DataFrame, columns: tuple[str, ...], cell: int = CELL) -> DataFrame:
+    """``columns`` of both products, once for each user and pair of products that the user likes.
+
+    The likes of a user with more than ``cell`` are dealt by product over the rows and
+    columns of a grid, so no join key has more than about ``cell`` squared pairs.
+    """
+    cells = F.ceil(F.col("n_likes") / F.lit(cell)).cast("int")
+    own = F.pmod(F.xxhash64("product_id"), cells.cast("bigint")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), cells - 1))
+    one, other = (
+        rows.select("user_id", *(F.col(c).alias(c + k) for c in columns), own.alias(at), every.alias(across))
+        for k, at, across in (("1", "_row", "_column"), ("2", "_column", "_row"))
+    )
+    pairs = one.join(other, ["user_id", "_row", "_column"]).where(F.col("product_id1") < F.col("product_id2"))
+    return pairs.select(*(c + k for k in "12" for c in columns))
+
+
 def _most_likes(per_user: DataFrame, min_support: int) -> int:
     """The smallest number of likes that fewer than ``min_support`` users exceed."""
     by_likes = per_user.groupBy("n_likes").agg(F.count(F.lit(1)).alias("n"))

@@ -56,3 +56,27 @@ def yearly_profile(reviews: DataFrame) -> DataFrame:
             *[F.col(c).cast("bigint") for c in ("n_reviews", "n_users", "n_products", "n_liked")],
         )
     )
+
+
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """``(first_year, review_year, n_users, n_active, n_reviews, n_last)``: who still writes in later years.
+
+    Users with the same first year are a cohort of ``n_users``. Each cohort has a row for
+    every year from then to the last year of all: its users and reviews in that year, and
+    its users whose last review is of that year. Repeated reviews count once; rows without
+    a user or year don't count.
+    """
+    kept = reviews.select("user_id", "review_year", "review_id").dropna(subset=["user_id", "review_year"]).distinct()
+    yearly = kept.groupBy("user_id", "review_year").agg(F.count(F.lit(1)).alias("n"))
+    users = yearly.groupBy("user_id").agg(F.min("review_year").alias("first_year"), F.max("review_year").alias("last_year"))
+    active = yearly.join(users, "user_id").groupBy("first_year", "review_year").agg(
+        F.count(F.lit(1)).alias("n_active"),
+        F.sum("n").alias("n_reviews"),
+        F.count_if(F.col("review_year") == F.col("last_year")).alias("n_last"),
+    )
+    cohorts = users.groupBy("first_year").agg(F.count(F.lit(1)).alias("n_users"))
+    newest = users.agg(F.max("last_year").alias("newest"))  # a single row
+    every = cohorts.crossJoin(F.broadcast(newest)).select(
+        "first_year", F.explode(F.sequence("first_year", "newest")).alias("review_year"), "n_users"
+    )
+    return every.join(active, ["first_year", "review_year"], "left").fillna(0, ["n_active", "n_reviews", "n_last"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schema
-from revlens.operators import affinity, appreciation, feed, profile, ranking, transform
+from revlens.operators import affinity, appreciation, feed, profile, ranking, sequences, transform
 from revlens.session import committed_folders, scratch_path
 from revlens.sources import arrivals
 from revlens.sources.tables import read_raw_feed
@@ -64,6 +64,12 @@ def user_like_history(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.like_history(current)
 
 
+def frequent_like_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders in which at least one in 2,000 users, and two, come to like products."""
+    current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score", "time_s"])
+    return sequences.frequent_like_sequences(current)
+
+
 def scripted_top_words(spark: SparkSession, folder: str, code: transform.RowCode = transform.year_row) -> DataFrame:
     """Top words per year and product of the rows that user code makes of the raw feed.
 

@@ -86,6 +86,32 @@ def load_csv_lines(
     return spark.read.parquet(table_path), spark.read.parquet(quarantine_path)
 
 
+def load_reviews(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load CSV line tables as :func:`load_csv_lines` does, and account for the records of each file.
+
+    ``(file_name, n_records, n_loaded, n_invalid, n_ids, first_time_s, last_time_s)``: what was
+    loaded is counted in the stored table. Files without records have a row of zeros.
+    """
+    loaded, invalid = load_csv_lines(spark, lines, table_path, quarantine_path)
+    stored = loaded.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_loaded"),
+        F.count_distinct("review_id").alias("n_ids"),
+        F.min("time_s").alias("first_time_s"),
+        F.max("time_s").alias("last_time_s"),
+    )
+    aside = invalid.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_invalid"))
+    files = lines.select("file_name").distinct().join(stored, "file_name", "left").join(aside, "file_name", "left")
+    files = files.fillna(0, ["n_loaded", "n_ids", "n_invalid"])
+    total = (F.col("n_loaded") + F.col("n_invalid")).alias("n_records")
+    return files.select("file_name", total, "n_loaded", "n_invalid", "n_ids", "first_time_s", "last_time_s")
+
+
+def load_reviews_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV export files into a reviews table; what each file gave."""
+    out = scratch_path(spark, "reviews-table")
+    return load_reviews(spark, read_lines(spark, folder), f"{out}/reviews", f"{out}/invalid")
+
+
 def csv_lines_to_prepared_csv(
     spark: SparkSession, lines: DataFrame, out_path: str, quarantine_path: str
 ) -> DataFrame:

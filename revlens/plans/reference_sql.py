@@ -414,3 +414,31 @@ maps AS (SELECT review_year, product_id, map_from_entries(list(struct_pack(k :=
 SELECT k.review_year, k.product_id, k.n_rows, coalesce(top_words, MAP {{}}) AS top_words
 FROM (SELECT review_year, product_id, count(*) AS n_rows FROM made GROUP BY ALL) k LEFT JOIN maps USING (review_year, product_id)
 """
+
+REVIEWER_RETENTION = """
+WITH r AS (SELECT DISTINCT user_id, review_year, review_id FROM review_prepared WHERE user_id IS NOT NULL AND review_year IS NOT NULL),
+u AS (SELECT user_id, min(review_year) AS first_year, max(review_year) AS last_year FROM r GROUP BY ALL),
+c AS (SELECT first_year, count(*) AS n_users, unnest(range(first_year, (SELECT max(review_year) FROM r) + 1))::INTEGER AS review_year
+      FROM u GROUP BY first_year)
+SELECT c.first_year, c.review_year, c.n_users, count(DISTINCT r.user_id) AS n_active, count(r.review_id) AS n_reviews,
+       count(DISTINCT r.user_id) FILTER (WHERE u.last_year = r.review_year) AS n_last
+FROM c LEFT JOIN (r JOIN u USING (user_id)) ON u.first_year = c.first_year AND r.review_year = c.review_year
+GROUP BY ALL
+"""
+
+
+def _follows(k: int) -> str:
+    """Users who like ``k`` products at rising times, as one table per product."""
+    joined = " ".join(f"JOIN l l{i} ON l{i}.u = l1.u AND l{i}.t > l{i - 1}.t" for i in range(2, k + 1))
+    return (
+        f"SELECT [{', '.join(f'l{i}.p' for i in range(1, k + 1))}] AS products, {k}::INTEGER AS n_products, "
+        f"count(DISTINCT l1.u) AS n_users FROM l l1 {joined} GROUP BY products HAVING n_users >= (SELECT least_users FROM s)"
+    )
+
+
+FREQUENT_LIKE_SEQUENCES = (
+    "WITH latest AS (SELECT DISTINCT ON (review_id) * FROM review_raw ORDER BY review_id, loaded_at DESC), "
+    "l AS (SELECT DISTINCT user_id AS u, product_id AS p, time_s AS t FROM latest WHERE score >= 4 AND time_s IS NOT NULL), "
+    "s AS (SELECT greatest(2, ceil(count(DISTINCT u) / 2000.0)) AS least_users FROM l) "
+    + " UNION ALL ".join(_follows(k) for k in (2, 3, 4))
+)

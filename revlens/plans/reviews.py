@@ -154,6 +154,11 @@ def approx_distinct_users_per_year(spark: SparkSession, folder: str) -> DataFram
     return approx.distinct_users_per_year(read_prepared(spark, folder))
 
 
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first year of reviewers, how many still write in each later year."""
+    return profile.reviewer_retention(read_prepared(spark, folder))
+
+
 def approx_top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's products holding about one percent of reviews or more."""
     return approx.heavy_products_per_year(read_prepared(spark, folder))
