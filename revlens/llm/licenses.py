@@ -181,7 +181,11 @@ class TemplateAutomaton:
         for number, matches in by_template.items():
             # Each match continues the open chain that it extends best.
             chains: list[list[int]] = []  # first word, next word, next template word, words covered
+            ended: list[list[int]] = []
             for first, at, size in sorted(matches):
+                # No later match can continue a chain that ends too far ahead of this one.
+                ended += [c for c in chains if first - c[1] > MAX_GAP]
+                chains = [c for c in chains if first - c[1] <= MAX_GAP]
                 best = None
                 for chain in chains:
                     skip = max(chain[1] - first, chain[2] - at, 0)
@@ -192,9 +196,8 @@ class TemplateAutomaton:
                     chain, skip = best
                     chain[1:] = [first + size, at + size, chain[3] + size - skip]
                 else:
-                    chains = [c for c in chains if first - c[1] <= MAX_GAP or c[3] >= COVERED * self.sizes[number]]
                     chains.append([first, first + size, at + size, size])
-            for first, after, _, covered in chains:
+            for first, after, _, covered in ended + chains:
                 if covered >= COVERED * self.sizes[number]:
                     found.append((self.labels[number], first, after - 1, covered / self.sizes[number]))
         return sorted(found, key=lambda x: (x[1], x[2], x[0]))

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, secretscan, sequences, tokencounts, topk, urls
+from revlens.llm import decontaminate, languages, licenses, neardup, packing, scoring, secretscan, sequences, tokencounts, topk, urls, vectorblocks
 from revlens.llm.textblocks import send_small_batches
-from revlens.session import scratch_path
+from revlens.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     counted = tokencounts.token_counts(
         _table(spark, folder, "documents"),
         vocabulary("word_bpe_49k.json"),
-        scratch_path(spark, "token-counts"),
+        f"{checkpoint_root(spark)}/token-counts",  # later runs find the counts of this one
         tokencounts.single_spaces,
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
@@ -68,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors most similar to every fiftieth one, by integer inner product."""
-    vectors = topk.integer_vectors(_table(spark, folder, "embeddings"))
+    vectors = vectorblocks.integer_vectors(_table(spark, folder, "embeddings"))
     return topk.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 

@@ -1,19 +1,16 @@
 """Exact top-k inner products by no-random-access aggregation.
 
 Every vector component is a sorted list over the candidates (Fagin, Lotem and
-Naor, "Optimal aggregation algorithms for middleware", 2003). Lists are read from
-the end that raises a query's score. After each step a candidate's score lies
-between two bounds: components already read count in full, the others as the last
-value read or as the worst of the list. Candidates whose upper bound is below the
-k-th best lower bound cannot qualify and leave. When few are left, or the lists are
-read to the end, the final scores of the rest are resolved.
-
-Both bounds are matrix products: a component not yet read is one beyond the last
-value read, so clipping the columns there gives the upper bounds of all queries at
-once.
-
-Queries and candidates are dealt into blocks of a set size, and each pair of blocks
-is one group. A query's best of every block are then merged.
+Naor, "Optimal aggregation algorithms for middleware", 2003). A query reads each list
+from the end that raises its score, a part at a time. An entry that it has read counts
+in full; one that it has not lies between the last value read and the end of the list.
+So every candidate's score has an upper and a lower bound, kept as sums to which each
+part adds what it narrows. A candidate whose upper bound is below the query's k-th best
+lower bound cannot qualify and leaves this query. When few are left, the query stops
+reading and their final scores are resolved.
+
+Queries meet all candidates in blocks (:mod:`revlens.llm.vectorblocks`); a query's best
+of every block are then merged.
 """
 
 from __future__ import annotations
@@ -23,103 +20,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.vectorblocks import best, exact_type, matrix, meet
 from revlens.session import cut_lineage
 
-CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 1024
-# Parts of the lists that are read after each step.
-STEPS = (0.125, 0.25, 0.5, 0.75)
+# How far the lists are read after each part.
+PARTS = (0.5, 0.75, 0.875, 0.9375)
+# Queries that read their lists side by side.
+TOGETHER = 128
 
 
-def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``(vec_id, vector)`` with components ``floor(scale * x)``.
+def _known(rows: np.ndarray, lists: np.ndarray, part: float) -> tuple[np.ndarray, np.ndarray]:
+    """The most and the least that each entry can be, for readers from the top and from the bottom."""
+    depth = int(part * (len(lists) - 1))
+    high, low = lists[len(lists) - 1 - depth], lists[depth]
+    most = np.hstack([np.maximum(rows, high), np.minimum(rows, low)])
+    least = np.hstack([np.where(rows >= high, rows, lists[0]), np.where(rows <= low, rows, lists[-1])])
+    return most, least
 
-    Vectors that are null or hold a null or non-finite component are left out, and
-    so are rows without an id.
+
+def search(queries: np.ndarray, rows: np.ndarray, lists: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which candidates each query still has to resolve, and the share of its lists that it has read.
+
+    ``lists`` are the sorted columns of ``rows``; ``alive`` marks the candidates of each query.
     """
-    wide = F.col("embedding").cast("array<double>")
-    finite = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    kept = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
-    return kept.select(F.col("vec_id").cast("bigint"), F.transform(wide, lambda x: F.floor(x * scale)).alias("vector"))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows; missing last components count as 0."""
-    vectors = vectors.combine_chunks()
-    sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width))
-    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return out
-
-
-def _qualifying(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """Candidates that may be among the ``k`` best of some query."""
-    left = np.arange(len(rows))
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    slack = 1e-9 * (1 + np.abs(queries).sum(1) * np.abs(rows).max(initial=0))
-    for part in STEPS:
-        own = rows[left]
-        if len(own) <= 8 * k:
+    # Positive weights read from the top, negative ones from the bottom.
+    weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+    alive, read = alive.copy(), np.zeros(len(queries))
+    columns = np.arange(len(rows))
+    before, bounds = None, np.zeros((2, len(queries), len(rows)), rows.dtype)
+    for part in PARTS:
+        reading = alive.sum(1) > 8 * k
+        if not reading.any():
             break
-        lists = np.sort(own, 0)
-        depth = int(part * (len(own) - 1))
-        high, low = lists[len(own) - 1 - depth], lists[depth]
-        upper = up @ np.maximum(own, high).T + down @ np.minimum(own, low).T
-        lower = up @ np.where(own >= high, own, lists[0]).T + down @ np.where(own <= low, own, lists[-1]).T
-        # One more than k, as a query may itself be among the candidates.
-        enough = np.partition(lower, len(own) - k - 1, 1)[:, len(own) - k - 1]
-        left = left[(upper >= (enough - slack)[:, None]).any(0)]
-    return left
-
-
-def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple:
-    """``(query_id, vec_id, score)`` arrays: the ``k`` best candidates of each query."""
-    left = _qualifying(queries, rows, k)
-    ids, rows = ids[left], rows[left]
-    if np.abs(queries).sum(1).max(initial=0) * np.abs(rows).max(initial=0) >= 2.0**53:
-        queries, rows = queries.astype(np.int64), rows.astype(np.int64)  # beyond exact floating point
-    order = np.argsort(ids, kind="stable")
-    ids, scores = ids[order], (queries @ rows[order].T).astype(np.int64)
-    own = ids == query_ids[:, None]
-    found = [], [], []
-    for q, score, itself in zip(query_ids, scores, own, strict=True):
-        other = np.flatnonzero(~itself)
-        if len(other) > k:
-            least = np.partition(score[other], len(other) - k)[len(other) - k]
-            other = other[score[other] >= least]
-        best = other[np.argsort(-score[other], kind="stable")[:k]]
-        for out, values in zip(found, (np.full(len(best), q), ids[best], score[best]), strict=True):
-            out.append(values)
-    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in found)
+        read[reading] = part
+        left = alive[:, columns][reading].any(0)
+        columns, bounds = columns[left], bounds[:, :, left]
+        known = _known(rows[columns], lists, part)
+        for side in (0, 1):
+            news = known[side] if before is None else known[side] - before[side][left]
+            bounds[side] += weights @ news.T
+        before = known
+        own = alive[:, columns]
+        least = np.where(own, bounds[1], -np.inf if bounds.dtype.kind == "f" else np.iinfo(bounds.dtype).min)
+        enough = np.partition(least, -k, 1)[:, -k] if len(columns) > k else least.min(1, initial=0)
+        alive[np.ix_(reading, columns)] &= (bounds[0] >= enough[:, None])[reading]
+    read[alive.sum(1) > 8 * k] = 1.0
+    return alive, read
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products.
+    """``(query_id, rank, vec_id, score, read_share)``: each query's ``k`` largest inner products.
 
     Both tables hold ``vec_id`` and an integer ``vector``, as from
-    :func:`integer_vectors`. A query's own id is no candidate; ties go to the smaller
+    :func:`revlens.llm.vectorblocks.integer_vectors`. A query's own id is no candidate; ties go to the smaller
     id; there are fewer rows if there are fewer candidates. Repeated rows count once.
+    ``read_share`` is the largest share of the lists that the query read in any block.
     """
     vectors = cut_lineage(vectors.dropDuplicates(["vec_id"]), "vectors")
     queries = cut_lineage(queries.dropDuplicates(["vec_id"]), "queries")
-    n_rows = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width")).first()
-    n_queries = queries.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width")).first()
-    width = max(n_rows["width"] or 0, n_queries["width"] or 0)
-    across, down = -(-n_rows["n"] // CANDIDATE_BLOCK) or 1, -(-n_queries["n"] // QUERY_BLOCK) or 1
-
-    def deal(rows: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-        return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    def search(few: pa.Table, many: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)] * 3
-        if len(few) and len(many):
-            ids = [t["vec_id"].to_numpy() for t in (few, many)]
-            own, rows = (_matrix(t["vector"], width) for t in (few, many))
-            found = best_of_block(ids[0], own, ids[1], rows, k)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
-
-    asked = deal(queries, "_q", down, "_c", across).groupBy("_q", "_c")
-    given = deal(vectors, "_c", across, "_q", down).groupBy("_q", "_c")
-    found = asked.cogroup(given).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def best_of_block(asked: pa.Table, given: pa.Table, width: int) -> pa.Table:
+        given = given.sort_by("vec_id")
+        query_ids, ids = (t["vec_id"].to_numpy() for t in (asked, given))
+        own, rows = matrix(asked["vector"], width), matrix(given["vector"], width)
+        exact = exact_type(2 * own, rows)  # differences of two entries are summed as well
+        own, rows = own.astype(exact), rows.astype(exact)
+        lists = np.sort(rows, 0)
+        found = [[np.zeros(0)] for _ in range(4)]
+        for low in range(0, len(own) if len(rows) else 0, TOGETHER):
+            part = slice(low, low + TOGETHER)
+            alive, read = search(own[part], rows, lists, query_ids[part, None] != ids, k)
+            columns = np.flatnonzero(alive.any(0))
+            scores = own[part] @ rows[columns].T
+            row, column = best(scores, alive[:, columns], k)
+            for out, values in zip(found, (query_ids[part][row], ids[columns[column]], scores[row, column], read[row]), strict=True):
+                out.append(values)
+        types = {"query_id": np.int64, "vec_id": np.int64, "score": np.int64, "read_share": float}
+        return pa.table({name: np.concatenate([v.astype(t) for v in values]) for (name, t), values in zip(types.items(), found, strict=True)})
+
+    found = meet(queries, vectors, best_of_block, "query_id bigint, vec_id bigint, score bigint, read_share double")
+    falling = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(falling))
+    ranked = ranked.withColumn("read_share", F.max("read_share").over(Window.partitionBy("query_id")))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "read_share")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from revlens.llm import (
     decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls,
 )
 from revlens.llm.queries import vocabulary
+from revlens.llm.textblocks import blocks
+from revlens.llm.vectorblocks import integer_vectors
 
 SCHEMA = "doc_id bigint, text string, lang string, length int, row string"
 PLAIN = "the cat sat on the mat and looked at a bird in the tree while rain fell over the old town "
@@ -196,15 +199,58 @@ def test_url_rules_and_templates(spark):
     assert all(found[k].verdict == ("block" if k < 37 else "allow") for k in range(7, 127))
 
 
+def test_url_rules_on_deep_paths_and_small_branches(spark):
+    # Urls made up for the test: one branch far down a path, and one small branch of a large host.
+    rules = [("block", "deep.org", "/a/b/c/d/e/bad/"), ("block", "wide.org", "/bad/x")]
+    made = [f"http://deep.org/a/b/c/d/e/{end}/{'x' * (k % 9 + 1)}" for end in ("bad", "good") for k in range(50)]
+    made += [f"http://wide.org/good/{'y' * (k % 7 + 1)}" for k in range(4000)]
+    made += ["http://wide.org/bad/x"] * 20 + ["http://wide.org/bad/y"] * 3 + ["http://other.org/bad/x"]
+    pages = spark.createDataFrame(list(enumerate(made)), "page_id bigint, url string")
+    found = {r.page_id: r for r in urls.judge_urls(pages, rules).collect()}
+    blocked = {made[k] for k, r in found.items() if r.verdict == "block"}
+    assert {u for u in made if "/bad/" in u and "other" not in u} - {"http://wide.org/bad/y"} == blocked - {"http://wide.org/bad/y"}
+    assert found[0].template.endswith("/bad") and len({r.template for r in found.values()}) >= 4
+    assert urls.judge_urls(pages.where("false")).count() == 0
+
+
+def test_a_finished_notice_chain_costs_nothing_more():
+    import time
+
+    automaton = licenses.TemplateAutomaton(licenses.PHRASES, licenses.TEMPLATES)
+    notice = "Released under the MIT License " + "other words " * 12
+    times = []
+    for n in (500, 4000):
+        (block,) = blocks(pa.array([notice * n]))
+        _, _, runs = automaton.scan(block)
+        start = time.process_time()
+        assert len(automaton.spans(runs[0])) == n
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0]  # eight times the text, and 64 times the work if chains were kept
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     made = [(k, [float(x) for x in v]) for k, v in enumerate(draw.normal(0, 0.2, (700, 8)).round(1))]
     made += [(700, None), (701, [float("nan")] * 8), (702, [None] * 8), (703, made[0][1])]
-    vectors = topk.integer_vectors(spark.createDataFrame(made, "vec_id bigint, embedding array<float>"))
+    vectors = integer_vectors(spark.createDataFrame(made, "vec_id bigint, embedding array<float>"))
     rows = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
     assert len(rows) == 701
     wanted = []
     for q in (k for k in rows if k % 50 == 0):
         best = sorted((-int(rows[q] @ v), k) for k, v in rows.items() if k != q)[:5]
         wanted += [(q, rank, k, -score) for rank, (score, k) in enumerate(best, 1)]
-    assert sorted(map(tuple, topk.nearest(vectors, vectors.where("vec_id % 50 = 0")).collect())) == sorted(wanted)
+    found = topk.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+    assert sorted(tuple(r)[:4] for r in found.collect()) == sorted(wanted)
+    assert topk.nearest(vectors.where("false"), vectors).count() == 0 == topk.nearest(vectors, vectors.where("false")).count()
+
+
+def test_candidates_leave_each_query_on_its_own():
+    draw = np.random.default_rng(9)
+    rows = np.round(draw.normal(0, 40, (6000, 16)))
+    queries = np.concatenate([rows[:20] * 3, np.zeros((1, 16))])
+    alive, read = topk.search(queries, rows, np.sort(rows, 0), np.ones((21, 6000), bool), 5)
+    scores = queries @ rows.T
+    for q in range(20):
+        assert set(np.flatnonzero(scores[q] > np.sort(scores[q])[-6])) <= set(np.flatnonzero(alive[q]))
+    assert alive[:20].sum(1).max() < 1500 and alive[:20].sum(1).min() < alive[:20].sum(1).max()
+    assert alive[20].all() and read[20] == 1  # all scores are tied
