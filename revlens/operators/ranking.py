@@ -91,7 +91,14 @@ def top_products_top_words(
     # The kept keys are at most n_products per year; adaptive execution
     # broadcasts them once their real size is known.
     kept = keyed_reviews(reviews).join(products.select(*KEYS), KEYS, "left_semi")
-    words = top_words(word_counts(kept, keep_empty), n_words)
+    return words_of_products(products, kept, n_words, keep_empty)
+
+
+def words_of_products(
+    products: DataFrame, reviews: DataFrame, n_words: int = 5, keep_empty: bool = False
+) -> DataFrame:
+    """The given products, a row per year and product with ``n_reviews``, with their top words in ``reviews``."""
+    words = top_words(word_counts(reviews, keep_empty), n_words)
     return products.join(words, KEYS, "left").select(
         F.col("review_year").cast("int"),
         "product_id",

@@ -82,5 +82,8 @@ def sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     copies = copies.select("review_id", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
     chance = F.pmod(F.xxhash64("review_id", "_copy", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     kept = copies.where(chance < fraction).select("review_id")
+    kept = cut_lineage(kept, "sampled-ids")
+    # Other rows leave before repeats are removed, which shuffles whole rows.
+    few = reviews.join(kept.distinct(), "review_id", "left_semi").dropDuplicates(["review_id"])
     # Staged, so that the sample can be compared with the reviews it comes from.
-    return cut_lineage(kept.join(reviews.dropDuplicates(["review_id"]), "review_id").select(reviews.columns), "sample")
+    return cut_lineage(kept.join(few, "review_id").select(reviews.columns), "sample")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import schema
+from revlens.functions.text import clean_text
+from revlens.functions.values import epoch_to_year
 from revlens.operators import affinity, appreciation, feed, profile, ranking, sequences, transform
-from revlens.session import committed_folders, scratch_path
+from revlens.session import committed_folders, cut_lineage, scratch_path
 from revlens.sources import arrivals
 from revlens.sources.tables import read_raw_feed
 
@@ -19,7 +21,9 @@ def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_review_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct arrival with the first rule it breaks, or NULL."""
-    return feed.validated(read_raw_feed(spark, folder)).select("review_id", "loaded_at", "problem")
+    # The text is only tested for NULL before repeats are removed, so it is not shuffled.
+    checked = read_raw_feed(spark, folder).select("review_id", "loaded_at", feed.problem().alias("problem"))
+    return checked.dropDuplicates(["review_id", "loaded_at"])
 
 
 def review_helpfulness_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +41,21 @@ def epoch_transform_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feed.epoch_rows(read_raw_feed(spark, folder))
 
 
-def _current_prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.prepare(feed.current_reviews(read_raw_feed(spark, folder)))
-
-
 def raw_top_products_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Top products and words from the current version of each raw review."""
-    return ranking.top_products_top_words(_current_prepared(spark, folder))
+    """Top products and words from the current version of each raw review.
+
+    Products are ranked on narrow rows. Texts are read for the winning products only.
+    """
+    raw = read_raw_feed(spark, folder)
+    arrival, keys = ["review_id", "loaded_at"], ranking.KEYS
+    current = feed.current_reviews(raw, ["loaded_at", "product_id", "time_s"])
+    current = cut_lineage(current.select(*arrival, "product_id", epoch_to_year("time_s").alias("review_year")), "current")
+    products = cut_lineage(ranking.top_products(ranking.review_counts(current)).drop("year_rank"), "top-products")
+    # Ten products a year, so they go to every task and no other text is shuffled.
+    few = F.broadcast(products.select(*keys))
+    texts = raw.select(*arrival, "product_id", epoch_to_year("time_s").alias("review_year"), "review_text").join(few, keys, "left_semi")
+    texts = texts.join(current.join(few, keys, "left_semi").select(*arrival), arrival, "left_semi").dropDuplicates(["review_id"])
+    return ranking.words_of_products(products, texts.withColumn("review_text", clean_text("review_text")))
 
 
 def raw_user_appreciation(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,15 @@ def test_loading_accounts_for_every_record(spark, data_root, tmp_path):
             want = (len(own) + n_bad, len(own), n_bad, len({r[2] for r in own}), min(times, default=None), max(times, default=None))
             assert counts == want
     assert found["no-records.csv"][0] == 0 and spark.read.parquet(str(tmp_path / "t")).count() == len(valid)
+
+
+def test_texts_of_other_rows_are_not_shuffled(spark, data_root):
+    from revlens.plans import feed
+
+    folder = os.path.join(data_root, "sf0.001")
+    checked = feed.validate_review_raw(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in checked.splitlines() if "Aggregate" in line or "Exchange" in line]
+    assert shuffles and not any("review_text" in line for line in shuffles)
+    ranked = feed.raw_top_products_top_words(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in ranked.splitlines() if "Scan parquet" in line and "review_text" in line]
+    assert len(scans) == 1 and "summary" not in scans[0] and "BroadcastHashJoin" in ranked
