@@ -254,3 +254,19 @@ def test_candidates_leave_each_query_on_its_own():
         assert set(np.flatnonzero(scores[q] > np.sort(scores[q])[-6])) <= set(np.flatnonzero(alive[q]))
     assert alive[:20].sum(1).max() < 1500 and alive[:20].sum(1).min() < alive[:20].sum(1).max()
     assert alive[20].all() and read[20] == 1  # all scores are tied
+
+
+def test_a_large_group_and_a_near_stranger(spark):
+    # Texts made up for the test: many near copies, and one text that shares much with them but is too different.
+    base = [f"w{k}" for k in range(100)]
+    texts = [" ".join([*base[:k], f"x{k}", *base[k + 1 :]]) for k in range(80)]
+    texts += [" ".join([*base[:88], *(f"y{k}" for k in range(12))]), " ".join([*base[:83], *(f"y{k}" for k in range(17))])]
+    sets = [{tuple(w[k : k + 5]) for k in range(96)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low = min(group[i], group[j])
+                group = [low if g in (group[i], group[j]) else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(rows).collect()} == dict(enumerate(group))
