@@ -45,8 +45,6 @@ _BAND_FACTORS = mix64(np.arange(1001, 1001 + BAND_REGISTERS, dtype=np.uint64)) |
 BROADCAST_IDS = 1 << 21
 # Cells that count how many sets hold a shingle.
 CELLS = 1 << 20
-# Keys over which the members of one part with a common shingle are dealt.
-CELLS_OF_PART = 64
 
 
 def _distinct(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -298,17 +296,13 @@ def _linked_classes(members: DataFrame, own: DataFrame, texts: DataFrame, size:
     apart = parts.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
     apart = cut_lineage(parts.join(apart.select("band"), "band", "left_semi").select("doc_id", "part").distinct(), "apart")
     firsts = cut_lineage(_rare_first(with_ids(texts, apart.select("doc_id")), size, percent).join(apart, "doc_id"), "prefixes")
-    # Only members of different parts are compared: parts meet first, then their members. A
-    # large part is dealt over cells, so no key has all of it.
-    firsts = firsts.withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS_OF_PART)))
-    named = lambda rows, k: rows.select("token", *(F.col(c).alias(c + k) for c in rows.columns if c != "token"))
-    groups = firsts.select("token", "part", "cell").distinct()
-    met = named(groups, "1").join(named(groups, "2"), "token").where("part1 < part2")
+    # A shingle that only one part holds links nothing new.
+    crossing = firsts.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
+    firsts = cut_lineage(firsts.join(crossing.select("token"), "token", "left_semi"), "crossing")
+    one, other = (firsts.select("token", *(F.col(c).alias(c + k) for c in ("doc_id", "place", "n", "part"))) for k in "12")
     # At the first shingle that two sets share, no more can be common than what follows in either.
     most = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
     enough = most * (100 + percent) >= (F.col("n1") + F.col("n2")) * percent
-    for k in "12":
-        met = met.join(named(firsts, k), ["token", "part" + k, "cell" + k])
-    pairs = met.where(enough).select(F.least("doc_id1", "doc_id2").alias("doc_id1"), F.greatest("doc_id1", "doc_id2").alias("doc_id2"))
+    pairs = one.join(other, "token").where((F.col("doc_id1") < F.col("doc_id2")) & (F.col("part1") != F.col("part2")) & enough)
     more = links(pairs.select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")))
     return components(found.unionByName(more)) if more.take(1) else component
