@@ -29,6 +29,9 @@ _STOP[np.frombuffer(b".,;:!?", np.uint8)] = True
 _WIDE_2 = (0x85, 0xA0)
 _WIDE_3 = (0x80, 0x81, 0x9A)
 
+# New pieces encoded together.
+ENCODED = 1 << 13
+
 
 class PieceEncoder:
     """Encodes blocks of texts with a ``tokenizers`` vocabulary file.
@@ -82,7 +85,9 @@ class PieceEncoder:
             begin = starts[missing[first]]
             end = np.append(starts, len(block.data))[missing[first] + 1]
             text = [block.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begin, end, strict=True)]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
+            # An encoding is far larger than its ids, so few exist at once.
+            parts = (text[k : k + ENCODED] for k in range(0, len(text), ENCODED))
+            ids = [x.ids for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             n = np.fromiter(map(len, ids), np.int32, len(ids))
             total = int(n.sum())
             if self.used + total > len(self.ids):
