@@ -9,7 +9,7 @@ count per user on the map side and one small merge per user afterwards.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.values import (
@@ -17,6 +17,7 @@ from revlens.functions.values import (
     helpfulness_ratio,
     helpfulness_ratio_nullable,
 )
+from revlens.operators.feed import arrival_month
 
 # How a review whose votes are missing takes part in the mean.
 ON_INVALID = ("zero", "drop", "null")
@@ -72,6 +73,40 @@ def trusted_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
+def appreciation_history(feed: DataFrame) -> DataFrame:
+    """``(user_id, month, n_reviews, appreciation)``: every user's appreciation at the end of each month that changed it.
+
+    A month is a UTC month of arrival. A user has a row for it if one of their reviews
+    came in, got a newer version or went over to another user. Without reviews left,
+    ``appreciation`` is NULL. Each month's last version of a review adds its ratio to its
+    user and takes the version before it away from whoever had that. The sums are
+    decimals, so taking a ratio away leaves no rounding error behind.
+    """
+    ratio = helpfulness_ratio().cast("decimal(38,18)").alias("ratio")
+    arrivals = feed.select("review_id", "loaded_at", F.to_date(arrival_month("loaded_at")).alias("month"), "user_id", ratio)
+    versions = arrivals.groupBy("review_id", "month").agg(F.max_by(F.struct("user_id", "ratio"), "loaded_at").alias("new"))
+    before = F.lag("new").over(Window.partitionBy("review_id").orderBy("month"))
+    signed = lambda row, sign: F.struct(row["user_id"].alias("user_id"), F.lit(sign).alias("n"), (row["ratio"] * sign).cast("decimal(38,18)").alias("ratio"))
+    changes = versions.withColumn("old", before).select("month", F.inline(F.array(signed(F.col("new"), 1), signed(F.col("old"), -1))))
+    by_month = changes.where(F.col("user_id").isNotNull()).groupBy("user_id", "month").agg(
+        F.sum("n").alias("n"), F.sum("ratio").cast("decimal(38,18)").alias("ratio")
+    )
+    so_far = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n_reviews = F.sum("n").over(so_far)
+    total = F.sum("ratio").over(so_far).cast("double")
+    return by_month.select("user_id", "month", n_reviews.alias("n_reviews"), F.when(n_reviews > 0, total / n_reviews).alias("appreciation"))
+
+
+def appreciation_at(history: DataFrame, month: str) -> DataFrame:
+    """``(user_id, n_reviews, appreciation)`` as it stood at the end of a month (its first day, ``yyyy-MM-dd``).
+
+    ``history`` is a table of :func:`appreciation_history`. Users without reviews by then are left out.
+    """
+    past = history.where(F.col("month") <= F.lit(month).cast("date"))
+    last = past.groupBy("user_id").agg(F.max_by(F.struct("n_reviews", "appreciation"), "month").alias("last"))
+    return last.select("user_id", "last.*").where(F.col("n_reviews") > 0)
+
+
 def review_ratios(feed: DataFrame) -> DataFrame:
     """Ratio of every distinct ``(review_id, loaded_at)`` arrival of the raw feed."""
     return (

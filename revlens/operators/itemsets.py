@@ -61,7 +61,7 @@ def frequent_pairs(likes: DataFrame, min_support: int) -> tuple[DataFrame, DataF
     tagged = kept.join(per_user, "user_id").withColumn("busy", F.col("n_likes") > most)
     n_busy = tagged.groupBy("product_id").agg(F.count_if("busy").alias("n_busy"))
     quiet = tagged.where(~F.col("busy")).join(n_busy, "product_id")
-    pairs = _pairs_of_users(quiet, ("product_id", "n", "n_busy"))
+    pairs = pairs_of_users(quiet, ("product_id", "n", "n_busy"))
     proposed = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n_quiet"))
     proposed = proposed.where(F.col("n_quiet") + F.least("n_busy1", "n_busy2") >= min_support)
     first, second = F.array("product_id1"), F.array("product_id2")
@@ -74,7 +74,7 @@ def frequent_pairs(likes: DataFrame, min_support: int) -> tuple[DataFrame, DataF
     return _supported(candidates, kept.select(F.array("product_id").alias("items"), "user_id"), min_support)
 
 
-def _pairs_of_users(rows: DataFrame, columns: tuple[str, ...], cell: int = CELL) -> DataFrame:
+def pairs_of_users(rows: DataFrame, columns: tuple[str, ...], cell: int = CELL) -> DataFrame:
     """``columns`` of both products, once for each user and pair of products that the user likes.
 
     The likes of a user with more than ``cell`` are dealt by product over the rows and

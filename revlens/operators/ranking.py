@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import split_words
 from revlens.operators.ordering import row_numbers
+from revlens.session import cut_lineage
 
 KEYS = ["review_year", "product_id"]
 
@@ -129,6 +130,39 @@ def distinctive_words(reviews: DataFrame, n_products: int = 10, n_words: int = 5
     return ranked.where(F.col("word_rank") <= n_words).select(*KEYS, "word", "word_count", "year_count", excess, "word_rank")
 
 
+def praise_and_complaints(reviews: DataFrame, n_words: int = 5, min_score: int = 4) -> DataFrame:
+    """Per product, the words that set its good reviews (``min_score`` or more) apart from its bad ones, and the reverse.
+
+    A word leans to the side where it has the larger share of all word occurrences.
+    ``praise_words`` and ``complaint_words`` hold the words that lean furthest, with their
+    counts on that side. The lean is compared as an exact integer; ties go to the larger
+    word. Products without words on both sides have no row.
+    """
+    rated = reviews.dropna(subset=["product_id", "score", "review_text"]).withColumn("good", F.col("score") >= min_score)
+    rows = rated.groupBy("product_id").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
+    words = rated.select("product_id", "good", F.explode(split_words("review_text")).alias("word"))
+    words = words.groupBy("product_id", "word").agg(F.count_if("good").alias("g"), F.count_if(~F.col("good")).alias("b"))
+    words = cut_lineage(words, "leaning-words")
+    sides = words.groupBy("product_id").agg(F.sum("g").alias("all_g"), F.sum("b").alias("all_b")).where("all_g > 0 and all_b > 0")
+    wide = lambda c: F.col(c).cast("decimal(18,0)")
+    lean = wide("g") * wide("all_b") - wide("b") * wide("all_g")
+    leaning = words.join(sides, "product_id").select("product_id", "word", "g", "b", lean.alias("lean"))
+
+    def furthest(side: DataFrame, count: str, name: str) -> DataFrame:
+        # Ranked apart, so that each side keeps only its first words before the shuffle.
+        order = Window.partitionBy("product_id").orderBy(F.desc(F.abs("lean")), F.desc("word"))
+        first = side.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n_words)
+        listed = first.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("place", "word", count))).alias("w"))
+        return listed.select("product_id", F.col("w.word").alias(f"{name}_words"), F.col(f"w.{count}").alias(f"{name}_counts"))
+
+    out = sides.select("product_id").join(rows, "product_id")
+    out = out.join(furthest(leaning.where("lean > 0"), "g", "praise"), "product_id", "left")
+    out = out.join(furthest(leaning.where("lean < 0"), "b", "complaint"), "product_id", "left")
+    lists = [f"{side}_{kind}" for side in ("praise", "complaint") for kind in ("words", "counts")]
+    empty = {"words": F.array().cast("array<string>"), "counts": F.array().cast("array<bigint>")}
+    return out.select("product_id", "n_good", "n_bad", *(F.coalesce(c, empty[c.split("_")[1]]).alias(c) for c in lists))
+
+
 def top_word_maps(reviews: DataFrame, n_words: int = 5) -> DataFrame:
     """``(review_year, product_id, n_rows, top_words)``: rows and a map of the top words per key."""
     words = top_words(word_counts(reviews), n_words).groupBy(*KEYS).agg(

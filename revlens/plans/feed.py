@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens import schema
 from revlens.functions.text import clean_text
 from revlens.functions.values import epoch_to_year
-from revlens.operators import affinity, appreciation, feed, profile, ranking, sequences, transform
+from revlens.operators import affinity, appreciation, backtest, feed, profile, ranking, sequences, transform
 from revlens.session import committed_folders, cut_lineage, scratch_path
 from revlens.sources import arrivals
 from revlens.sources.tables import read_raw_feed
@@ -64,6 +64,26 @@ def raw_user_appreciation(spark: SparkSession, folder: str) -> DataFrame:
     return appreciation.user_appreciation(current, "zero")
 
 
+def write_appreciation_history(spark: SparkSession, raw_feed: DataFrame, table_path: str) -> DataFrame:
+    """Write every user's appreciation by month to a new table and return that table.
+
+    :func:`revlens.operators.appreciation.appreciation_at` looks up any past month in it.
+    """
+    appreciation.appreciation_history(raw_feed).write.parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def appreciation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's appreciation at the end of each month that changed it."""
+    return write_appreciation_history(spark, read_raw_feed(spark, folder), scratch_path(spark, "appreciation-history"))
+
+
+def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Where simple recommendations place each user's latest liked product, which is hidden from them."""
+    current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score", "time_s"])
+    return backtest.backtest(current)
+
+
 def raw_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Affinity groups from the current version of each raw review."""
     current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score"])

@@ -405,6 +405,52 @@ SELECT user_id, list(product_id ORDER BY time_s ASC NULLS LAST, review_id) AS pr
 FROM latest WHERE score >= 4 AND user_id IS NOT NULL GROUP BY user_id
 """
 
+PRODUCT_PRAISE_AND_COMPLAINTS = """
+WITH r AS (SELECT product_id, score >= 4 AS good, review_text FROM review_prepared
+           WHERE product_id IS NOT NULL AND score IS NOT NULL AND review_text IS NOT NULL),
+n AS (SELECT product_id, count(*) FILTER (good) AS n_good, count(*) FILTER (NOT good) AS n_bad FROM r GROUP BY product_id),
+w AS (SELECT product_id, word, count(*) FILTER (good) AS g, count(*) FILTER (NOT good) AS b
+      FROM (SELECT product_id, good, unnest(string_split(review_text, ' ')) AS word FROM r) WHERE word <> '' GROUP BY product_id, word),
+t AS (SELECT product_id, sum(g) AS gs, sum(b) AS bs FROM w GROUP BY product_id HAVING sum(g) > 0 AND sum(b) > 0),
+leaning AS (SELECT product_id, word, g, b, g * bs - b * gs AS lean FROM w JOIN t USING (product_id)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY lean DESC, word DESC) AS up,
+                  row_number() OVER (PARTITION BY product_id ORDER BY lean, word DESC) AS down FROM leaning)
+SELECT product_id, any_value(n_good) AS n_good, any_value(n_bad) AS n_bad,
+       coalesce(list(word ORDER BY up) FILTER (lean > 0 AND up <= 5), []) AS praise_words,
+       coalesce(list(g ORDER BY up) FILTER (lean > 0 AND up <= 5), []) AS praise_counts,
+       coalesce(list(word ORDER BY down) FILTER (lean < 0 AND down <= 5), []) AS complaint_words,
+       coalesce(list(b ORDER BY down) FILTER (lean < 0 AND down <= 5), []) AS complaint_counts
+FROM placed JOIN n USING (product_id) GROUP BY product_id
+"""
+
+# The state of all reviews at the end of every month, and the users for whom it differs from the month before.
+APPRECIATION_HISTORY = f"""
+WITH v AS (SELECT DISTINCT review_id, loaded_at, user_id, {_RATIO} AS ratio, date_trunc('month', loaded_at)::DATE AS arrived FROM review_raw),
+m AS (SELECT month, lead(month) OVER (ORDER BY month) AS next FROM (SELECT DISTINCT arrived AS month FROM v)),
+s AS (SELECT * FROM m JOIN v ON arrived <= month
+      QUALIFY row_number() OVER (PARTITION BY month, review_id ORDER BY loaded_at DESC) = 1),
+changed AS (SELECT user_id, month FROM s WHERE arrived = month
+            UNION SELECT o.user_id, o.next FROM s o JOIN s n ON n.month = o.next AND n.review_id = o.review_id WHERE n.loaded_at > o.loaded_at)
+SELECT c.user_id, c.month, count(s.review_id) AS n_reviews, avg(s.ratio) AS appreciation
+FROM changed c LEFT JOIN s USING (user_id, month) GROUP BY ALL
+"""
+
+BACKTEST_RECOMMENDATIONS = """
+WITH latest AS (SELECT DISTINCT ON (review_id) * FROM review_raw ORDER BY review_id, loaded_at DESC),
+l AS (SELECT user_id AS u, product_id AS p, min((time_s, review_id)) AS f FROM latest WHERE score >= 4 AND time_s IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY f DESC) AS back, count(*) OVER (PARTITION BY u) AS n FROM l),
+k AS (SELECT u, p FROM o WHERE n = 1 OR back > 1),
+t AS (SELECT u, p AS held, n - 1 AS n_known FROM o WHERE n > 1 AND back = 1),
+pop AS (SELECT p, count(*) AS c FROM k GROUP BY p),
+co AS (SELECT a.p, b.p AS q, count(*) AS c FROM k a JOIN k b ON a.u = b.u AND a.p <> b.p GROUP BY ALL),
+popular AS (SELECT u, p, row_number() OVER (PARTITION BY u ORDER BY c DESC, p DESC)::INTEGER AS r
+            FROM (SELECT u, p, c FROM t, pop) x ANTI JOIN k USING (u, p)),
+co_liked AS (SELECT u, p, row_number() OVER (PARTITION BY u ORDER BY c DESC, p DESC)::INTEGER AS r
+             FROM (SELECT t.u, co.q AS p, max(co.c) AS c FROM t JOIN k ON k.u = t.u JOIN co ON co.p = k.p GROUP BY ALL) x ANTI JOIN k USING (u, p))
+SELECT t.u AS user_id, held AS held_out, n_known, a.r AS popular_rank, b.r AS co_liked_rank
+FROM t LEFT JOIN popular a ON a.u = t.u AND a.p = held AND a.r <= 10 LEFT JOIN co_liked b ON b.u = t.u AND b.p = held AND b.r <= 10
+"""
+
 SCRIPTED_TOP_WORDS = f"""
 WITH made AS (SELECT {_YEAR.format(t="time_s")} AS review_year, product_id, review_text FROM review_raw WHERE time_s IS NOT NULL),
 counts AS (SELECT review_year, product_id, w, count(*) AS n

@@ -194,6 +194,11 @@ def similar_products(spark: SparkSession, folder: str) -> DataFrame:
     return itemsets.similar_products(read_prepared(spark, folder))
 
 
+def product_praise_and_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the words that buyers praise it with and those they complain with."""
+    return ranking.praise_and_complaints(read_prepared(spark, folder))
+
+
 def trusted_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's plain mean score, and the mean weighted by its reviewers' appreciation."""
     return appreciation.trusted_ratings(read_prepared(spark, folder))

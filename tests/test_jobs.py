@@ -135,3 +135,22 @@ def test_arrivals_count_once_wherever_the_feed_is_cut(spark, tmp_path):
         merged = feeds.merged_reviews(arrivals.read(spark, table, schema.RAW_FEED))
         found = {r.review_id: (r.score, r.n_arrivals, r.n_months) for r in merged.collect()}
         assert found == {1: (4, 3, 2), 2: (5, 1, 1)}
+
+
+def test_appreciation_of_a_past_month(spark):
+    """Made-up arrivals: one review gets new votes in May, another goes over to a second user."""
+    from revlens.operators.appreciation import appreciation_at, appreciation_history
+
+    rows = [
+        (1, "2010-04-03 00:00:00", "ann", 1, 2),
+        (1, "2010-05-09 00:00:00", "ann", 3, 4),
+        (2, "2010-04-30 23:59:59", "bob", 1, 1),
+        (2, "2010-06-01 00:00:00", "ann", 1, 4),
+    ]
+    feed = spark.createDataFrame(rows, "review_id bigint, loaded_at string, user_id string, helpful_num int, helpful_den int")
+    history = appreciation_history(feed.withColumn("loaded_at", feed.loaded_at.cast("timestamp")))
+    at = lambda month: {tuple(r) for r in appreciation_at(history, month).collect()}
+    assert at("2010-03-01") == set()
+    assert at("2010-04-01") == {("ann", 1, 0.5), ("bob", 1, 1.0)}
+    assert at("2010-05-01") == {("ann", 1, 0.75), ("bob", 1, 1.0)}
+    assert at("2010-06-01") == {("ann", 2, 0.5)}

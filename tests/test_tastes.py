@@ -39,7 +39,7 @@ def test_like_sequences_match_brute_force(spark):
 def test_pairs_of_a_busy_user_are_spread(spark):
     made = [("busy", f"p{k:02}", 40) for k in range(40)] + [("calm", "p01", 2), ("calm", "p07", 2)]
     rows = spark.createDataFrame(made, "user_id string, product_id string, n_likes bigint")
-    pairs = itemsets._pairs_of_users(rows, ("product_id",), cell=5)
+    pairs = itemsets.pairs_of_users(rows, ("product_id",), cell=5)
     found = sorted(map(tuple, pairs.collect()))
     assert found == sorted([*combinations([p for _, p, _ in made[:40]], 2), ("p01", "p07")])
 
