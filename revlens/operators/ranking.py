@@ -82,25 +82,26 @@ def top_words(counts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_products_top_words(
-    reviews: DataFrame, n_products: int = 10, n_words: int = 5, keep_empty: bool = False
+    reviews: DataFrame, n_products: int = 10, n_words: int = 5, keep_empty: bool = False, keep_wordless: bool = True
 ) -> DataFrame:
     """Per year, the top products and the top words of each, as flat rows.
 
-    A kept product without words gives one row with NULL word columns.
+    A top product without words gives one row with NULL word columns, or none
+    if ``keep_wordless`` is off; no other product takes its place.
     """
     products = top_products(review_counts(reviews), n_products).drop("year_rank")
     # The kept keys are at most n_products per year; adaptive execution
     # broadcasts them once their real size is known.
     kept = keyed_reviews(reviews).join(products.select(*KEYS), KEYS, "left_semi")
-    return words_of_products(products, kept, n_words, keep_empty)
+    return words_of_products(products, kept, n_words, keep_empty, keep_wordless)
 
 
 def words_of_products(
-    products: DataFrame, reviews: DataFrame, n_words: int = 5, keep_empty: bool = False
+    products: DataFrame, reviews: DataFrame, n_words: int = 5, keep_empty: bool = False, keep_wordless: bool = True
 ) -> DataFrame:
     """The given products, a row per year and product with ``n_reviews``, with their top words in ``reviews``."""
     words = top_words(word_counts(reviews, keep_empty), n_words)
-    return products.join(words, KEYS, "left").select(
+    return products.join(words, KEYS, "left" if keep_wordless else "inner").select(
         F.col("review_year").cast("int"),
         "product_id",
         F.col("n_reviews").cast("bigint"),
@@ -119,8 +120,9 @@ def distinctive_words(reviews: DataFrame, n_products: int = 10, n_words: int = 5
     products = top_products(review_counts(reviews), n_products).select(*KEYS)
     own = word_counts(keyed_reviews(reviews).join(products, KEYS, "left_semi"))
     year = word_occurrences(reviews).groupBy("review_year", "word").agg(F.count(F.lit(1)).alias("year_count"))
+    year = cut_lineage(year, "year-words")
     in_product = own.groupBy(*KEYS).agg(F.sum("word_count").alias("_p"))
-    in_year = word_occurrences(reviews).groupBy("review_year").agg(F.count(F.lit(1)).alias("_y"))
+    in_year = year.groupBy("review_year").agg(F.sum("year_count").alias("_y"))
     both = own.join(year, ["review_year", "word"]).join(in_product, KEYS).join(in_year, "review_year")
     wide = lambda c: F.col(c).cast("decimal(18,0)")
     over = wide("word_count") * wide("_y") - wide("year_count") * wide("_p")

@@ -311,3 +311,98 @@ def load_csv_stream(spark: SparkSession, lines: DataFrame, table: str, checkpoin
         _write_version(csv_records.invalid(checked), f"{table}/quarantine", batch_id)
 
     _run(lines.writeStream.foreachBatch(step), checkpoint)
+
+
+_SEEN = T.StructType([T.StructField("review_id", T.LongType())])
+# A product's ratings so far: their number and sum, the latest scores, and whether the product is down.
+_RATINGS = T.StructType(
+    [
+        T.StructField("product_id", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("latest", T.ArrayType(T.LongType())),
+        T.StructField("down", T.BooleanType()),
+    ]
+)
+
+
+def _with_drops(rated: DataFrame, before: DataFrame, recent: int, least: int, drop: int) -> DataFrame:
+    """New ratings with their product's state after each, and ``alert`` where the product goes down.
+
+    The latest ratings before the batch are put in front of the new ones, so it does not matter where batches begin.
+    """
+    last = F.col("i") == F.size("latest") - 1
+    old = before.select("product_id", "n", "total", "down", "latest", F.posexplode("latest").alias("i", "score")).select(
+        "product_id", "score", (F.col("n") - F.size("latest") + F.col("i") + 1).alias("n"),
+        F.when(last, F.col("total")).alias("total"), F.when(last, F.col("down")).alias("was_down"),
+    )
+    new = rated.select("product_id", F.col("score").cast("bigint").alias("score"), "review_id", "loaded_at")
+    # Old ratings have no time or id, so they come first, in their own order.
+    order = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("loaded_at"), F.asc_nulls_first("review_id"), "n")
+    is_new = F.col("review_id").isNotNull()
+    rows = old.unionByName(new, allowMissingColumns=True).select(
+        "product_id", "review_id", "loaded_at", "was_down",
+        (F.coalesce(F.max("n").over(order), F.lit(0)) + F.count_if(is_new).over(order)).alias("n"),
+        (F.coalesce(F.max("total").over(order), F.lit(0)) + F.coalesce(F.sum(F.when(is_new, F.col("score"))).over(order), F.lit(0))).alias("total"),
+        F.collect_list("score").over(order.rowsBetween(1 - recent, 0)).alias("latest"),
+    )
+    now = F.aggregate("latest", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    earlier, n_earlier = F.col("total") - F.col("now"), F.col("n") - recent
+    # earlier / n_earlier - now / recent >= drop, in whole numbers.
+    down = (F.col("n") >= least) & (earlier * recent - F.col("now") * n_earlier >= n_earlier * (drop * recent))
+    rows = rows.withColumn("now", now).withColumn("down", F.coalesce("was_down", down))
+    by_place = Window.partitionBy("product_id").orderBy("n")
+    return rows.withColumns(
+        {
+            "alert": F.col("down") & ~F.coalesce(F.lag("down").over(by_place), F.lit(False)),
+            "recent_mean": F.col("now") / recent,
+            "earlier_mean": F.when(n_earlier > 0, earlier / n_earlier),
+        }
+    ).where(is_new)
+
+
+def watch_rating_drops(
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, recent: int = 10, least: int = 20, drop: int = 1
+) -> None:
+    """Append an alert to ``table/alerts`` whenever a product's latest ratings fall below its earlier ones.
+
+    A product is down while it has ``least`` ratings or more and the mean of its latest
+    ``recent`` is lower than that of all before them by ``drop`` or more; an alert marks
+    the review at which that begins. A review counts once, by its first arrival, and not at
+    all if that has no score. Files must land in order of arrival, with equal times in one file.
+
+    A batch looks up only its own reviews and products, in their buckets. The state kept
+    for a product is a few numbers. The new ratings of one product are read in order by one
+    task, without texts; ``files_per_batch`` of the stream bounds them.
+    """
+    if least <= recent:
+        raise ValueError("least must be larger than recent")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        label = _label(batch_id)
+        first = batch.groupBy("review_id").agg(F.min_by(F.struct("loaded_at", "product_id", "score"), "loaded_at").alias("r"))
+        first = cut_lineage(first.select("review_id", "r.*"), "first-arrivals")
+        seen = arrivals.read(spark, f"{table}/seen", _SEEN)
+        if seen is not None:
+            known = arrivals.lookup(seen.where(F.col("batch") < label), first.select("review_id"))
+            first = cut_lineage(first.join(known, "review_id", "left_anti"), "new-reviews")
+        rated = first.dropna(subset=["review_id", "product_id", "score"])
+        kept = arrivals.read(spark, f"{table}/ratings", _RATINGS)
+        before = spark.createDataFrame([], _RATINGS)
+        if kept is not None:
+            states = arrivals.lookup(kept.where(F.col("batch") < label), rated.select("product_id"))
+            before = states.groupBy("product_id").agg(F.max_by(F.struct("n", "total", "latest", "down"), "batch").alias("s"))
+            before = before.select("product_id", "s.*")
+        rows = cut_lineage(_with_drops(rated, before, recent, least, drop), "ratings")
+        alerts = rows.where("alert").select("product_id", "review_id", "loaded_at", "recent_mean", "earlier_mean")
+        after = rows.groupBy("product_id").agg(F.max_by(F.struct("n", "total", "latest", "down"), "n").alias("s"))
+        alerts.write.mode("overwrite").parquet(f"{table}/alerts/batch={label}")
+        arrivals.write_batch(after.select("product_id", "s.*"), f"{table}/ratings", "product_id", F.lit(label))
+        arrivals.write_batch(first.select("review_id"), f"{table}/seen", "review_id", F.lit(label))
+
+    _run(stream.writeStream.foreachBatch(step), checkpoint)
+
+
+def rating_drops(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts of :func:`watch_rating_drops`."""
+    return spark.read.parquet(f"{table}/alerts").drop("batch")

@@ -231,3 +231,12 @@ def test_six_decimal_text_rounds_exact_value(spark):
     df = spark.createDataFrame([(1 / 128,), (2.5e-6,), (None,)], "v double")
     got = [r[0] for r in df.select(appreciation.format_six_decimals(F.col("v"))).collect()]
     assert got == ["0.007812", "0.000003", None]
+
+
+def test_top_products_without_words_can_be_left_out(spark):
+    rows = [(2010, "silent", ""), (2010, "silent", None), (2010, "praised", "good good tea")]
+    reviews = spark.createDataFrame(rows, "review_year int, product_id string, review_text string")
+    found = lambda **how: {(r.product_id, r.word) for r in ranking.top_products_top_words(reviews, n_products=2, **how).collect()}
+    spoken = {("praised", "good"), ("praised", "tea")}
+    assert found() == spoken | {("silent", None)}
+    assert found(keep_wordless=False) == spoken

@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens import schema
+from revlens.operators.appreciation import appreciation_at, appreciation_history
 from revlens.plans.feed import upsert_by_month
 from revlens.plans.jobs import run_jobs
+from revlens.session import scratch_path
+from revlens.streaming import jobs
 
 
 def _arrival(rid, score, month, day=1, votes=(0, 0)):
@@ -139,8 +143,6 @@ def test_arrivals_count_once_wherever_the_feed_is_cut(spark, tmp_path):
 
 def test_appreciation_of_a_past_month(spark):
     """Made-up arrivals: one review gets new votes in May, another goes over to a second user."""
-    from revlens.operators.appreciation import appreciation_at, appreciation_history
-
     rows = [
         (1, "2010-04-03 00:00:00", "ann", 1, 2),
         (1, "2010-05-09 00:00:00", "ann", 3, 4),
@@ -154,3 +156,33 @@ def test_appreciation_of_a_past_month(spark):
     assert at("2010-04-01") == {("ann", 1, 0.5), ("bob", 1, 1.0)}
     assert at("2010-05-01") == {("ann", 1, 0.75), ("bob", 1, 1.0)}
     assert at("2010-06-01") == {("ann", 2, 0.5)}
+
+
+@pytest.mark.parametrize("files", [[60], [7, 23, 30], [1] * 12 + [48]], ids=len)
+def test_rating_drops_do_not_depend_on_batches(spark, files):
+    """Made-up ratings: one product falls twice, one is steady; the stream stops after its first file."""
+    scores = [5] * 15 + [1] * 6 + [5] * 12 + [1] * 7
+    rows = [(k, "falls", s) for k, s in enumerate(scores)] + [(100 + k, "steady", 4) for k in range(18)]
+    rows += [(0, "falls", 1), (101, "falls", None)]  # later arrivals of known reviews change nothing
+    feed = spark.createDataFrame(
+        [(i, p, s, dt.datetime(2010, 1, 1) + dt.timedelta(hours=k)) for k, (i, p, s) in enumerate(rows)],
+        "review_id bigint, product_id string, score int, loaded_at timestamp",
+    )
+    feed = feed.select(*(F.col(f.name) if f.name in feed.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.RAW_FEED))
+    landing, table, checkpoint = (scratch_path(spark, name) for name in ("landing", "drops", "progress"))
+    start = dt.datetime(2010, 1, 1)
+    for n in files:
+        end = start + dt.timedelta(hours=n)
+        feed.where(F.col("loaded_at").between(start, end - dt.timedelta(seconds=1))).coalesce(1).write.mode("append").parquet(landing)
+        start = end
+        if n == files[0] or n == files[-1]:
+            jobs.watch_rating_drops(spark, jobs.raw_feed_stream(spark, landing, 100), table, checkpoint)
+
+    want, down = [], False
+    for n in range(20, len(scores) + 1):
+        now, before = sum(scores[n - 10 : n]) / 10, sum(scores[: n - 10]) / (n - 10)
+        if before - now >= 1 and not down:
+            want.append((n - 1, now, pytest.approx(before)))
+        down = before - now >= 1
+    got = jobs.rating_drops(spark, table).orderBy("review_id").select("review_id", "recent_mean", "earlier_mean").collect()
+    assert len(want) == 2 and [tuple(r) for r in got] == want
