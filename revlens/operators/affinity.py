@@ -7,41 +7,19 @@ A user likes a product when one of their reviews of it scores 4 or more.
 products; *affinity groups* collect, for each exact shared set ``S``, every
 user in a pair whose intersection is exactly ``S``.
 
-Finding pairs is a set-similarity self-join. A product-keyed self-join
-would emit every pair of likers of each product: for a product liked by a
-tenth of all users that is quadratic in one task. Instead the join uses
-prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), which is exact:
-
-* Order all products by how many users like them, rarest first.
-* Two sets sharing at least ``t`` items share an item among the first
-  ``|L| - t + 1`` items of each set (its *prefix*); in fact the smallest
-  shared item is in both prefixes.
-* Candidate pairs are therefore users sharing a prefix item. Popular
-  products sort last and rarely enter a prefix, so the hot product does not
-  generate pairs at all.
-* A prefix item held by many users is salted: its users are spread over a
-  grid of ``b x b`` cells so no task emits more than a bounded number of
-  candidates, and each pair still meets in exactly one cell.
-* Each set has a signature of fixed size: the bits that its items hash to. Bits
-  that only one side has count items that are not shared, so most candidates that
-  share too little are dropped before any list is read.
-* The rest, one narrow row per pair, is verified against both full sets.
+Finding pairs compares the liked sets of all users, block by block
+(:mod:`revlens.operators.overlaps`). A product that a tenth of all users like makes no
+table of its pairs of likers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators import overlaps
 from revlens.session import cut_lineage
 
-# Upper bound on candidate pairs one salted cell of a prefix item emits.
-MAX_PAIRS_PER_CELL = 2_000_000
-# 64-bit words of a set's signature.
-SIGNATURE_WORDS = 4
-
 
 def like_rows(reviews: DataFrame, min_score: int = 4) -> DataFrame:
     """Review rows that are likes, with a user and a product."""
@@ -118,143 +96,40 @@ def product_liker_counts(reviews: DataFrame, min_likes: int = 3, min_score: int
     )
 
 
-# Width of the zero-padded liker count that prefixes each item key.
-_FREQ_WIDTH = 19
-
-
-def item_key(freq: Column, item: Column) -> Column:
-    """String key ``zero-padded freq || item``: sorts by (freq, item) in code-point order.
-
-    Plain strings let Spark intersect arrays by hashing; arrays of structs
-    would be compared pair by pair.
-    """
-    return F.concat(F.lpad(freq.cast("string"), _FREQ_WIDTH, "0"), item)
-
-
-def key_item(key: Column) -> Column:
-    """The item part of an :func:`item_key`."""
-    return F.substring(key, _FREQ_WIDTH + 1, 1 << 30)
-
-
-def _signature(item: str) -> Column:
-    """Aggregate: the bits that the items of a group hash to."""
-    bit = F.pmod(F.xxhash64(item), F.lit(64 * SIGNATURE_WORDS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
-    parts = [F.bit_or(F.when(F.floor(bit / 64) == k, mask).otherwise(F.lit(0).cast("bigint"))) for k in range(SIGNATURE_WORDS)]
-    return F.array(*parts)
-
-
-def _most_shared(n1: str, bits1: str, n2: str, bits2: str) -> Column:
-    """Upper bound of the items two sets share: each bit of one side alone is an item of its own."""
-
-    def without(n: str, own: str, other: str) -> Column:
-        alone = [F.bit_count(F.get(own, k).bitwiseAND(F.bitwise_not(F.get(other, k)))) for k in range(SIGNATURE_WORDS)]
-        return F.col(n) - sum(alone[1:], alone[0])
-
-    return F.least(without(n1, bits1, bits2), without(n2, bits2, bits1))
-
-
-def baskets(pairs: DataFrame, min_items: int) -> DataFrame:
-    """Per user with at least ``min_items`` likes: item keys sorted rarest first.
-
-    ``items`` holds :func:`item_key` strings of ``(freq, product_id)``;
-    ``freq`` is the number of such users liking the product, so the sort
-    order is the same global order for every user. ``n_items`` is their number
-    and ``bits`` the signature of the set.
-    """
-    n_per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") >= min_items
-    )
-    kept = pairs.join(n_per_user.select("user_id"), "user_id", "left_semi")
-    freq = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq"))
-    items = kept.join(freq, "product_id").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(item_key(F.col("freq"), F.col("product_id")))).alias("items"),
-        _signature("product_id").alias("bits"),
-    )
-    return items.withColumn("n_items", F.size("items"))
-
-
-def candidate_pairs(
-    bask: DataFrame, prefix_len: Column, enough: Callable[[Column, Column, Column], Column], max_pairs_per_cell: int
-) -> DataFrame:
-    """``(user1, user2)``: each pair of users sharing a prefix item and passing ``enough``, once.
-
-    ``enough`` is given both set sizes and the most items that the two can share.
-    """
-    tokens = bask.select("user_id", "n_items", "bits", F.explode(F.slice("items", 1, prefix_len)).alias("token"))
-    sizes = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > 1)
-    # Users per side of a cell, so one cell emits at most about max_pairs_per_cell pairs.
-    per_side = max(1, int((2 * max_pairs_per_cell) ** 0.5))
-    salted = tokens.join(sizes, "token").withColumn(
-        "_b", F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(per_side))).cast("int")
-    )
-    salt = F.pmod(F.xxhash64("user_id"), F.col("_b").cast("long")).cast("int")
-    grid = F.sequence(F.lit(0), F.col("_b") - 1)
-
-    def side(k: str, own: str, other: str) -> DataFrame:
-        named = [F.col(c).alias(c + k) for c in ("n_items", "bits")]
-        return salted.select("token", F.col("user_id").alias("user" + k), *named, salt.alias(own), F.explode(grid).alias(other))
-
-    most = _most_shared("n_items1", "bits1", "n_items2", "bits2")
-    joined = side("1", "_s1", "_s2").join(side("2", "_s2", "_s1"), ["token", "_s1", "_s2"])
-    kept = joined.where((F.col("user1") < F.col("user2")) & enough(F.col("n_items1"), F.col("n_items2"), most))
-    return kept.select("user1", "user2").distinct()
-
-
-def verified_pairs(bask: DataFrame, cands: DataFrame) -> DataFrame:
-    """Candidates with both full item lists and their exact intersection."""
-    b1 = bask.select(F.col("user_id").alias("user1"), F.col("items").alias("_i1"))
-    b2 = bask.select(F.col("user_id").alias("user2"), F.col("items").alias("_i2"))
-    both = cands.join(b1, "user1").join(b2, "user2")
-    return both.withColumn("_common", F.array_intersect("_i1", "_i2"))
+def baskets(liked: DataFrame, min_items: int) -> DataFrame:
+    """``(id, items)``: the sorted liked products of each user with at least ``min_items``."""
+    sets = liked.groupBy(F.col("user_id").alias("id")).agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+    return cut_lineage(sets.where(F.size("items") >= min_items), "baskets")
 
 
 def similar_user_pairs(
     reviews: DataFrame,
     min_score: int = 4,
     min_shared: int = 3,
-    max_pairs_per_cell: int = MAX_PAIRS_PER_CELL,
+    max_pairs_per_cell: int = overlaps.PAIRS_AT_ONCE,
 ) -> DataFrame:
     """``(user1, user2, products, n_shared)`` for users sharing at least ``min_shared`` likes."""
     return pairs_by_likes(likes(reviews, min_score), min_shared, max_pairs_per_cell)
 
 
 def pairs_by_likes(
-    liked: DataFrame, min_shared: int = 3, max_pairs_per_cell: int = MAX_PAIRS_PER_CELL
+    liked: DataFrame, min_shared: int = 3, max_pairs_per_cell: int = overlaps.PAIRS_AT_ONCE
 ) -> DataFrame:
     """:func:`similar_user_pairs` from distinct ``(user_id, product_id)`` likes."""
-    bask = cut_lineage(baskets(liked, min_shared))
-    prefix_len = F.col("n_items") - F.lit(min_shared - 1)
-    candidates = candidate_pairs(bask, prefix_len, lambda n1, n2, most: most >= min_shared, max_pairs_per_cell)
-    return verified_pairs(bask, candidates).where(F.size("_common") >= min_shared).select(
-        "user1",
-        "user2",
-        F.sort_array(F.transform("_common", key_item)).alias("products"),
-        F.size("_common").cast("bigint").alias("n_shared"),
-    )
+    found = overlaps.overlapping_sets(baskets(liked, min_shared), min_shared, pairs_at_once=max_pairs_per_cell)
+    return found.select(F.col("id1").alias("user1"), F.col("id2").alias("user2"), F.col("shared").alias("products"), "n_shared")
 
 
 def pairs_of_users(liked: DataFrame, users: DataFrame, min_shared: int = 3) -> DataFrame:
     """``(user1, user2, products)``: the pairs of :func:`pairs_by_likes` with one of ``users``.
 
     ``liked`` has all distinct likes of the products that these users like; other rows do
-    no harm. Two users who share ``min_shared`` products share one besides the
-    ``min_shared - 1`` that most users like, so those are not joined on. The rest of a
-    pair's products is then looked up by user and product.
+    no harm.
     """
-    own = cut_lineage(liked.join(users.select("user_id").distinct(), "user_id", "left_semi"), "own-likes")
-    near = cut_lineage(liked.join(own.select("product_id").distinct(), "product_id", "left_semi"), "near-likes")
-    likers = near.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    commonest = Window.partitionBy("user_id").orderBy(F.desc("_n"), "product_id")
-    rare = own.join(likers, "product_id").withColumn("_k", F.row_number().over(commonest)).where(F.col("_k") >= min_shared)
-    others = near.select(F.col("user_id").alias("other_id"), "product_id")
-    met = rare.select("user_id", "product_id").join(others, "product_id").where("user_id != other_id")
-    met = met.select("user_id", "other_id").distinct()
-    shared = met.join(own, "user_id").join(others, ["other_id", "product_id"], "left_semi")
-    pair = [F.least("user_id", "other_id").alias("user1"), F.greatest("user_id", "other_id").alias("user2")]
-    # Two changed users meet from both sides; a set holds each product once.
-    found = shared.groupBy(*pair).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    return found.where(F.size("products") >= min_shared)
+    changed = users.select(F.col("user_id").alias("id"), F.lit(True).alias("new")).distinct()
+    sets = baskets(liked, min_shared).join(changed, "id", "left").withColumn("new", F.col("new").isNotNull())
+    found = overlaps.overlapping_sets(cut_lineage(sets, "changed-baskets"), min_shared)
+    return found.select(F.col("id1").alias("user1"), F.col("id2").alias("user2"), F.col("shared").alias("products"))
 
 
 def jaccard_user_pairs(
@@ -262,7 +137,7 @@ def jaccard_user_pairs(
     threshold: tuple[int, int] = (3, 5),
     min_items: int = 3,
     min_score: int = 4,
-    max_pairs_per_cell: int = MAX_PAIRS_PER_CELL,
+    max_pairs_per_cell: int = overlaps.PAIRS_AT_ONCE,
 ) -> DataFrame:
     """``(user1, user2, jaccard)`` for users whose liked sets have Jaccard at least a/b.
 
@@ -271,19 +146,12 @@ def jaccard_user_pairs(
     result is exact: every pair at or above the threshold, each once.
     """
     a, b = threshold
-    bask = cut_lineage(baskets(likes(reviews, min_score), min_items))
-    # A pair with Jaccard >= a/b shares at least ceil(a*|L|/b) items of each set.
-    need = (F.col("n_items") * a + (b - 1)).cast("long") / F.lit(b)
-    prefix_len = F.col("n_items") - F.floor(need).cast("int") + F.lit(1)
-    enough = lambda n1, n2, most: most * (a + b) >= (n1 + n2) * a
-    verified = verified_pairs(bask, candidate_pairs(bask, prefix_len, enough, max_pairs_per_cell))
-    inter = F.size("_common")
-    union = F.size("_i1") + F.size("_i2") - inter
-    jac = inter.cast("double") / union.cast("double")
-    return (
-        verified.where(inter * F.lit(b) >= union * F.lit(a))
-        .select("user1", "user2", jac.alias("jaccard"))
-    )
+    # Sets of n items or more with Jaccard >= a/b share at least a*n/b items.
+    least = max(1, -(-min_items * a // b))
+    sets = baskets(likes(reviews, min_score), min_items)
+    found = overlaps.overlapping_sets(sets, least, threshold, listed=False, pairs_at_once=max_pairs_per_cell)
+    jaccard = F.col("n_shared") / (F.col("n1") + F.col("n2") - F.col("n_shared"))
+    return found.select(F.col("id1").alias("user1"), F.col("id2").alias("user2"), jaccard.alias("jaccard"))
 
 
 def affinity_groups(pairs: DataFrame) -> DataFrame:
@@ -293,10 +161,8 @@ def affinity_groups(pairs: DataFrame) -> DataFrame:
     aggregated partially on the map side, so a set shared by many pairs is
     deduplicated before the one shuffle on the set.
     """
-    members = pairs.select("products", F.explode(F.array("user1", "user2")).alias("user_id"))
-    return members.groupBy("products").agg(
-        F.sort_array(F.collect_set("user_id")).alias("users")
-    ).select("users", "products")
+    members = pairs.groupBy("products").agg(F.collect_set("user1").alias("_u1"), F.collect_set("user2").alias("_u2"))
+    return members.select(F.sort_array(F.array_union("_u1", "_u2")).alias("users"), "products")
 
 
 def group_order() -> list[Column]:

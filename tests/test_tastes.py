@@ -64,6 +64,15 @@ def test_pairs_of_changed_users(spark):
     assert found == {pair: shared for pair, shared in every.items() if {"u3", "u7"} & set(pair)} and found
 
 
+def test_pairs_and_groups_join_no_liked_lists(spark):
+    made = [(f"u{k}", f"p{k // 4}{j}", 5) for k in range(12) for j in range(4)]
+    reviews = spark.createDataFrame(made, "user_id string, product_id string, score int")
+    pairs = affinity.similar_user_pairs(reviews)
+    groups = affinity.affinity_groups(pairs)
+    for found, n in ((pairs, 18), (groups, 3)):
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == n
+
+
 def test_row_code_as_a_table_function(spark):
     def code(time_s, product_id, text):
         if product_id == "bad":
