@@ -14,6 +14,10 @@ table of its pairs of likers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,8 +189,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``(src, dst)`` until the edge set stops changing. Each step is one
     aggregation and one join; rounds grow with the log of the graph size,
     not with its diameter. Edges are checkpointed every round. Edges of a node that
-    has very many stay where they are (:func:`_with_minimum`).
+    has very many stay where they are (:func:`_with_minimum`). Before the first round each task
+    replaces its edges by stars, so dense graphs shuffle little more than their nodes.
     """
+    edges = edges.select("src", "dst").mapInArrow(_stars, "src string, dst string")
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     n_edges = e.count()
@@ -204,6 +210,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.unionByName(roots).distinct()
 
 
+# Edges that a task replaces by stars at once.
+EDGES_AT_ONCE = 1_000_000
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer edges ``(src, dst)`` with the same components: from each node to the first of its component."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += batch.num_rows
+        if n_waiting >= EDGES_AT_ONCE:
+            yield _star_edges(pa.Table.from_batches(waiting))
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield _star_edges(pa.Table.from_batches(waiting))
+
+
+def _star_edges(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
+    one, other = ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(ends.dictionary))
+    while (root[one] != root[other]).any():
+        low = np.minimum(root[one], root[other])
+        # The root of either end joins the lower root; then every node looks up its root's root.
+        np.minimum.at(root, root[one], low)
+        np.minimum.at(root, root[other], low)
+        while (root[root] != root).any():
+            root = root[root]
+    nodes = np.flatnonzero(root != np.arange(len(root)))
+    return pa.RecordBatch.from_arrays([ends.dictionary.take(pa.array(nodes)), ends.dictionary.take(pa.array(root[nodes]))], ["src", "dst"])
+
+
 # A node is heavy if it has more than this share of all edges.
 HEAVY_SHARE = 0.001
 

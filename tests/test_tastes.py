@@ -6,9 +6,10 @@ import os
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity, itemsets, sequences, transform
+from revlens.operators import affinity, itemsets, overlaps, sequences, transform
 from revlens.plans import files
 from revlens.sources.tables import read_lines
 from tests.csv_reference import parse_files
@@ -69,10 +70,38 @@ def test_pairs_and_groups_join_no_liked_lists(spark):
     reviews = spark.createDataFrame(made, "user_id string, product_id string, score int")
     pairs = affinity.similar_user_pairs(reviews)
     groups = affinity.affinity_groups(pairs)
-    for found, n in ((pairs, 18), (groups, 3)):
+    lines = affinity.affinity_group_lines(groups)
+    for found, n in ((pairs, 18), (groups, 3), (lines, 3)):
         assert "Join" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == n
 
 
+def test_overlaps_do_not_depend_on_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    sets = {f"s{k}": sorted({f"i{min(draw.integers(0, 30, 2))}" for _ in range(draw.integers(1, 12))}) for k in range(60)}
+    new = {s: bool(draw.integers(0, 2)) for s in sets}
+    table = spark.createDataFrame([(s, i, new[s]) for s, i in sets.items()], "id string, items array<string>, new boolean")
+    want = {}
+    for a, b in combinations(sorted(sets), 2):
+        shared = sorted(set(sets[a]) & set(sets[b]))
+        if len(shared) >= 3 and (new[a] or new[b]):
+            want[a, b] = (len(sets[a]), len(sets[b]), len(shared), shared)
+    for block_items, at_once in ((20_000, 1 << 21), (20, 100), (5, 1)):
+        monkeypatch.setattr(overlaps, "BLOCK_ITEMS", block_items)
+        found = overlaps.overlapping_sets(table, 3, pairs_at_once=at_once).collect()
+        assert len(found) == len(want) and {(r.id1, r.id2): tuple(r)[2:] for r in found} == want
+
+
+def test_dense_edges_become_stars():
+    ends = [(f"u{a}", f"u{b}") for a, b in combinations(range(40), 2) if a % 4 == b % 4] + [("v1", "v2"), ("v3", "v2")]
+    batch = pa.RecordBatch.from_arrays([pa.array(e) for e in zip(*ends, strict=True)], ["src", "dst"])
+    (stars,) = affinity._stars(iter([batch]))
+    found = {}
+    for src, dst in zip(*stars.to_pydict().values(), strict=True):
+        found.setdefault(dst, {dst}).add(src)
+    want = [{f"u{k}" for k in range(r, 40, 4)} for r in range(4)] + [{"v1", "v2", "v3"}]
+    assert stars.num_rows == 38 and all(w in found.values() for w in want) and len(found) == 5
+
+
 def test_row_code_as_a_table_function(spark):
     def code(time_s, product_id, text):
         if product_id == "bad":
