@@ -21,7 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity
+from revlens.operators import affinity, overlaps
 from revlens.session import cut_lineage
 
 # Likes of one user that are paired under one key.
@@ -135,16 +135,15 @@ def similar_products(reviews: DataFrame, k: int = 10, min_shared: int = 3) -> Da
     pairs with fewer than ``min_shared`` common users don't count. Ties go to the
     larger id.
     """
-    likes = cut_lineage(affinity.likes(reviews), "likes")
-    pairs, _ = frequent_pairs(likes, min_shared)
-    n_users = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    both = pairs.select("support", F.explode(F.array("items", F.reverse("items"))).alias("items")).select(
-        F.get("items", 0).alias("product_id"), F.get("items", 1).alias("similar_id"), F.col("support").alias("n_shared")
-    )
-    both = both.join(n_users, "product_id").join(n_users.select(F.col("product_id").alias("similar_id"), F.col("n").alias("n2")), "similar_id")
-    similarity = F.col("n_shared") / (F.col("n") + F.col("n2") - F.col("n_shared"))
+    likers = affinity.likes(reviews).groupBy(F.col("product_id").alias("id")).agg(F.sort_array(F.collect_list("user_id")).alias("items"))
+    likers = cut_lineage(likers.where(F.size("items") >= min_shared), "likers")
+    pairs = overlaps.overlapping_sets(likers, min_shared, listed=False)
+    # Each product of a pair ranks the other.
+    both = pairs.select("n1", "n2", "n_shared", F.explode(F.array(F.struct("id1", "id2"), F.struct(F.col("id2").alias("id1"), F.col("id1").alias("id2")))).alias("p"))
+    similarity = F.col("n_shared") / (F.col("n1") + F.col("n2") - F.col("n_shared"))
+    both = both.select(F.col("p.id1").alias("product_id"), F.col("p.id2").alias("similar_id"), "n_shared", similarity.alias("similarity"))
     best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), F.desc("similar_id"))
-    ranked = both.withColumn("similarity", similarity).withColumn("similarity_rank", F.row_number().over(best))
+    ranked = both.withColumn("similarity_rank", F.row_number().over(best))
     return ranked.where(F.col("similarity_rank") <= k).select(
         "product_id", "similar_id", "n_shared", "similarity", "similarity_rank"
     )

@@ -102,6 +102,16 @@ def test_dense_edges_become_stars():
     assert stars.num_rows == 38 and all(w in found.values() for w in want) and len(found) == 5
 
 
+def test_similar_products_join_no_users(spark):
+    made = [(f"u{k}", p, 5) for k in range(5) for p in "abc"] + [("u9", "a", 4), ("u1", "d", 5)]
+    reviews = spark.createDataFrame(made, "user_id string, product_id string, score int")
+    found = itemsets.similar_products(reviews)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "c", 5, 5 / 6, 1), ("a", "b", 5, 5 / 6, 2), ("b", "c", 5, 1.0, 1), ("b", "a", 5, 5 / 6, 2), ("c", "b", 5, 1.0, 1), ("c", "a", 5, 5 / 6, 2)
+    }
+
+
 def test_row_code_as_a_table_function(spark):
     def code(time_s, product_id, text):
         if product_id == "bad":
