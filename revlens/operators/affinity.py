@@ -145,8 +145,8 @@ def jaccard_user_pairs(
 ) -> DataFrame:
     """``(user1, user2, jaccard)`` for users whose liked sets have Jaccard at least a/b.
 
-    ``threshold`` is the fraction ``(a, b)``, kept as integers so prefix
-    lengths are exact. Only users with ``min_items`` likes take part. The
+    ``threshold`` is the fraction ``(a, b)``, kept as integers so that
+    comparing is exact. Only users with ``min_items`` likes take part. The
     result is exact: every pair at or above the threshold, each once.
     """
     a, b = threshold
@@ -192,7 +192,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     has very many stay where they are (:func:`_with_minimum`). Before the first round each task
     replaces its edges by stars, so dense graphs shuffle little more than their nodes.
     """
-    edges = edges.select("src", "dst").mapInArrow(_stars, "src string, dst string")
+    # Both ends get one type, and edges without an end are dropped.
+    edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = edges.mapInArrow(_stars, edges.schema)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     n_edges = e.count()
