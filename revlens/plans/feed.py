@@ -127,7 +127,7 @@ def count_tilde_values(spark: SparkSession, folder: str) -> DataFrame:
     return profile.count_containing(read_raw_feed(spark, folder), "~")
 
 
-def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str) -> DataFrame:
+def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str, compact_every: int | None = None) -> DataFrame:
     """Merge the arrivals that are not yet stored into a review table.
 
     Every UTC month of arrival is a batch. ``merged`` under ``table_path`` records how many
@@ -135,6 +135,9 @@ def upsert_by_month(spark: SparkSession, raw_feed: DataFrame, table_path: str) -
     rows now is merged again: those of its arrivals that ``arrivals`` lacks are added. So a
     later run, or one after a stop, also finds rows that came late into an old month, and
     reads no text of the months that have not changed.
+
+    ``compact_every`` has no effect: it is still taken so that older calls work, but months
+    are stored as partitions, which are not compacted.
     """
     by_month = raw_feed.withColumn("batch", F.date_format(feed.arrival_month("loaded_at"), "yyyy-MM-dd"))
     key = ["review_id", "loaded_at"]
