@@ -5,9 +5,10 @@ compared with arrays. So a set is shuffled once per block, however many others i
 and no candidate pair is ever shuffled: besides the sets, only found pairs leave a cell.
 The number of blocks grows with the square root of all items, and so do the items of a cell.
 
-In a cell, the sets that hold an item are listed once. Reading these lists for a few
-sets at a time counts what they share with every other set. This is exact for
-items in very many sets too: they add to the counting, but to no table.
+Two sets that share ``least`` items also share one that is not among the ``least - 1`` most
+frequent of either. So in a cell only the lists of sets for such rarer items are read, a few sets
+at a time, and the pairs met there are compared in full. This is exact, and an item in
+very many sets costs little, as it is among the most frequent of nearly all of them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 # A table of n items is dealt into the square root of n / BLOCK_ITEMS blocks.
 BLOCK_ITEMS = 20_000
-# Pairs of sets whose shared items are counted at once.
+# Pairs of sets that are met at once, once for each rarer item that they share.
 PAIRS_AT_ONCE = 1 << 21
+# Slots that tell which items a set may hold, for all sets of a cell.
+HELD_SLOTS = 1 << 23
 # Found pairs that leave a cell as one batch.
 BATCH_PAIRS = 50_000
 
@@ -81,14 +84,14 @@ def _pairs_of_cell(cell: pa.Table, least: int, jaccard: tuple[int, int], listed:
         meetings = [(new, np.ones(len(ids), bool))]
     else:
         meetings = [(first & new, ~first), (first & ~new, ~first & new)]
+    rarest = _rarest(items, starts, sizes, least)
+    keys = np.sort(np.repeat(np.arange(len(ids)) * len(names), sizes) + items)
+    # Most items that a set does not hold are told by one look here.
+    held = np.zeros(HELD_SLOTS, bool)
+    held[keys % HELD_SLOTS] = True
     found, n_found = [], 0
     for ones, others in meetings:
-        for one, other, shared, item in _overlaps(items, starts, sizes, np.flatnonzero(ones), np.flatnonzero(others), len(names), least, jaccard, at_once):
-            if same_block:
-                # Two new sets meet twice, and each set meets itself.
-                once = (one < other) | ((one > other) & ~new[other])
-                item = item[np.repeat(once, shared)]
-                one, other, shared = one[once], other[once], shared[once]
+        for one, other, shared, item in _overlaps(items, starts, sizes, rarest, keys, held, np.flatnonzero(ones), np.flatnonzero(others), new if same_block else None, len(names), least, jaccard, at_once):
             found.append((np.minimum(one, other), np.maximum(one, other), shared, item))
             n_found += len(one)
             if n_found >= BATCH_PAIRS:
@@ -98,40 +101,64 @@ def _pairs_of_cell(cell: pa.Table, least: int, jaccard: tuple[int, int], listed:
         yield _batch(found, ids, sizes, names, listed)
 
 
-def _overlaps(items, starts, sizes, ones, others, n_names, least, jaccard, at_once):
-    """``(one, other, n_shared, items)`` for a few of ``ones`` at a time; ``items`` holds the shared ones, pair after pair."""
+def _rarest(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each set without its ``least - 1`` most frequent items: items, starts and sizes.
+
+    Of ``least`` items that two sets share, the rarest is left in both.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    by_count = np.lexsort((items, np.bincount(items)[items], owner))
+    place = np.arange(len(items)) - np.repeat(starts, sizes)
+    left = np.maximum(sizes - least + 1, 0)
+    return items[by_count[place < np.repeat(left, sizes)]], np.cumsum(left) - left, left
+
+
+def _overlaps(items, starts, sizes, rarest, keys, held, ones, others, twice, n_names, least, jaccard, at_once):
+    """``(one, other, n_shared, items)`` for a few of ``ones`` at a time; ``items`` holds the shared ones, pair after pair.
+
+    ``twice`` marks the sets that are in ``ones`` and ``others``, if any are.
+    """
     if not len(ones) or not len(others):
         return
-    # The sets of ``others`` that hold each item, item after item.
-    held = items[_ranges(starts[others], sizes[others])]
-    holders = np.repeat(np.arange(len(others)), sizes[others])[np.argsort(held, kind="stable")]
-    n_holders = np.bincount(held, minlength=n_names)
+    rare, rare_starts, rare_sizes = rarest
+    # The sets of ``others`` that hold each item among their rarest, item after item.
+    listed = rare[_ranges(rare_starts[others], rare_sizes[others])]
+    holders = np.repeat(others, rare_sizes[others])[np.argsort(listed, kind="stable")]
+    n_holders = np.bincount(listed, minlength=n_names)
     first_holder = np.cumsum(n_holders) - n_holders
-    at = _ranges(starts[ones], sizes[ones])
-    ends = np.cumsum(sizes[ones])
-    met = np.concatenate(([0], np.cumsum(n_holders[items[at]])))[ends]
+    own = rare[_ranges(rare_starts[ones], rare_sizes[ones])]
+    owner = np.repeat(ones, rare_sizes[ones])
+    met = np.cumsum(n_holders[own])
     a, b = jaccard
     begin = 0
-    while begin < len(ones):
+    while begin < len(own):
+        # Items of one set stay together, so that a pair is met in one step only.
         before = met[begin - 1] if begin else 0
-        end = min(begin + max(1, at_once // len(others)), max(begin + 1, int(np.searchsorted(met, before + at_once, "right"))))
-        few = ones[begin:end]
-        own = items[at[ends[begin] - sizes[few[0]] : ends[end - 1]]]
-        n = n_holders[own]
-        row = np.repeat(np.arange(len(few)), sizes[few])
-        pair = np.repeat(row * len(others), n) + holders[_ranges(first_holder[own], n)]
-        counts = np.bincount(pair)
-        hit = counts[pair] >= least
-        pair, item = pair[hit], np.repeat(own, n)[hit]
-        if a:
-            both = sizes[few[pair // len(others)]] + sizes[others[pair % len(others)]]
-            hit = counts[pair] * (a + b) >= both * a
-            pair, item = pair[hit], item[hit]
-        # Equal pairs keep the order of their items.
-        order = np.argsort(pair, kind="stable")
-        pair, shared = np.unique(pair[order], return_counts=True)
-        yield few[pair // len(others)], others[pair % len(others)], shared, item[order]
+        end = max(begin + 1, int(np.searchsorted(met, before + at_once, "right")))
+        end = int(np.searchsorted(owner, owner[end - 1], "right")) if end < len(own) else end
+        n = n_holders[own[begin:end]]
+        one, other = np.repeat(owner[begin:end], n), holders[_ranges(first_holder[own[begin:end]], n)]
         begin = end
+        if twice is not None:
+            # Two such sets meet twice, and each meets itself.
+            once = (one < other) | ((one > other) & ~twice[other])
+            one, other = one[once], other[once]
+        pair = np.sort(one * len(sizes) + other)
+        pair = pair[np.diff(pair, prepend=-1) > 0]
+        for low in range(0, len(pair), max(1, at_once // 8)):
+            one, other = np.divmod(pair[low : low + max(1, at_once // 8)], len(sizes))
+            # The items of the smaller set are looked up in the larger.
+            small, large = np.where(sizes[one] <= sizes[other], (one, other), (other, one))
+            item = items[_ranges(starts[small], sizes[small])]
+            wanted = np.repeat(large * n_names, sizes[small]) + item
+            at = np.repeat(np.arange(len(one)), sizes[small])
+            maybe = np.flatnonzero(held[wanted % HELD_SLOTS])
+            maybe = maybe[np.bincount(at[maybe], minlength=len(one))[at[maybe]] >= least]
+            place = np.minimum(np.searchsorted(keys, wanted[maybe]), len(keys) - 1)
+            hit = maybe[keys[place] == wanted[maybe]]
+            shared = np.bincount(at[hit], minlength=len(one))
+            enough = (shared >= least) & (shared * (a + b) >= (sizes[one] + sizes[other]) * a)
+            yield one[enough], other[enough], shared[enough], item[hit[enough[at[hit]]]]
 
 
 def _batch(found, ids: pa.Array, sizes: np.ndarray, names: pa.Array, listed: bool) -> pa.RecordBatch:

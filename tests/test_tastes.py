@@ -157,3 +157,15 @@ def test_texts_of_other_rows_are_not_shuffled(spark, data_root):
     ranked = feed.raw_top_products_top_words(spark, folder)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in ranked.splitlines() if "Scan parquet" in line and "review_text" in line]
     assert len(scans) == 1 and "summary" not in scans[0] and "BroadcastHashJoin" in ranked
+
+
+def test_items_in_every_set_meet_no_pairs():
+    # Made-up sets of two items that all hold and one of their own: only the last two share three.
+    sizes = np.full(5000, 3)
+    items = np.stack([np.zeros(5000, int), np.ones(5000, int), np.minimum(np.arange(2, 5002), 5000)], 1).ravel()
+    rare, _, left = overlaps._rarest(items, np.arange(5000) * 3, sizes, 3)
+    assert (left == 1).all() and (rare == items[2::3]).all()
+    ids = [f"s{k:04}" for k in range(5000)]
+    cell = pa.table({"id": ids, "items": [[f"i{i:04}" for i in own] for own in items.reshape(-1, 3)], "row": [0] * 5000, "column": [0] * 5000, "new": [True] * 5000, "first": [True] * 5000})
+    (found,) = overlaps._pairs_of_cell(cell, 3, (0, 1), True, 1000)
+    assert found.to_pylist() == [{"id1": "s4998", "id2": "s4999", "n1": 3, "n2": 3, "n_shared": 3, "shared": ["i0000", "i0001", "i5000"]}]
