@@ -6,20 +6,20 @@ generation; no Python runs per row.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The 32 ASCII punctuation characters, deleted by cleaning.
-ASCII_PUNCTUATION = string.punctuation
+_PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 
 # A maximal run of letters or digits: runs of four or more are kept, shorter
 # runs are deleted. Java regex, as Spark evaluates it.
 _SHORT_WORD = r"([\p{L}\p{N}]{4,})|[\p{L}\p{N}]{1,3}"
 # White space stripped from both ends of a cleaned text: tab to carriage
 # return, U+001C to U+001F, U+0085 and the Unicode separators.
-_EDGE_SPACE = r"^[\x09-\x0d\x1c-\x1f\x85\p{Z}]+|[\x09-\x0d\x1c-\x1f\x85\p{Z}]+\z"
+_EDGE_SPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 
 def _col(c) -> Column:
@@ -28,7 +28,7 @@ def _col(c) -> Column:
 
 def strip_punctuation(c) -> Column:
     """Delete the ASCII punctuation characters, so ``don't`` becomes ``dont``."""
-    return F.translate(_col(c), ASCII_PUNCTUATION, "")
+    return F.regexp_replace(_col(c), _PUNCTUATION, "")
 
 
 def drop_short_words(c, min_len: int = 4) -> Column:
@@ -45,7 +45,7 @@ def squeeze_spaces(c) -> Column:
 
     Inner newlines and tabs stay; only the space character is squeezed.
     """
-    return F.regexp_replace(F.regexp_replace(_col(c), " +", " "), _EDGE_SPACE, "")
+    return F.btrim(F.regexp_replace(_col(c), "  +", " "), F.lit(_EDGE_SPACE))
 
 
 def clean_text(c) -> Column:
