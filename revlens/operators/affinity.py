@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,38 +187,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) on an edge DataFrame
-    ``(src, dst)`` until the edge set stops changing. Each step is one
-    aggregation and one join; rounds grow with the log of the graph size,
+    ``(src, dst)`` until every edge leads to the smallest node of its component. Each step
+    is one aggregation and one join; rounds grow with the log of the graph size,
     not with its diameter. Edges are checkpointed every round. Edges of a node that
-    has very many stay where they are (:func:`_with_minimum`). Before the first round each task
-    replaces its edges by stars, so dense graphs shuffle little more than their nodes.
+    has very many stay where they are (:func:`_with_minimum`). Before the first round and after
+    each, every task replaces its edges by stars. So dense graphs shuffle little more than their
+    nodes, and edges that are few or nearly stars need no round or one.
     """
     # Both ends get one type, and edges without an end are dropped.
-    edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    edges = edges.mapInArrow(_stars, edges.schema)
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    e = cut_lineage(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    n_edges = e.count()
-    while True:
-        small = cut_lineage(_small_star(_large_star(e, n_edges), n_edges))
-        n_small = small.count()
-        # Both are sets; equal sizes and no new edge mean the same set.
-        same = n_small == n_edges and small.exceptAll(e).limit(1).count() == 0
-        e, n_edges = small, n_small
-        if same:
-            break
-    # After convergence every edge points from a node to its component's minimum.
+    edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    e = cut_lineage(_starred(edges.mapInArrow(_stars, edges.schema)))
+    while not _all_stars(e):
+        n_edges = e.count()
+        e = cut_lineage(_starred(_small_star(_large_star(e, n_edges), n_edges)))
+    # Now every edge points from a node to its component's minimum.
     labels = e.select(F.col("u").alias("user_id"), F.col("v").alias("component_id"))
     roots = e.select(F.col("v").alias("user_id"), F.col("v").alias("component_id"))
     return labels.unionByName(roots).distinct()
 
 
+def _starred(edges: DataFrame) -> DataFrame:
+    """The edges, each once, dealt anew and replaced by the stars of each task."""
+    return edges.distinct().mapInArrow(_stars, edges.schema)
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one ``v`` only, which is no other edge's ``u``."""
+    ends = edges.select(F.col("u").alias("node"), "v").unionByName(edges.select(F.col("v").alias("node"), "v"))
+    # A root meets itself only; a node of a star meets one root.
+    return ends.groupBy("node").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where("lo < hi").isEmpty()
+
+
 # Edges that a task replaces by stars at once.
 EDGES_AT_ONCE = 1_000_000
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fewer edges ``(src, dst)`` with the same components: from each node to the first of its component."""
+    """Fewer edges with the same components: from each node to the smallest of its component."""
     waiting, n_waiting = [], 0
     for batch in batches:
         waiting.append(batch)
@@ -230,9 +236,12 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _star_edges(edges: pa.Table) -> pa.RecordBatch:
-    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
-    one, other = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays(edges.column(0).chunks + edges.column(1).chunks).dictionary_encode()
+    # Nodes are numbered in order, so that a smaller number is a smaller node.
+    order = pc.sort_indices(ends.dictionary)
+    nodes, number = ends.dictionary.take(order), np.argsort(order.to_numpy())
+    one, other = number[ends.indices.to_numpy()].reshape(2, -1)
+    root = np.arange(len(nodes))
     while (root[one] != root[other]).any():
         low = np.minimum(root[one], root[other])
         # The root of either end joins the lower root; then every node looks up its root's root.
@@ -240,8 +249,8 @@ def _star_edges(edges: pa.Table) -> pa.RecordBatch:
         np.minimum.at(root, root[other], low)
         while (root[root] != root).any():
             root = root[root]
-    nodes = np.flatnonzero(root != np.arange(len(root)))
-    return pa.RecordBatch.from_arrays([ends.dictionary.take(pa.array(nodes)), ends.dictionary.take(pa.array(root[nodes]))], ["src", "dst"])
+    led = np.flatnonzero(root != np.arange(len(root)))
+    return pa.RecordBatch.from_arrays([nodes.take(pa.array(led)), nodes.take(pa.array(root[led]))], edges.column_names)
 
 
 # A node is heavy if it has more than this share of all edges.

@@ -102,6 +102,36 @@ def test_dense_edges_become_stars():
     assert stars.num_rows == 38 and all(w in found.values() for w in want) and len(found) == 5
 
 
+def test_links_that_are_stars_need_no_round(spark, monkeypatch):
+    def no_round(*_):
+        raise AssertionError("nothing is left to do")
+
+    monkeypatch.setattr(affinity, "_large_star", no_round)
+    edges = spark.range(1, 400).select((F.col("id") % 7).alias("src"), (F.col("id") + 6).alias("dst")).repartition(5)
+    found = affinity.connected_components(edges).collect()
+    assert {r.user_id: r.component_id for r in found} == {k: k if k < 7 else (k - 6) % 7 for k in range(406)}
+
+
+def test_components_of_edges_in_many_tasks(spark):
+    draw = np.random.default_rng(3)
+    ends = [(int(a), int(a + 7 * draw.integers(1, 4))) for a in draw.permutation(150)]
+    edges = spark.createDataFrame(ends, "src long, dst long").repartition(40)
+    root = {k: k for pair in ends for k in pair}
+    for _ in root:
+        before = dict(root)
+        for a, b in ends:
+            root[a] = root[b] = min(root[a], root[b])
+        if before == root:
+            break
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = affinity.connected_components(edges).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(found) == len(root) and {r.user_id: r.component_id for r in found} == root
+
+
 def test_similar_products_join_no_users(spark):
     made = [(f"u{k}", p, 5) for k in range(5) for p in "abc"] + [("u9", "a", 4), ("u1", "d", 5)]
     reviews = spark.createDataFrame(made, "user_id string, product_id string, score int")
