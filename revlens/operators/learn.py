@@ -14,10 +14,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators import affinity
+from revlens.operators import affinity, factors
 from revlens.operators.ordering import row_numbers
 from revlens.session import cut_lineage
 
@@ -136,6 +136,7 @@ def recommend(reviews: DataFrame, n: int = 10, rank: int = 16, seed: int = 7) ->
 
     Alternating least squares on the star ratings; ids are mapped to
     consecutive integers by a distributed numbering, not a driver-side index.
+    Every product that a user has not reviewed is scored (:mod:`revlens.operators.factors`).
     """
     rated = reviews.where(
         F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("score").between(1, 5)
@@ -152,22 +153,11 @@ def recommend(reviews: DataFrame, n: int = 10, rank: int = 16, seed: int = 7) ->
         userCol="_u", itemCol="_p", ratingCol="rating", rank=rank, maxIter=10, regParam=0.1,
         coldStartStrategy="drop", seed=seed,
     ).fit(ratings)
-    # Each user needs as many candidates more as they reviewed products. Users are
-    # asked for in groups by the next power of two of that number.
-    reviewed = cut_lineage(
-        ratings.groupBy("_u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("_power")), "reviewed"
+    reviewed = ratings.groupBy(F.col("_u").cast("int").alias("id")).agg(F.collect_list(F.col("_p").cast("int")).alias("known"))
+    asking = cut_lineage(model.userFactors.join(reviewed, "id"), "asking")
+    top = factors.best_items(asking, cut_lineage(model.itemFactors, "products"), n).select(
+        F.col("user").alias("_u"), F.col("item").alias("_p"), F.col("place").alias("rec_rank"), F.col("score").alias("predicted_score")
     )
-    recs = None
-    for row in reviewed.select("_power").distinct().orderBy("_power").collect():
-        group = reviewed.where(F.col("_power") == row["_power"]).select("_u")
-        found = model.recommendForUserSubset(group, n + 2 ** row["_power"])
-        recs = found if recs is None else recs.unionByName(found)
-    recs = recs.select("_u", F.explode("recommendations").alias("r")).select(
-        "_u", F.col("r._p").alias("_p"), F.col("r.rating").alias("predicted_score")
-    )
-    fresh = recs.join(ratings.select("_u", "_p"), ["_u", "_p"], "left_anti")
-    w = Window.partitionBy("_u").orderBy(F.desc("predicted_score"), F.asc("_p"))
-    top = fresh.withColumn("rec_rank", F.row_number().over(w)).where(F.col("rec_rank") <= n)
     return top.join(users, "_u").join(products, "_p").select(
         "user_id", "product_id", F.col("rec_rank").cast("int"), F.col("predicted_score").cast("double")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from revlens import schema
 from revlens.functions.values import parse_int
-from revlens.operators import affinity, itemsets, learn, resize
+from revlens.operators import affinity, factors, itemsets, learn, resize
 from revlens.plans import files, reference_sql
 from revlens.plans.feed import raw_user_appreciation, upsert_by_month
 from revlens.sources.tables import read_prepared
@@ -71,6 +72,41 @@ def test_every_user_gets_all_recommendations(spark):
     assert found.join(spark.createDataFrame(made, "user_id string, product_id string, s int"), ["user_id", "product_id"]).count() == 0
 
 
+def test_best_items_do_not_depend_on_parts(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    users, items = (draw.normal(0, 1, (n, 4)).round(1).astype(np.float32) for n in (30, 90))
+    known = [sorted(draw.choice(90, k % 7, replace=False).tolist()) for k in range(29)] + [list(range(85))]
+    scores = users @ items.T
+    want = {}
+    for user, left_out in enumerate(known):
+        every = sorted((-scores[user, i], i) for i in range(90) if i not in left_out)
+        want[user] = [-s for s, _ in every[:10]]
+    ours = spark.createDataFrame([(k, users[k].tolist(), known[k]) for k in range(30)], "id int, features array<float>, known array<int>")
+    theirs = spark.createDataFrame([(k, items[k].tolist()) for k in range(90)], "id int, features array<float>")
+
+    def check(rows):
+        found = {}
+        for user, item, score in rows:
+            assert item not in known[user] and abs(scores[user, item] - score) < 1e-5
+            found.setdefault(user, []).append(score)
+        assert found.keys() == want.keys() and all(np.allclose(found[u], want[u], atol=1e-5) for u in want)
+
+    for part, at_once in ((1 << 17, 2048), (25, 7)):
+        for name, value in (("PART_USERS", part), ("PART_ITEMS", part), ("USERS_AT_ONCE", at_once), ("ITEMS_AT_ONCE", at_once), ("FIRST_ITEMS", 3)):
+            monkeypatch.setattr(factors, name, value)
+        check(tuple(r)[:3] for r in factors.best_items(ours, theirs, 10).orderBy("user", "place").collect())
+        cell = factors._best_of_cell(ours.toArrow(), theirs.toArrow(), 10)
+        check(zip(*cell.to_pydict().values(), strict=True))
+
+
+def test_recommendations_come_from_one_search(spark):
+    made = [(f"u{u}", f"p{(u + k) % 9}", 1 + (u + k) % 5) for u in range(12) for k in range(3)]
+    found = learn.recommend(spark.createDataFrame(made, "user_id string, product_id string, score int"), n=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Recommend" not in plan and "Union" not in plan and "LeftAnti" not in plan
+    assert found.count() == 12 * 6
+
+
 def test_appreciation_of_the_raw_feed_reads_no_text(spark, data_root):
     plan = raw_user_appreciation(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "review_text" not in plan
