@@ -1,9 +1,9 @@
 """A small gated recurrent language model in NumPy with a class-factored softmax.
 
-A token is one of ``WORDS`` frequent words, in classes of ``PER_CLASS``, or a rare
-word, known only by its class. The output is the chance of the next token's class
-times, for a frequent word, its chance within the class. What a rare word's class
-leaves open is up to the caller.
+A token is one of ``WORDS`` frequent words or one of ``RARE_TOKENS`` that stand for all
+rare words of a kind. Tokens are dealt into classes of ``PER_CLASS``, and those for rare words
+are the last class. The output is the chance of the next token's class times the token's
+chance within it. Which rare word it is, is up to the caller.
 """
 
 from __future__ import annotations
@@ -12,9 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-PER_CLASS, CLASSES, RARE_CLASSES = 64, 64, 64
-WORDS = PER_CLASS * CLASSES
+PER_CLASS = RARE_TOKENS = 64
+WORDS = 64 * PER_CLASS
+TOKENS = WORDS + RARE_TOKENS
+CLASSES = TOKENS // PER_CLASS
 HIDDEN = 24
+# Tokens whose chances are worked out together.
+SCORED_AT_ONCE = 1 << 13
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -25,39 +29,68 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _to_chances(x: np.ndarray) -> None:
+# Scores of at most this size are summed up as they are: their exponentials do not overflow.
+SAFE_SCORE = 80
+
+
+def _largest(weights: np.ndarray) -> float:
+    """No score under these weights is larger, as no part of a state is larger than 1."""
+    return float(np.abs(weights).sum(-1).max())
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """In place; returns the sum of each row."""
+    np.exp(scores, out=scores)
+    return scores @ np.ones(scores.shape[1], np.float32)
+
+
+def _to_chances(scores: np.ndarray, largest: float) -> None:
     """Softmax in place."""
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x *= 1 / x.sum(-1, keepdims=True)
+    if not largest < SAFE_SCORE:
+        scores -= scores.max(-1, keepdims=True)
+    scores *= (1 / _exponentials(scores))[:, None]
 
 
-def _log_chance(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The log of each row's softmax at one place; changes ``x``."""
-    x -= x.max(-1, keepdims=True)
-    own = x[np.arange(len(x)), wanted]
-    np.exp(x, out=x)
-    return own - np.log(x.sum(-1))
+def _log_chance(scores: np.ndarray, wanted: np.ndarray, largest: float) -> np.ndarray:
+    """The log of each row's softmax at one place; changes ``scores``."""
+    if not largest < SAFE_SCORE:
+        scores -= scores.max(-1, keepdims=True)
+    own = scores[np.arange(len(scores)), wanted]
+    return own - np.log(_exponentials(scores))
+
+
+def _by_class(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """Each token's class, the tokens' places in order of class, and the stretch of each class there."""
+    group = (tokens // PER_CLASS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
+    stretches = [(k, slice(low, high)) for k, (low, high) in enumerate(zip([0, *ends], ends, strict=False)) if high > low]
+    return group, np.argsort(group, kind="stable"), stretches
 
 
 class GatedModel:
-    """Parameters: ``inputs`` maps a token straight to what it adds to the three gates."""
+    """Parameters: ``inputs`` maps a token straight to what it adds to the three gates.
 
-    names = ("inputs", "gates", "candidate", "classes", "class_bias", "words", "word_bias")
+    The last column of ``classes`` and ``words`` is added to every score, so the output
+    layer takes states with a last column of ones.
+    """
 
-    def __init__(self, class_counts: np.ndarray, word_counts: np.ndarray, seed: int = 7):
-        """Start from the given token counts, so that an untrained model knows frequencies."""
+    names = ("inputs", "gates", "candidate", "classes", "words")
+
+    def __init__(self, counts: np.ndarray, seed: int = 7):
+        """Start from the counts of all tokens, so that an untrained model knows frequencies."""
+        counts = counts.reshape(CLASSES, PER_CLASS)
         draw = np.random.default_rng(seed)
         small = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-        self.inputs = small(WORDS + RARE_CLASSES, 3 * HIDDEN)
+        self.inputs = small(TOKENS, 3 * HIDDEN)
         self.gates = small(HIDDEN, 2 * HIDDEN)
         self.candidate = small(HIDDEN, HIDDEN)
-        self.classes = np.zeros((CLASSES + RARE_CLASSES, HIDDEN), np.float32)
-        self.class_bias = np.log(class_counts + 0.5).astype(np.float32)
-        self.words = np.zeros((CLASSES, PER_CLASS, HIDDEN), np.float32)
-        self.word_bias = np.log(word_counts.reshape(CLASSES, PER_CLASS) + 0.1).astype(np.float32)
-        # Sums of squared slopes, kept from one call of train to the next.
-        self.memory = {name: np.full(getattr(self, name).shape, 1e-2, np.float32) for name in self.names}
+        self.classes = np.zeros((CLASSES, HIDDEN + 1), np.float32)
+        self.classes[:, -1] = np.log(counts.sum(1) + 0.5)
+        self.words = np.zeros((CLASSES, PER_CLASS, HIDDEN + 1), np.float32)
+        self.words[:, :, -1] = np.log(counts + 0.1)
+        # Sums of squared slopes, kept from one call of train to the next. They start low, so that
+        # words that are seen only a few times still move far enough.
+        self.memory = {name: np.full(getattr(self, name).shape, 1e-5, np.float32) for name in self.names}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, name).ravel() for name in self.names])
@@ -68,27 +101,29 @@ class GatedModel:
             own, values = np.split(values, [int(np.prod(shape))])
             setattr(self, name, own.reshape(shape).astype(np.float32))
 
-    def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and the gates that led to it."""
-        given = self.inputs[token]
-        both = _sigmoid(given[:, : 2 * HIDDEN] + state @ self.gates)
+    def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state after tokens with the rows ``given`` of ``inputs``, and the gates that led to it."""
+        both = state @ self.gates
+        both += given[:, : 2 * HIDDEN]
+        _sigmoid(both)
         keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + (reset * state) @ self.candidate)
-        return new + keep * (state - new), keep, reset, new
+        new = (reset * state) @ self.candidate
+        new += given[:, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, both, new
 
     def log_chances(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log of each token's chance after the given states."""
-        group = np.where(tokens < WORDS, tokens // PER_CLASS, tokens - WORDS + CLASSES)
-        scores = states @ self.classes.T
-        scores += self.class_bias
-        out = _log_chance(scores, group)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            own = order[cuts[k] : cuts[k + 1]]
-            scores = states[own] @ self.words[k].T
-            scores += self.word_bias[k]
-            out[own] += _log_chance(scores, tokens[own] % PER_CLASS)
+        states = _with_ones(states)
+        group, order, stretches = _by_class(tokens)
+        out = _log_chance(states @ self.classes.T, group, _largest(self.classes))
+        states, scores = states[order], np.empty((len(order), PER_CLASS), np.float32)
+        for k, part in stretches:
+            np.matmul(states[part], self.words[k].T, out=scores[part])
+        out[order] += _log_chance(scores, tokens[order] % PER_CLASS, _largest(self.words))
         return out
 
     def score(self, tokens: np.ndarray, at: np.ndarray, first: int, window: int = 32) -> np.ndarray:
@@ -109,14 +144,14 @@ class GatedModel:
                 n = int(np.searchsorted(-size, -t))  # texts longer than t
                 if not n:
                     break
-                state = self.step(state[:n], before[:n])[0]
+                state = self.step(state[:n], self.inputs.take(before[:n], 0))[0]
                 before = tokens[begin[:n] + t]
                 states.append(state)
                 wanted.append(before)
                 rows.append(np.arange(n))
             states, wanted, rows = (np.concatenate(x) for x in (states, wanted, rows))
-            for k in range(0, len(rows), 1 << 14):
-                part = slice(k, k + (1 << 14))
+            for k in range(0, len(rows), SCORED_AT_ONCE):
+                part = slice(k, k + SCORED_AT_ONCE)
                 total += np.bincount(rows[part], self.log_chances(states[part], wanted[part]), len(total))
         out = np.empty(len(total))
         out[order] = total
@@ -132,70 +167,89 @@ class GatedModel:
         for tokens, goes_on in windows:
             lanes, steps = tokens.shape[0], tokens.shape[1] - 1
             state = np.zeros((lanes, HIDDEN), np.float32) if state is None else state * goes_on[:, None]
-            seen = []
+            tokens = tokens.T
+            given = self.inputs.take(tokens[:-1], 0)
+            states, seen = [state], []
             for t in range(steps):
-                before = state
-                state, keep, reset, new = self.step(before, tokens[:, t])
-                seen.append((before, keep, reset, new, state))
-            read, slopes = self._slopes(tokens, seen)
+                state, *gates = self.step(state, given[t])
+                states.append(state)
+                seen.append(gates)
+            read, slopes = self._slopes(tokens, np.stack(states), *(np.stack(x) for x in zip(*seen, strict=True)))
             for name, slope in slopes.items():
-                slope = np.clip(slope / lanes, -1, 1)
-                rows = read if name == "inputs" else slice(None)
-                self.memory[name][rows] += slope * slope
-                getattr(self, name)[rows] -= rate * slope / np.sqrt(self.memory[name][rows])
-
-    def _slopes(self, tokens: np.ndarray, seen: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The tokens read, and each parameter's slope; that of ``inputs`` has only their rows."""
-        lanes, steps = tokens.shape[0], len(seen)
-        out = {name: np.zeros_like(getattr(self, name)) for name in ("words", "word_bias")}
+                slope *= 1 / lanes
+                np.clip(slope, -1, 1, out=slope)
+                values, memory = getattr(self, name), self.memory[name]
+                own = memory.take(read, 0) if name == "inputs" else memory
+                own += slope * slope
+                slope *= rate
+                slope /= np.sqrt(own)
+                if name == "inputs":
+                    memory[read] = own
+                    values[read] = values.take(read, 0) - slope
+                else:
+                    values -= slope
+
+    def _slopes(self, tokens: np.ndarray, states: np.ndarray, both: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The tokens read, and each parameter's slope; that of ``inputs`` has only their rows.
+
+        All arguments have one entry per step first, ``tokens`` and ``states`` one more.
+        """
+        steps, lanes = new.shape[:2]
+        out = {}
         # Output layer, for all steps at once.
-        states = np.concatenate([s[-1] for s in seen])
-        wanted = tokens[:, 1:].T.ravel()
-        group = np.where(wanted < WORDS, wanted // PER_CLASS, wanted - WORDS + CLASSES)
-        error = states @ self.classes.T
-        error += self.class_bias
-        _to_chances(error)
+        after = _with_ones(states[1:].reshape(-1, HIDDEN))
+        wanted = tokens[1:].ravel()
+        group, order, stretches = _by_class(wanted)
+        error = after @ self.classes.T
+        _to_chances(error, _largest(self.classes))
         error[np.arange(len(group)), group] -= 1
-        out["classes"], out["class_bias"] = error.T @ states, error.sum(0)
-        back = error @ self.classes
-        # Frequent words, sorted by class so that each class is one stretch.
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        order = order[: cuts[-1]]
-        own, sorted_states = group[order], states[order]
-        error = self.word_bias[own]
-        stretches = [(k, slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
+        out["classes"] = error.T @ after
+        back = error @ self.classes[:, :HIDDEN]
+        # Tokens within their classes, sorted so that each class is one stretch.
+        after = after.take(order, 0)
+        error = np.empty((len(order), PER_CLASS), np.float32)
         for k, part in stretches:
-            error[part] += sorted_states[part] @ self.words[k].T
-        _to_chances(error)
+            np.matmul(after[part], self.words[k].T, out=error[part])
+        _to_chances(error, _largest(self.words))
         error[np.arange(len(order)), wanted[order] % PER_CLASS] -= 1
-        more = np.empty_like(sorted_states)
+        out["words"] = np.zeros_like(self.words)
+        more = np.empty_like(after)
         for k, part in stretches:
-            out["words"][k] = error[part].T @ sorted_states[part]
-            out["word_bias"][k] = error[part].sum(0)
-            more[part] = error[part] @ self.words[k]
-        back[order] += more
+            np.matmul(error[part].T, after[part], out=out["words"][k])
+            np.matmul(error[part], self.words[k], out=more[part])
+        back[order] += more[:, :HIDDEN]
         back = back.reshape(steps, lanes, HIDDEN)
         # Recurrent layer, from the last step to the first.
+        before, keep, reset = states[:-1], both[:, :, :HIDDEN], both[:, :, HIDDEN:]
+        held = reset * before
+        to_new = (1 - keep) * (1 - new * new)
+        to_gates = both * (1 - both)
+        to_gates[:, :, :HIDDEN] *= before - new
+        to_gates[:, :, HIDDEN:] *= before
         later = np.zeros((lanes, HIDDEN), np.float32)
-        given = np.zeros((steps, lanes, 3 * HIDDEN), np.float32)
+        given = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
         for t in range(steps - 1, -1, -1):
-            before, keep, reset, new, _ = seen[t]
-            later = later + back[t]
-            d_new = later * (1 - keep) * (1 - new * new)
+            later += back[t]
+            gates, d_new = given[t, :, : 2 * HIDDEN], later * to_new[t]
             d_reset = d_new @ self.candidate.T
-            d_keep = later * (before - new) * keep * (1 - keep)
-            gates = given[t, :, : 2 * HIDDEN]
-            gates[:, :HIDDEN] = d_keep
-            gates[:, HIDDEN:] = d_reset * before * reset * (1 - reset)
+            np.multiply(later, to_gates[t, :, :HIDDEN], out=gates[:, :HIDDEN])
+            np.multiply(d_reset, to_gates[t, :, HIDDEN:], out=gates[:, HIDDEN:])
             given[t, :, 2 * HIDDEN :] = d_new
-            later = later * keep + d_reset * reset + gates @ self.gates.T
+            later *= keep[t]
+            d_reset *= reset[t]
+            later += d_reset
+            later += gates @ self.gates.T
         given = given.reshape(-1, 3 * HIDDEN)
-        before, reset = (np.concatenate([s[k] for s in seen]) for k in (0, 2))
-        out["gates"] = before.T @ given[:, : 2 * HIDDEN]
-        out["candidate"] = (reset * before).T @ given[:, 2 * HIDDEN :]
-        read = tokens[:, :-1].T.ravel()
+        out["gates"] = before.reshape(-1, HIDDEN).T @ given[:, : 2 * HIDDEN]
+        out["candidate"] = held.reshape(-1, HIDDEN).T @ given[:, 2 * HIDDEN :]
+        read = tokens[:-1].ravel().astype(np.uint16)
         order = np.argsort(read, kind="stable")
         read, first = np.unique(read[order], return_index=True)
-        out["inputs"] = np.add.reduceat(given[order], first)
+        out["inputs"] = np.add.reduceat(given.take(order, 0), first)
         return read, out
+
+
+def _with_ones(states: np.ndarray) -> np.ndarray:
+    out = np.ones((len(states), HIDDEN + 1), np.float32)
+    out[:, :HIDDEN] = states
+    return out

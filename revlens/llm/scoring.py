@@ -22,14 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.gru import CLASSES, PER_CLASS, RARE_CLASSES, WORDS, GatedModel
+from revlens.llm.gru import RARE_TOKENS, TOKENS, WORDS, GatedModel
 from revlens.llm.textblocks import WORD_WEIGHTS, Block, blocks, mix64, words
 from revlens.session import cut_lineage
 
 # Most words whose counts go to every task (4 MB); the counts of all others are joined.
 FREQUENT = 1 << 18
 ROUNDS = 3
-LANES, STEPS = 128, 24
+LANES, STEPS = 256, 12
 END = np.uint64(0xE0D0F7E87)  # the key of the token that ends a text
 SCORED_TOKENS = 1 << 21
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -44,7 +44,7 @@ def token_keys(block: Block) -> tuple[np.ndarray, np.ndarray]:
         size = np.add.reduceat((WORD_WEIGHTS != 0)[block.data], found.starts, dtype=np.int64)
         last = found.starts + size - 1
         ending = _LOWER[block.data[last]] * np.uint64(256) + _LOWER[block.data[last - (size > 1)]]
-        keys = (keys & ~np.uint64(RARE_CLASSES - 1)) | (mix64(ending) & np.uint64(RARE_CLASSES - 1))
+        keys = (keys & ~np.uint64(RARE_TOKENS - 1)) | (mix64(ending) & np.uint64(RARE_TOKENS - 1))
     return np.insert(keys, found.texts[1:], END), found.texts + np.arange(block.n + 1)
 
 
@@ -92,7 +92,7 @@ class Vocabulary:
 
     def tokens(self, keys: np.ndarray, place: np.ndarray) -> np.ndarray:
         own = np.where(place >= 0, self.token[place], -1)
-        return np.where(own >= 0, own, WORDS + (keys & np.uint64(RARE_CLASSES - 1)).astype(np.int64))
+        return np.where(own >= 0, own, WORDS + (keys & np.uint64(RARE_TOKENS - 1)).astype(np.int64))
 
 
 def read_vocabulary(counts: DataFrame) -> tuple[Vocabulary, GatedModel, int]:
@@ -117,20 +117,19 @@ def read_vocabulary(counts: DataFrame) -> tuple[Vocabulary, GatedModel, int]:
     if place >= WORDS:  # the model always knows the end
         rank[place], rank[WORDS - 1] = WORDS - 1, place
     token = np.where(rank < WORDS, rank, -1)
-    by_class = F.col("key").bitwiseAND(RARE_CLASSES - 1).alias("group")
-    sums = np.zeros((2, RARE_CLASSES))
+    by_class = F.col("key").bitwiseAND(RARE_TOKENS - 1).alias("group")
+    sums = np.zeros((2, RARE_TOKENS))
     for row in counts.groupBy(by_class).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("n")).collect():
         sums[:, row["group"]] = row["c"], row["n"]
     n_tokens, n_distinct = int(sums[0].sum()), int(sums[1].sum())
     known = token >= 0
-    group = (keys[known] & np.uint64(RARE_CLASSES - 1)).astype(np.int64)
-    sums -= [np.bincount(group, c[known], RARE_CLASSES), np.bincount(group, c[known] > 0, RARE_CLASSES)]
-    word_counts = np.zeros(WORDS)
-    word_counts[token[known]] = c[known]
-    class_counts = np.concatenate([word_counts.reshape(CLASSES, PER_CLASS).sum(1), sums[0]])
+    group = (keys[known] & np.uint64(RARE_TOKENS - 1)).astype(np.int64)
+    sums -= [np.bincount(group, c[known], RARE_TOKENS), np.bincount(group, c[known] > 0, RARE_TOKENS)]
+    of_tokens = np.concatenate([np.zeros(WORDS), sums[0]])
+    of_tokens[token[known]] = c[known]
     order = np.argsort(keys)
     vocabulary = Vocabulary(keys[order], c[order], token[order], sums[0] + 0.1 * (sums[1] + 1), n_tokens + 0.1 * (n_distinct + 1))
-    return vocabulary, GatedModel(class_counts, word_counts), n_tokens
+    return vocabulary, GatedModel(of_tokens), n_tokens
 
 
 def _windows(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -171,7 +170,7 @@ def train(documents: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> Ga
                 tokens = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).astype(np.int64)
                 if len(tokens) > 1:
                     if own is None:
-                        own = GatedModel(np.zeros(CLASSES + RARE_CLASSES), np.zeros(WORDS))
+                        own = GatedModel(np.zeros(TOKENS))
                         own.load(start.value.flat())
                     own.train(_windows(tokens))
                     seen += len(tokens)

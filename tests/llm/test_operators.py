@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revlens.llm import (
-    decontaminate, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls,
+    decontaminate, gru, languages, licenses, neardup, packing, scoring, sequences, tokencounts, topk, urls,
 )
 from revlens.llm.queries import vocabulary
 from revlens.llm.textblocks import blocks
@@ -173,6 +173,21 @@ def test_a_single_training_document_teaches_the_network(spark):
     assert held.score > held.base_score + 0.1 * held.n_tokens
 
 
+def test_words_seen_a_few_hundred_times_teach_the_network(spark):
+    # Texts made up for the test: each of 300 words always has the same word after it.
+    text = "array_join(transform(sequence(0, 59), i -> concat('w', (id * 7 + i) % 300)), ' ')"
+    rows = spark.range(0, 600, 1, 2).select(F.col("id").alias("doc_id"), F.expr(text).alias("text"))
+    held = scoring.score_documents(rows, F.col("doc_id") % 10 == 0).where("held_out")
+    assert held.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -1
+
+
+def test_scores_do_not_overflow():
+    # Weights this large need the highest score of each row taken off first.
+    scores = np.array([[300, 299, 0], [-400, -400, -400]], np.float32)
+    found = gru._log_chance(scores.copy(), np.array([1, 2]), gru._largest(scores))
+    assert np.allclose(found, [-np.log(1 + np.e), -np.log(3)], atol=1e-4)
+
+
 def test_windows_reach_every_token():
     for size in (2, 47, 97, 5001):
         read = {pair for tokens, _ in scoring._windows(np.arange(size)) for lane in tokens for pair in zip(lane, lane[1:], strict=False)}
