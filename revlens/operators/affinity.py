@@ -170,6 +170,16 @@ def affinity_groups(pairs: DataFrame) -> DataFrame:
     return members.select(F.sort_array(F.array_union("_u1", "_u2")).alias("users"), "products")
 
 
+def groups_of_users(reviews: DataFrame, min_score: int = 4, min_shared: int = 3) -> DataFrame:
+    """:func:`affinity_groups` of all similar pairs, without a table of the pairs.
+
+    Where many users like the same few products, pairs grow with the square of the users,
+    but members of groups do not.
+    """
+    found = overlaps.overlap_groups(baskets(likes(reviews, min_score), min_shared), min_shared)
+    return found.select(F.col("ids").alias("users"), F.col("shared").alias("products"))
+
+
 def group_order() -> list[Column]:
     """Groups ordered by their first user, then their products."""
     return [F.get("users", 0), F.col("products")]
@@ -177,9 +187,10 @@ def group_order() -> list[Column]:
 
 def affinity_group_lines(groups: DataFrame) -> DataFrame:
     """``line``: users joined by commas, a tab, products joined by commas, in group order."""
-    return groups.orderBy(*group_order()).select(
-        F.concat_ws("\t", F.array_join("users", ","), F.array_join("products", ",")).alias("line")
-    )
+    # Sorted as lines, which are smaller than lists of users.
+    line = F.concat_ws("\t", F.array_join("users", ","), F.array_join("products", ",")).alias("line")
+    first, products = group_order()
+    return groups.select(line, first.alias("_first"), products).orderBy("_first", "products").select("line")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def raw_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Affinity groups from the current version of each raw review."""
     current = feed.current_reviews(read_raw_feed(spark, folder), ["user_id", "product_id", "score"])
-    return affinity.affinity_groups(affinity.similar_user_pairs(current))
+    return affinity.groups_of_users(current)
 
 
 def user_like_history(spark: SparkSession, folder: str) -> DataFrame:

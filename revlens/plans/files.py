@@ -156,7 +156,7 @@ def export_appreciation_text(spark: SparkSession, folder: str) -> DataFrame:
 def export_affinity_groups_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write affinity groups as tab-separated lines ordered by first user; return them."""
     out = scratch_path(spark, "affinity-groups")
-    groups = affinity.affinity_groups(affinity.similar_user_pairs(read_prepared(spark, folder)))
+    groups = affinity.groups_of_users(read_prepared(spark, folder))
     write_lines(affinity.affinity_group_lines(groups), out)
     return read_lines_back(spark, out)
 

@@ -112,7 +112,7 @@ def run_jobs(spark: SparkSession, input_folder: str, output_folder: str) -> Data
     write_lines(top.orderBy(*order).select("line"), f"{out}/top_words")
     write_lines(appreciation_csv_lines(prepared), f"{out}/appreciation")
     write_lines(word_list_lines(prepared).orderBy("review_year", "product_id").select("line"), f"{out}/word_lists")
-    groups = affinity.affinity_groups(affinity.similar_user_pairs(prepared))
+    groups = affinity.groups_of_users(prepared)
     write_lines(affinity.affinity_group_lines(groups), f"{out}/affinity_groups")
 
     outputs = [("prepared", prepared_path)] + [

@@ -199,3 +199,26 @@ def test_items_in_every_set_meet_no_pairs():
     cell = pa.table({"id": ids, "items": [[f"i{i:04}" for i in own] for own in items.reshape(-1, 3)], "row": [0] * 5000, "column": [0] * 5000, "new": [True] * 5000, "first": [True] * 5000})
     (found,) = overlaps._pairs_of_cell(cell, 3, (0, 1), True, 1000)
     assert found.to_pylist() == [{"id1": "s4998", "id2": "s4999", "n1": 3, "n2": 3, "n_shared": 3, "shared": ["i0000", "i0001", "i5000"]}]
+
+
+def test_groups_equal_their_definition_in_any_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    sets = {f"s{k}": sorted({f"i{min(draw.integers(0, 30, 2))}" for _ in range(draw.integers(1, 14))}) for k in range(60)}
+    table = spark.createDataFrame(list(sets.items()), "id string, items array<string>")
+    want = {}
+    for a, b in combinations(sorted(sets), 2):
+        shared = tuple(sorted(set(sets[a]) & set(sets[b])))
+        if len(shared) >= 3:
+            want.setdefault(shared, set()).update((a, b))
+    for block_items in (20, 20_000):
+        monkeypatch.setattr(overlaps, "BLOCK_ITEMS", block_items)
+        found = overlaps.overlap_groups(table, 3, grouped_pairs=40).collect()
+        assert {tuple(r.shared): r.ids for r in found} == {s: sorted(ids) for s, ids in want.items()} and len(found) == len(want)
+
+
+def test_users_leave_a_cell_once_for_all_pairs_that_share_the_same():
+    ids = [f"u{k:03}" for k in range(200)]
+    column = lambda value: [value] * len(ids)
+    cell = pa.table({"id": ids, "items": column(["a", "b", "c"]), "new": column(True), "first": column(True), "row": column(0), "column": column(0)})
+    (found,) = overlaps._groups_of_cell(cell, 3, 1 << 20)
+    assert found.to_pylist() == [{"shared": ["a", "b", "c"], "ids": ids}]
